@@ -24,3 +24,15 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is fixed by construction (a grid, a few
     categories, one row per model), not by the data volume."""
     return F.broadcast(df)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition a small input by ``keys`` over ``spark.sql.shuffle.partitions``
+    tasks before a step that expands each row many times.
+
+    An explicit partition count is not coalesced by adaptive execution, so
+    the expansion runs in parallel; a later aggregate on the same keys reuses
+    this partitioning instead of shuffling the expanded rows.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

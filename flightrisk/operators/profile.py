@@ -132,38 +132,80 @@ def weekday_hour_pivot(
     return piv.select("day_of_week", *[F.col(str(h)).alias(f"h{h}") for h in hours])
 
 
+def _pair_moments(k: int, centers: list[float]):
+    """Per-batch pairwise-complete moment sums of ``k`` columns, in long form."""
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        ii, jj = np.triu_indices(k, 1)
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - np.asarray(centers)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            part = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
+            acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
+        if acc is None:
+            return
+        n, sx, sxx, sxy = acc
+        yield pd.DataFrame(
+            {
+                "i": ii.astype("int32"),
+                "j": jj.astype("int32"),
+                "n": n[ii, jj],
+                "sa": sx[ii, jj],
+                "sb": sx[jj, ii],
+                "saa": sxx[ii, jj],
+                "sbb": sxx[jj, ii],
+                "sab": sxy[ii, jj],
+            }
+        )
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation for every unordered pair of ``columns`` on
     pairwise-complete rows (NaN counts as missing).
 
-    One aggregate computes all pairs; ``r`` is NULL when fewer than two rows
-    pair up or either column is constant on them.
+    Each task reduces its rows to pairwise moment sums with matrix products
+    (values centred on the column means for numerical stability), emitting
+    one row per pair; a grouped sum combines the tasks. ``r`` is NULL when
+    fewer than two rows pair up or either column is constant on them.
     """
-    vals = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"_c{i}") for i, c in enumerate(columns)])
-    aggs, meta = [], []
-    for i in range(len(columns)):
-        for j in range(i + 1, len(columns)):
-            x, y = f"_c{i}", f"_c{j}"
-            aggs.append(F.regr_count(y, x).alias(f"n_{i}_{j}"))
-            aggs.append(
-                F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias(f"r_{i}_{j}")
-            )
-            meta.append((i, j))
-    if not meta:
+    k = len(columns)
+    if k < 2:
         raise ValueError("correlation_matrix needs at least two columns")
-    totals = vals.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(columns[i]).alias("col_a"),
-                F.lit(columns[j]).alias("col_b"),
-                F.col(f"n_{i}_{j}").cast("bigint").alias("n_pairs"),
-                F.when(F.col(f"n_{i}_{j}") >= 2, F.col(f"r_{i}_{j}")).alias("r"),
-            )
-            for i, j in meta
-        ]
+    vals = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"_c{i}") for i, c in enumerate(columns)])
+    means = vals.agg(*[F.avg(f"_c{i}").alias(f"_c{i}") for i in range(k)]).first()
+    centers = [float(means[i]) if means[i] is not None else 0.0 for i in range(k)]
+    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
+    parts = vals.mapInPandas(_pair_moments(k, centers), schema)
+    sums = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    r = F.when((n >= 2) & (va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    names = F.array(*[F.lit(c) for c in columns])
+    pairs = df.sparkSession.createDataFrame(
+        [(i, j) for i in range(k) for j in range(i + 1, k)], "i int, j int"
+    )
+    return (
+        pairs.join(sums, ["i", "j"], "left")
+        .select(
+            names[F.col("i")].alias("col_a"),
+            names[F.col("j")].alias("col_b"),
+            F.coalesce(n, F.lit(0.0)).cast("bigint").alias("n_pairs"),
+            F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)).alias("r"),
+            "i",
+            "j",
+        )
+        .orderBy("i", "j")
+        .drop("i", "j")
     )
-    return totals.select(F.inline(rows))
 
 
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> list[str]:
@@ -236,10 +278,8 @@ def histogram(
     )
     grid = stats.withColumn(
         "bin",
-        F.explode(
-            F.when(F.col("_w") == 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))
-        ).cast("int"),
-    )
+        F.explode(F.when(F.col("_w") == 0, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))),
+    ).withColumn("bin", F.col("bin").cast("int"))
     n = F.coalesce(F.col("n_flights"), F.lit(0)).cast("bigint")
     return grid.join(binned, [*gcols, "bin"], "left").select(
         *[F.col(g) for g in gcols],

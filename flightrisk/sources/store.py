@@ -47,7 +47,7 @@ def store_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORE_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.sparkContext.getCheckpointDir()
+    ckpt = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/") + "/flightrisk"
     master = spark.sparkContext.master or ""
@@ -104,7 +104,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if fmt == "csv":
-            writer.option("header", True).csv(path)
+            writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+                "ignoreTrailingWhiteSpace", False
+            ).csv(path)
         else:
             writer.format(fmt).save(path)
         return path
