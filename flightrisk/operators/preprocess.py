@@ -110,7 +110,6 @@ def fit_preprocessor(
                 inputCols=[f"{c}_idx" for c in categorical],
                 outputCols=[f"{c}_ohe" for c in categorical],
                 dropLast=True,
-                handleInvalid="keep",
             )
         )
         inputs += [f"{c}_ohe" for c in categorical]

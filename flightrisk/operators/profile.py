@@ -199,7 +199,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             names[F.col("i")].alias("col_a"),
             names[F.col("j")].alias("col_b"),
             F.coalesce(n, F.lit(0.0)).cast("bigint").alias("n_pairs"),
-            F.greatest(F.least(r, F.lit(1.0)), F.lit(-1.0)).alias("r"),
+            clip(r, -1.0, 1.0).alias("r"),
             "i",
             "j",
         )
