@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_MODELS, DEFAULT_SPLIT, ModelConfig, SplitConfig
 from ..functions.columns import col, pct, round_half_even
 from ..functions.dates import parse_iso_date
-from ..functions.draws import uniform
-from .joins import checked_broadcast
+from ..functions.draws import STREAM_SPLIT, uniform
+from .joins import bounded_broadcast, checked_broadcast
 
 
 def route_key(origin: str | Column = "origin", dest: str | Column = "destination") -> Column:
@@ -77,7 +77,7 @@ def split_stratified(
     give offsets, and the exact rank is computed only within a bucket, so no
     task holds a whole class.
     """
-    u = uniform(cfg.seed, "split", F.col(id_col))
+    u = uniform(cfg.seed, STREAM_SPLIT, F.col(id_col))
     counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
     m_max = max(counts.values(), default=0)
     n_buckets = max(1, math.ceil(m_max / rows_per_bucket))
@@ -95,8 +95,9 @@ def split_stratified(
         return F.try_element_at(F.create_map(*pairs), F.col(label)) if pairs else F.lit(None)
 
     w = Window.partitionBy(label, "_b").orderBy("_u", id_col)
+    # At most (classes x buckets) rows, fixed above from the class counts.
     ranked = (
-        tagged.join(checked_broadcast(offsets.select(label, "_b", "_off")), [label, "_b"], "left")
+        tagged.join(bounded_broadcast(offsets.select(label, "_b", "_off")), [label, "_b"], "left")
         .withColumn("_rank", F.col("_off") + F.row_number().over(w))
         .withColumn("_nt", lookup(n_train))
         .withColumn("_nv", lookup(n_val))
@@ -135,36 +136,48 @@ def historical_rates(
     keys: dict[str, str] = RATE_KEYS,
     min_samples: int = 30,
     train_value: str = "train",
+    materialize=None,
 ) -> DataFrame:
     """Encode keys by their train-split eligible rate, for rows of every split.
 
     A value with at least ``min_samples`` train rows gets its own train rate;
     smaller, unseen and NULL values get the global train rate. Only train
-    labels enter the rates. All keys are aggregated in a single grouping-sets
-    pass over train; each per-key table (bounded by the number of carriers,
-    airports or routes) is joined back through a size-checked broadcast.
+    labels enter the rates. All keys and the global rate come from a single
+    grouping-sets pass over train. ``materialize`` (table -> table), when
+    given, stores that small rate table so the size check and the joins read
+    it instead of recomputing it; each per-key table (bounded by the number
+    of carriers, airports or routes) is then joined through a size-checked
+    broadcast.
     """
     present = {out: k for out, k in keys.items() if k in df.columns}
-    train = df.filter(F.col(split_col) == train_value)
-    glob = train.agg(F.avg(F.col(label).cast("double")).alias("_g"))
-    global_rate = glob.scalar()
     if not present:
         return df
+    train = df.filter(F.col(split_col) == train_value)
     key_cols = list(dict.fromkeys(present.values()))
-    sets = [[k] for k in key_cols]
+    sets = [[k] for k in key_cols] + [[]]
     grouped = train.groupingSets(sets, *key_cols).agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg(F.col(label).cast("double")).alias("_r"),
         F.grouping_id().alias("_gid"),
     )
-    out = df
     n_keys = len(key_cols)
+    every = (1 << n_keys) - 1
+    keep = (F.col("_gid") == every) | (F.col("_n") >= min_samples)
+    rates = grouped.filter(keep).select(
+        "_gid", "_r", F.coalesce(*[F.col(k).cast("string") for k in key_cols]).alias("_k")
+    )
+    if materialize is not None:
+        rates = materialize(rates)
+    global_rate = rates.filter(F.col("_gid") == every).select("_r").scalar()
+    out = df
     for out_col, key in present.items():
         idx = key_cols.index(key)
-        gid = (1 << n_keys) - 1 - (1 << (n_keys - 1 - idx))
-        table = grouped.filter((F.col("_gid") == gid) & F.col(key).isNotNull() & (F.col("_n") >= min_samples))
-        table = checked_broadcast(table.select(F.col(key).alias("_k"), F.col("_r").alias(out_col)))
-        out = out.join(table, out[key] == table["_k"], "left").drop("_k")
+        gid = every - (1 << (n_keys - 1 - idx))
+        table = rates.filter((F.col("_gid") == gid) & F.col("_k").isNotNull()).select(
+            F.col("_k"), F.col("_r").alias(out_col)
+        )
+        table = checked_broadcast(table)
+        out = out.join(table, out[key].cast("string") == table["_k"], "left").drop("_k")
         out = out.withColumn(out_col, F.coalesce(F.col(out_col), global_rate))
     return out
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, ratio_or_zero, round_half_even
-from .joins import checked_broadcast
+from .joins import collect_small, lookup
 
 EPS = 2.220446049250313e-16
 
@@ -82,7 +82,7 @@ def cumulative_counts(scored: DataFrame, n_buckets: int = 4096, score_col: str =
     )
     inner = Window.partitionBy("model", "_b").orderBy(F.desc(score_col)).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        counts.join(checked_broadcast(offsets), ["model", "_b"])
+        counts.join(offsets, ["model", "_b"])
         .select(
             "model",
             F.col(score_col).alias("threshold"),
@@ -137,27 +137,27 @@ def curve_summary(cum: DataFrame) -> DataFrame:
 def roc_curve(cum: DataFrame) -> DataFrame:
     """ROC points per distinct score plus a start row (NULL threshold,
     tp = fp = 0), with the model's area on every row."""
-    summary = checked_broadcast(curve_summary(cum).select("model", "auc_roc"))
-    start = cum.groupBy("model").agg(F.max("P").alias("P"), F.max("N").alias("N")).select(
-        "model", F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tp"),
-        F.lit(0).cast("bigint").alias("fp"), "P", "N",
+    summary = collect_small(curve_summary(cum).select("model", "P", "N", "auc_roc"))
+    start = cum.sparkSession.createDataFrame(
+        [(r["model"], None, 0, 0, r["P"], r["N"]) for r in summary],
+        "model string, threshold double, tp bigint, fp bigint, P bigint, N bigint",
     )
     pts = cum.select("model", "threshold", "tp", "fp", "P", "N").unionByName(start)
-    return pts.join(summary, "model").select(
+    return pts.select(
         "model",
         "threshold",
         "tp",
         "fp",
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),
         F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
-        "auc_roc",
+        lookup(summary, "model", "auc_roc", F.col("model")).alias("auc_roc"),
     )
 
 
 def pr_curve(cum: DataFrame) -> DataFrame:
     """Precision-recall points per distinct score plus an end row (NULL
     threshold, recall 0, precision 1), with the trapezoid area and base rate."""
-    summary = checked_broadcast(
+    summary = collect_small(
         curve_summary(cum).select(
             "model", "trapezoid_area", (F.col("P") / (F.col("P") + F.col("N"))).alias("base_rate")
         )
@@ -168,11 +168,14 @@ def pr_curve(cum: DataFrame) -> DataFrame:
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("recall"),
     )
-    end = cum.select("model").distinct().select(
-        "model", F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"),
-        F.lit(0.0).alias("recall"),
+    end = cum.sparkSession.createDataFrame(
+        [(r["model"], None, 1.0, 0.0) for r in summary], "model string, threshold double, precision double, recall double"
+    )
+    return pts.unionByName(end).select(
+        "*",
+        lookup(summary, "model", "trapezoid_area", F.col("model")).alias("trapezoid_area"),
+        lookup(summary, "model", "base_rate", F.col("model")).alias("base_rate"),
     )
-    return pts.unionByName(end).join(summary, "model")
 
 
 def average_precision(cum: DataFrame) -> DataFrame:
@@ -200,12 +203,10 @@ def threshold_sweep(cum: DataFrame) -> DataFrame:
     """Precision, recall and F1 at every distinct score; ``is_best`` marks the
     highest F1, ties to the lowest threshold."""
     m = _metric_columns(cum)
-    best = m.groupBy("model").agg(
-        F.max_by("threshold", F.struct(F.col("f1"), -F.col("threshold"))).alias("_best")
+    best = collect_small(
+        m.groupBy("model").agg(F.max_by("threshold", F.struct(F.col("f1"), -F.col("threshold"))).alias("_best"))
     )
-    return m.join(checked_broadcast(best), "model").withColumn(
-        "is_best", F.col("threshold") == F.col("_best")
-    ).drop("_best")
+    return m.withColumn("is_best", F.col("threshold") == lookup(best, "model", "_best", F.col("model")))
 
 
 METRICS = ("f1", "precision", "recall")

@@ -27,7 +27,16 @@ from ..config import (
     SimulationConfig,
 )
 from ..functions.columns import nan_to_null, pct, round_half_even
-from ..functions.draws import clip, standard_normal, uniform
+from ..functions.draws import (
+    STREAM_DENIED,
+    STREAM_HOURS_WAGE,
+    STREAM_P_TRANSPORT,
+    clip,
+    normal_pair,
+    normal_pair_np,
+    uniform_pair,
+    uniform_pair_np,
+)
 from ..functions.rules import (
     breakeven_probability,
     compensation_band,
@@ -166,22 +175,36 @@ def ev_sensitivity(valid: DataFrame, grid: SensitivityGrid = DEFAULT_SENSITIVITY
 
 def _draw_columns(draw: Column, p_delay: Column, sim: SimulationConfig) -> dict[str, Column]:
     """Drawn inputs for draw index ``draw``; the same index gives the same
-    draws for every scenario (common random numbers)."""
+    draws for every scenario (common random numbers), so scenarios are
+    compared on equal terms. Three hashes feed the five inputs."""
     s = sim.seed
+    z_p, z_transport = normal_pair(s, STREAM_P_TRANSPORT, draw)
+    z_hours, z_wage = normal_pair(s, STREAM_HOURS_WAGE, draw)
+    u_denied, _ = uniform_pair(s, STREAM_DENIED, draw)
     return {
-        "p_delay": clip(p_delay + F.lit(sim.p_delay_sd) * standard_normal(s, "p_delay", draw), 0.0, 1.0),
-        "p_claim_denied": F.lit(sim.p_denied_low)
-        + F.lit(sim.p_denied_high - sim.p_denied_low) * uniform(s, "p_claim_denied", draw),
-        "transport_cost": clip(
-            F.lit(sim.transport_mean) + F.lit(sim.transport_sd) * standard_normal(s, "transport", draw),
-            *sim.transport_bounds,
-        ),
-        "hours_invested": clip(
-            F.lit(sim.hours_mean) + F.lit(sim.hours_sd) * standard_normal(s, "hours", draw), *sim.hours_bounds
-        ),
-        "hourly_wage": clip(
-            F.lit(sim.wage_mean) + F.lit(sim.wage_sd) * standard_normal(s, "wage", draw), *sim.wage_bounds
-        ),
+        "p_delay": clip(p_delay + F.lit(sim.p_delay_sd) * z_p, 0.0, 1.0),
+        "p_claim_denied": F.lit(sim.p_denied_low) + F.lit(sim.p_denied_high - sim.p_denied_low) * u_denied,
+        "transport_cost": clip(F.lit(sim.transport_mean) + F.lit(sim.transport_sd) * z_transport, *sim.transport_bounds),
+        "hours_invested": clip(F.lit(sim.hours_mean) + F.lit(sim.hours_sd) * z_hours, *sim.hours_bounds),
+        "hourly_wage": clip(F.lit(sim.wage_mean) + F.lit(sim.wage_sd) * z_wage, *sim.wage_bounds),
+    }
+
+
+def simulation_draws_np(sim: SimulationConfig) -> dict:
+    """The same draws as :func:`_draw_columns` as NumPy vectors (the delay
+    probability as its noise term, to be added to each scenario's value)."""
+    import numpy as np
+
+    idx = np.arange(sim.n_draws)
+    z_p, z_t = normal_pair_np(sim.seed, STREAM_P_TRANSPORT, idx)
+    z_h, z_w = normal_pair_np(sim.seed, STREAM_HOURS_WAGE, idx)
+    u_d, _ = uniform_pair_np(sim.seed, STREAM_DENIED, idx)
+    return {
+        "p_noise": sim.p_delay_sd * z_p,
+        "p_claim_denied": sim.p_denied_low + (sim.p_denied_high - sim.p_denied_low) * u_d,
+        "transport_cost": np.clip(sim.transport_mean + sim.transport_sd * z_t, *sim.transport_bounds),
+        "hours_invested": np.clip(sim.hours_mean + sim.hours_sd * z_h, *sim.hours_bounds),
+        "hourly_wage": np.clip(sim.wage_mean + sim.wage_sd * z_w, *sim.wage_bounds),
     }
 
 
@@ -207,6 +230,51 @@ def ev_uncertainty(valid: DataFrame, sim: SimulationConfig = DEFAULT_SIMULATION)
     )
 
 
+RISK_QUANTILES = (("p2_5", 2.5), ("p5", 5.0), ("p95", 95.0), ("p97_5", 97.5))
+
+
+def _risk_kernel(sim: SimulationConfig, prefix: str, chunk: int = 256):
+    """Per-partition summary of the simulated EV of each input row.
+
+    The draw vectors are built once and shipped with the task; each chunk of
+    rows becomes a (rows x draws) EV matrix reduced to mean, share positive
+    and exact linear-interpolated percentiles.
+    """
+    d = simulation_draws_np(sim)
+    cost_draw = d["transport_cost"] + d["hourly_wage"] * d["hours_invested"]
+    keep = 1.0 - d["p_claim_denied"]
+    p_noise = d["p_noise"]
+    quantiles = [q for _, q in RISK_QUANTILES]
+    names = [n for n, _ in RISK_QUANTILES]
+
+    def run(batches):
+        import numpy as np
+
+        for pdf in batches:
+            n = len(pdf)
+            means = np.empty(n)
+            pos = np.empty(n)
+            qs = np.empty((n, len(quantiles)))
+            p = pdf["_pp"].to_numpy(dtype="float64")
+            pay = pdf["_pay"].to_numpy(dtype="float64")
+            tk = pdf["_tk"].to_numpy(dtype="float64")
+            for a in range(0, n, chunk):
+                b = min(n, a + chunk)
+                pp = np.clip(p[a:b, None] + p_noise[None, :], 0.0, 1.0)
+                ev = pp * pay[a:b, None] * keep[None, :] - (tk[a:b, None] + cost_draw[None, :])
+                means[a:b] = ev.mean(axis=1)
+                pos[a:b] = (ev > 0).mean(axis=1) * 100.0
+                qs[a:b] = np.percentile(ev, quantiles, axis=1).T
+            out = pdf.drop(columns=["_pp", "_pay", "_tk"])
+            out[f"{prefix}mean_ev"] = means
+            out[f"{prefix}pct_positive"] = pos
+            for i, name in enumerate(names):
+                out[f"{prefix}{name}"] = qs[:, i]
+            yield out
+
+    return run
+
+
 def risk_summary(
     df: DataFrame,
     keys: list[str],
@@ -215,28 +283,24 @@ def risk_summary(
     ticket_col: Column,
     sim: SimulationConfig = DEFAULT_SIMULATION,
     prefix: str = "",
-    accuracy: int = 2_000,
 ) -> DataFrame:
     """Mean EV, chance of profit and EV percentiles of ``n_draws`` draws per row.
 
-    Draws are generated next to their row, so the partial aggregate in the
-    same task reduces each row's draws to a bounded quantile sketch before
-    the shuffle (rank error about 1 / ``accuracy``).
+    The draws of a row never leave its task: a vectorised kernel reduces
+    them in place, so the summary is a narrow map over the input rows (no
+    shuffle of draws) with exact percentiles. The draws are the same as
+    those of :func:`ev_uncertainty`.
     """
-    draw = F.explode(F.sequence(F.lit(0), F.lit(sim.n_draws - 1))).alias("_draw")
-    x = spread(df, *keys).select(*keys, p_col.alias("_pp"), payout_col.alias("_pay"), ticket_col.alias("_tk"), draw)
-    d = _draw_columns(F.col("_draw"), F.col("_pp"), sim)
-    ev = _draw_ev(d, F.col("_pay"), F.col("_tk"))
-    q = F.percentile_approx("_ev", [0.025, 0.05, 0.95, 0.975], accuracy)
-    g = x.select(*keys, ev.alias("_ev")).groupBy(*keys).agg(
-        F.avg("_ev").alias(f"{prefix}mean_ev"),
-        (F.avg((F.col("_ev") > 0).cast("double")) * 100.0).alias(f"{prefix}pct_positive"),
-        q.alias("_q"),
+    from pyspark.sql import types as T
+
+    x = spread(df, *keys).select(
+        *keys, p_col.cast("double").alias("_pp"), payout_col.cast("double").alias("_pay"),
+        ticket_col.cast("double").alias("_tk"),
     )
-    return g.select(
-        "*",
-        *[F.col("_q")[i].alias(f"{prefix}{name}") for i, name in enumerate(("p2_5", "p5", "p95", "p97_5"))],
-    ).drop("_q")
+    fields = [f for f in x.schema.fields if f.name in keys]
+    names = ["mean_ev", "pct_positive", *[n for n, _ in RISK_QUANTILES]]
+    schema = T.StructType(fields + [T.StructField(f"{prefix}{n}", T.DoubleType()) for n in names])
+    return x.mapInPandas(_risk_kernel(sim, prefix), schema)
 
 
 def ev_risk_summary(valid: DataFrame, sim: SimulationConfig = DEFAULT_SIMULATION) -> DataFrame:

@@ -17,12 +17,13 @@ from ..sources.store import TableStore
 from .common import clean, flights
 
 
-def model_frame(clean_df: DataFrame, as_of_year: int = 2024) -> DataFrame:
+def model_frame(clean_df: DataFrame, as_of_year: int = 2024, store: TableStore | None = None) -> DataFrame:
     """Clean flights + route, aircraft age, split and train-only delay rates."""
     df = clean_df.withColumn("route", X.route_key("origin", "destination"))
     df = X.add_aircraft_age(df, as_of_year)
     df = X.assign_split(df)
-    return X.historical_rates(df)
+    materialize = (lambda t: store.write_and_read(t, "train_rates")) if store is not None else None
+    return X.historical_rates(df, materialize=materialize)
 
 
 def build_features(spark: SparkSession, raw: DataFrame, store: TableStore | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def build_features(spark: SparkSession, raw: DataFrame, store: TableStore | None
 
     store = store or TableStore(spark)
     stored_clean = build_clean_table(spark, raw, store)
-    feats = X.select_features(model_frame(stored_clean))
+    feats = X.select_features(model_frame(stored_clean, store=store))
     path = store.write(feats, "features", partition_by=["split"])
     table = spark.read.parquet(path)
     store.write(X.split_statistics(table), "reports/split_statistics", fmt="csv", single_file=True)
@@ -60,7 +61,11 @@ def split_stratified(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def historical_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = X.historical_rates(_with_year_split(spark, base_dir).withColumn("route", X.route_key()))
+    store = TableStore(spark)
+    df = X.historical_rates(
+        _with_year_split(spark, base_dir).withColumn("route", X.route_key()),
+        materialize=lambda t: store.write_and_read(t, "train_rates"),
+    )
     return df.select("row_id", "split", *X.RATE_KEYS)
 
 
@@ -90,8 +95,10 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """(row_id, feature, category) for every flight whose value of a
-    categorical feature is one of that feature's train categories."""
-    from ..operators.joins import checked_broadcast
+    categorical feature is one of that feature's train categories (NULL
+    included). The train categories are a small list per feature, applied as
+    literal membership tests, so nothing is joined."""
+    from ..operators.joins import collect_small
 
     df = _with_year_split(spark, base_dir)
     long = df.select(
@@ -106,10 +113,16 @@ def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
             )
         ),
     )
-    cats = long.filter(F.col("split") == "train").select("feature", "category").distinct()
-    cats = checked_broadcast(cats.withColumnRenamed("category", "_c"))
-    joined = long.join(cats, (long["feature"] == cats["feature"]) & long["category"].eqNullSafe(cats["_c"]), "left_semi")
-    return joined.select("row_id", "feature", "category")
+    cats = collect_small(long.filter(F.col("split") == "train").select("feature", "category").distinct())
+    cond = F.lit(False)
+    for feature in DEFAULT_MODELS.categorical_features:
+        values = [r["category"] for r in cats if r["feature"] == feature]
+        known = [v for v in values if v is not None]
+        seen = F.col("category").isin(*known) if known else F.lit(False)
+        if any(v is None for v in values):
+            seen = seen | F.col("category").isNull()
+        cond = cond | ((F.col("feature") == feature) & seen)
+    return long.filter(cond).select("row_id", "feature", "category")
 
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
