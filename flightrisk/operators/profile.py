@@ -389,3 +389,30 @@ def approx_distinct_routes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("n_flights"),
         F.approx_count_distinct(route, rsd).alias("n_routes"),
     )
+
+
+DELAY_CAUSES = ("delay_carrier", "delay_weather", "delay_nas", "delay_security", "delay_late_aircraft")
+
+
+def delay_cause_breakdown(clean: DataFrame, causes: tuple[str, ...] = DELAY_CAUSES) -> DataFrame:
+    """Minutes of arrival delay by cause per carrier, with each cause's share
+    of all attributed minutes. NaN counts as missing; flights without any
+    attributed cause still count in ``n_flights``."""
+    present = [c for c in causes if c in clean.columns]
+    vals = {c: nan_to_null(c) for c in present}
+    any_cause = F.lit(False)
+    for v in vals.values():
+        any_cause = any_cause | v.isNotNull()
+    g = clean.groupBy("airline_code").agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(any_cause).alias("n_with_causes"),
+        *[F.coalesce(F.sum(v), F.lit(0.0)).alias(f"{c}_minutes") for c, v in vals.items()],
+    )
+    total = sum((F.col(f"{c}_minutes") for c in present), F.lit(0.0))
+    return g.select(
+        "airline_code",
+        "n_flights",
+        "n_with_causes",
+        *[F.col(f"{c}_minutes") for c in present],
+        *[pct(F.col(f"{c}_minutes"), total).alias(f"{c}_share_pct") for c in present],
+    )

@@ -126,3 +126,7 @@ def eda_report(spark: SparkSession, base_dir: str) -> DataFrame:
         path = store.write(table, f"reports/eda/{name}", fmt="csv", single_file=True)
         rows.append((name, spark.read.option("header", True).csv(path).count(), path))
     return spark.createDataFrame(rows, "report string, n_rows bigint, path string")
+
+
+def delay_cause_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.delay_cause_breakdown(clean(spark, base_dir))

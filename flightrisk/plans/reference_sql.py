@@ -417,6 +417,16 @@ SELECT row_id, feature, category FROM lng WHERE EXISTS (
 , c AS (SELECT count(*) AS n, count(*) FILTER (WHERE y = 1) AS p, count(*) FILTER (WHERE y = 0) AS q FROM sp WHERE split = 'train')
 SELECT n AS n_train, p AS n_positive, q AS n_negative, CASE WHEN p > 0 THEN q / p ELSE 1.0 END AS scale_pos_weight,
   CASE WHEN p > 0 THEN n / (2.0 * p) END AS weight_positive, CASE WHEN q > 0 THEN n / (2.0 * q) END AS weight_negative FROM c"""
+    causes = ["DELAY_DUE_CARRIER", "DELAY_DUE_WEATHER", "DELAY_DUE_NAS", "DELAY_DUE_SECURITY", "DELAY_DUE_LATE_AIRCRAFT"]
+    names = ["delay_carrier", "delay_weather", "delay_nas", "delay_security", "delay_late_aircraft"]
+    sums = ", ".join(f"coalesce(sum({nan_null(c)}), 0.0) AS {n}_minutes" for c, n in zip(causes, names))
+    any_cause = " OR ".join(f"{nan_null(c)} IS NOT NULL" for c in causes)
+    total = " + ".join(f"{n}_minutes" for n in names)
+    shares = ", ".join(f"100.0 * {n}_minutes / nullif({total}, 0) AS {n}_share_pct" for n in names)
+    q["delay_cause_breakdown"] = _with(CLEAN_CTE) + f"""SELECT airline_code, n_flights, n_with_causes,
+  {", ".join(f"{n}_minutes" for n in names)}, {shares}
+FROM (SELECT AIRLINE_CODE AS airline_code, count(*) AS n_flights, count(*) FILTER (WHERE {any_cause}) AS n_with_causes, {sums}
+      FROM cf GROUP BY AIRLINE_CODE)"""
     # Evaluation of stored scores.
     ev = _with(SCORED_CTE)
     q["roc_curve"] = ev + """SELECT c.model, c.threshold, c.tp, c.fp, CASE WHEN c.P > 0 THEN c.tp / c.P END AS tpr,
