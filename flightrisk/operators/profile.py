@@ -132,17 +132,27 @@ def weekday_hour_pivot(
     return piv.select("day_of_week", *[F.col(str(h)).alias(f"h{h}") for h in hours])
 
 
-def _pair_moments(k: int, centers: list[float]):
-    """Per-batch pairwise-complete moment sums of ``k`` columns, in long form."""
+def _pair_moments(k: int):
+    """Per-task pairwise-complete moments of ``k`` columns, in long form.
+
+    Values are shifted by the task's first non-missing value of each column
+    for numerical stability; each pair gets its count, means and centred
+    second moments over the rows where both are present.
+    """
 
     def run(batches):
         import numpy as np
         import pandas as pd
 
         ii, jj = np.triu_indices(k, 1)
+        shift = None
         acc = None
         for pdf in batches:
-            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - np.asarray(centers)
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            if shift is None:
+                shift = np.nan_to_num(np.array([x[~np.isnan(x[:, c]), c][0] if (~np.isnan(x[:, c])).any()
+                                                else 0.0 for c in range(k)]))
+            x = x - shift
             m = (~np.isnan(x)).astype("float64")
             x0 = np.where(m > 0, x, 0.0)
             part = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
@@ -150,16 +160,19 @@ def _pair_moments(k: int, centers: list[float]):
         if acc is None:
             return
         n, sx, sxx, sxy = acc
+        n_p = n[ii, jj]
+        safe = np.where(n_p > 0, n_p, 1.0)
+        sa, sb = sx[ii, jj], sx[jj, ii]
         yield pd.DataFrame(
             {
                 "i": ii.astype("int32"),
                 "j": jj.astype("int32"),
-                "n": n[ii, jj],
-                "sa": sx[ii, jj],
-                "sb": sx[jj, ii],
-                "saa": sxx[ii, jj],
-                "sbb": sxx[jj, ii],
-                "sab": sxy[ii, jj],
+                "n": n_p,
+                "ma": sa / safe + shift[ii],
+                "mb": sb / safe + shift[jj],
+                "m2a": sxx[ii, jj] - sa * sa / safe,
+                "m2b": sxx[jj, ii] - sb * sb / safe,
+                "cab": sxy[ii, jj] - sa * sb / safe,
             }
         )
 
@@ -170,31 +183,41 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation for every unordered pair of ``columns`` on
     pairwise-complete rows (NaN counts as missing).
 
-    Each task reduces its rows to pairwise moment sums with matrix products
-    (values centred on the column means for numerical stability), emitting
-    one row per pair; a grouped sum combines the tasks. ``r`` is NULL when
+    One pass: each task reduces its rows to per-pair counts, means and
+    centred moments with matrix products; the task summaries of a pair are
+    merged exactly with the parallel-variance formula. ``r`` is NULL when
     fewer than two rows pair up or either column is constant on them.
     """
     k = len(columns)
     if k < 2:
         raise ValueError("correlation_matrix needs at least two columns")
     vals = df.select(*[nan_to_null(F.col(c).cast("double")).alias(f"_c{i}") for i, c in enumerate(columns)])
-    means = vals.agg(*[F.avg(f"_c{i}").alias(f"_c{i}") for i in range(k)]).first()
-    centers = [float(means[i]) if means[i] is not None else 0.0 for i in range(k)]
-    schema = "i int, j int, n double, sa double, sb double, saa double, sbb double, sab double"
-    parts = vals.mapInPandas(_pair_moments(k, centers), schema)
-    sums = parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")])
-    n = F.col("n")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    r = F.when((n >= 2) & (va > 0) & (vb > 0), cov / F.sqrt(va * vb))
+    schema = "i int, j int, n double, ma double, mb double, m2a double, m2b double, cab double"
+    parts = vals.mapInPandas(_pair_moments(k), schema).filter(F.col("n") > 0)
+    w = F.col("n")
+    tot = parts.groupBy("i", "j").agg(
+        F.sum(w).alias("N"),
+        (F.sum(w * F.col("ma")) / F.sum(w)).alias("MA"),
+        (F.sum(w * F.col("mb")) / F.sum(w)).alias("MB"),
+        F.collect_list(F.struct("n", "ma", "mb", "m2a", "m2b", "cab")).alias("_parts"),
+    )
+    merged = tot.select(
+        "i", "j", "N",
+        F.aggregate("_parts", F.lit(0.0), lambda acc, p: acc + p["m2a"] + p["n"] * (p["ma"] - F.col("MA")) ** 2).alias("va"),
+        F.aggregate("_parts", F.lit(0.0), lambda acc, p: acc + p["m2b"] + p["n"] * (p["mb"] - F.col("MB")) ** 2).alias("vb"),
+        F.aggregate(
+            "_parts", F.lit(0.0),
+            lambda acc, p: acc + p["cab"] + p["n"] * (p["ma"] - F.col("MA")) * (p["mb"] - F.col("MB")),
+        ).alias("cov"),
+    )
+    n, va, vb = F.col("N"), F.col("va"), F.col("vb")
+    r = F.when((n >= 2) & (va > 0) & (vb > 0), F.col("cov") / F.sqrt(va * vb))
     names = F.array(*[F.lit(c) for c in columns])
     pairs = df.sparkSession.createDataFrame(
         [(i, j) for i in range(k) for j in range(i + 1, k)], "i int, j int"
     )
     return (
-        pairs.join(sums, ["i", "j"], "left")
+        pairs.join(merged, ["i", "j"], "left")
         .select(
             names[F.col("i")].alias("col_a"),
             names[F.col("j")].alias("col_b"),
