@@ -180,7 +180,7 @@ def arbitrage(spark: SparkSession, model: PipelineModel, name: str, feats: DataF
     ranked = V.route_risk_ranking(values)
     store.write(ranked, "reports/top_routes", fmt="csv", single_file=True)
     scen = V.top_routes(values).select(
-        F.monotonically_increasing_id().alias("scenario_id"), "route", F.col("mean_p_delay").alias("p_delay"),
+        F.col("rank").cast("bigint").alias("scenario_id"), "route", F.col("mean_p_delay").alias("p_delay"),
         F.when(F.col("compensation_eur") == 250, 1000.0).when(F.col("compensation_eur") == 400, 2000.0)
         .otherwise(4000.0).alias("distance_km"),
         *[F.lit(None).cast("double").alias(c) for c in
