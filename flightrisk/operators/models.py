@@ -184,27 +184,22 @@ def feature_importance(model: PipelineModel, sample: DataFrame, top: int = 20) -
     return pairs[:top]
 
 
-def linear_attributions(model: PipelineModel, scored: DataFrame, train_features: DataFrame, top: int = 20) -> DataFrame:
-    """Exact additive contributions of a linear model, coef * (x - train mean)
-    per feature slot, averaged in absolute value over the whole scored table.
-
-    The per-row contributions are array expressions (no Python); a single
-    aggregate sums their absolute values slot by slot.
-    """
+def linear_attributions(model: PipelineModel, rows: DataFrame, train: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Exact additive contributions of a linear model per row: for each
+    feature slot ``coef * (x - train mean)``, plus the margin at the train
+    means as the expected value. Pure column expressions, no Python."""
     est = model.stages[-1]
     coef = [float(c) for c in est.coefficients.toArray()]
-    names = feature_names(scored)
     k = len(coef)
-    means = train_features.select(vector_to_array("features").alias("v")).agg(
+    prep = PipelineModel(stages=model.stages[:-1])
+    means = prep.transform(train).select(vector_to_array("features").alias("v")).agg(
         *[F.avg(F.col("v")[i]).alias(f"m{i}") for i in range(k)]
     ).first()
     mu = [float(means[f"m{i}"] or 0.0) for i in range(k)]
-    v = vector_to_array("features")
-    x = scored.select(v.alias("v"))
-    sums = x.agg(
-        *[F.avg(F.abs((F.col("v")[i] - F.lit(mu[i])) * F.lit(coef[i]))).alias(f"a{i}") for i in range(k)],
-    ).first()
-    rows = sorted(((names[i], float(sums[f"a{i}"] or 0.0)) for i in range(k)), key=lambda t: (-t[1], t[0]))
-    return scored.sparkSession.createDataFrame(
-        [(r + 1, n, a) for r, (n, a) in enumerate(rows[:top])], "rank int, feature string, mean_abs_contribution double"
+    v = F.col("_v")
+    base = float(est.intercept) + sum(c * m for c, m in zip(coef, mu))
+    return prep.transform(rows).select(id_col, vector_to_array("features").alias("_v")).select(
+        id_col,
+        F.array(*[(v[i] - F.lit(mu[i])) * F.lit(coef[i]) for i in range(k)]).alias("phi"),
+        F.lit(base).alias("expected_value"),
     )

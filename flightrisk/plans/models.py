@@ -115,22 +115,37 @@ def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+TREE_KINDS = {"random_forest": "forest", "gbt_early_stop": "boosted", "gbt": "boosted"}
+
+
+def attributions(spark: SparkSession, model: PipelineModel, name: str, feats: DataFrame, store: TableStore) -> DataFrame:
+    """Per-flight additive attributions of ``model`` over every test flight:
+    exact tree Shapley values for tree models (summing to the probability for
+    the forest and to the margin for boosted trees), exact linear
+    contributions for the logistic regression. Written to the store."""
+    from ..operators.explain import tree_attributions
+
+    test = feats.filter(F.col("split") == "test")
+    if name in TREE_KINDS:
+        attr = tree_attributions(model, ML.latest_model_path(store, name), test, TREE_KINDS[name])
+    else:
+        attr = ML.linear_attributions(model, test, feats.filter(F.col("split") == "train"))
+    return store.write_and_read(attr, f"attributions/{name}")
+
+
 def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Additive linear contributions over all test flights, top twenty by
-    mean absolute value, from the saved logistic regression."""
+    """Top twenty encoded features by mean absolute attribution of the best
+    saved model over the whole test split."""
+    from ..operators.explain import top_attributions
+    from ..operators.preprocess import feature_names
+
     store = TableStore(spark)
-    feats = build_features(spark, flights(spark, base_dir), store)
-    model = ML.load_model(store, "logistic_regression")
-    if model is None:
-        prep = fit_feature_preprocessor(feats)
-        train = feats.filter(F.col("split") == "train")
-        weights = ML.class_weights(train).first().asDict()
-        model = ML.fit_model("logistic_regression", prep, train, None, weights)
-        ML.save_model(model, store, "logistic_regression")
+    model, name, feats = _model(spark, base_dir, store)
+    attr = attributions(spark, model, name, feats, store)
     prep = PipelineModel(stages=model.stages[:-1])
-    test = prep.transform(feats.filter(F.col("split") == "test"))
-    train = prep.transform(feats.filter(F.col("split") == "train"))
-    return ML.linear_attributions(model, test, train)
+    names = feature_names(prep.transform(feats.limit(1)))
+    top = top_attributions(attr, names)
+    return top.select(F.lit(name).alias("model"), "*")
 
 
 def save_load_models(spark: SparkSession, base_dir: str) -> DataFrame:

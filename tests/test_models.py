@@ -52,3 +52,46 @@ def test_unseen_category_encodes_as_zeros(spark, feats):
     names = feature_names(prep.transform(odd))
     airline_slots = [v for n, v in zip(names, vec) if n.startswith("airline_code")]
     assert airline_slots and all(v == 0 for v in airline_slots)
+
+
+def test_tree_attributions_match_brute_force():
+    import itertools
+    import math
+
+    import numpy as np
+
+    from flightrisk.operators.explain import Tree, ensemble_shap
+
+    left = np.array([1, 3, 5, -1, -1, 7, -1, -1, -1])
+    right = np.array([2, 4, 6, -1, -1, 8, -1, -1, -1])
+    feature = np.array([0, 1, 0, -1, -1, 2, -1, -1, -1])
+    threshold = np.array([0.5, 0.3, 0.8, 0, 0, 0.6, 0, 0, 0])
+    cats = [None, None, None, None, None, np.array([1.0]), None, None, None]
+    cover = np.array([100.0, 60.0, 40.0, 25.0, 35.0, 30.0, 10.0, 12.0, 18.0])
+    value = np.array([0, 0, 0, 0.1, 0.7, 0, 0.4, 0.9, 0.2])
+    tree = Tree(left, right, feature, threshold, cats, cover, value)
+
+    def cond_exp(x, known):
+        def go(node):
+            if left[node] < 0:
+                return value[node]
+            f = feature[node]
+            if f in known:
+                goes_left = (x[f] in cats[node]) if cats[node] is not None else x[f] <= threshold[node]
+                return go(left[node] if goes_left else right[node])
+            return (cover[left[node]] * go(left[node]) + cover[right[node]] * go(right[node])) / cover[node]
+        return go(0)
+
+    rng = np.random.default_rng(0)
+    x = np.column_stack([rng.random(15), rng.random(15), rng.integers(0, 2, 15).astype(float), rng.random(15)])
+    phi = ensemble_shap([tree], x, "forest")
+    for r in range(len(x)):
+        for i in range(4):
+            others = [j for j in range(4) if j != i]
+            want = sum(
+                math.factorial(len(s)) * math.factorial(3 - len(s)) / math.factorial(4)
+                * (cond_exp(x[r], set(s) | {i}) - cond_exp(x[r], set(s)))
+                for n in range(4) for s in itertools.combinations(others, n)
+            )
+            assert phi[r, i] == pytest.approx(want, abs=1e-12)
+        assert phi[r].sum() == pytest.approx(cond_exp(x[r], {0, 1, 2, 3}), abs=1e-12)
