@@ -30,11 +30,6 @@ def round_half_even(c: str | Column, digits: int) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is 0 or NULL (no ANSI division error)."""
-    return F.try_divide(num, den)
-
-
 def ratio_or_zero(num: Column, den: Column) -> Column:
     """num / den, 0 when den is 0."""
     return F.coalesce(F.try_divide(num, den), F.lit(0.0))

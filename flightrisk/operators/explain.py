@@ -85,18 +85,10 @@ def load_trees(spark, model_path: str, kind: str) -> list[Tree]:
                     categories[i] = np.array(split["leftCategoriesOrThreshold"])
                 else:
                     threshold[i] = split["leftCategoriesOrThreshold"][0]
-        if kind == "boosted":
-            cover = _boosted_cover(left, right, cover)
         trees.append(Tree(left, right, feature, threshold, categories, cover, value, weights.get(tid, 1.0)))
     return trees
 
 
-def _boosted_cover(left, right, stats_cover):
-    """Regression trees keep (count, sum, sum of squares) per node; the
-    first entry is the weighted count that reached the node."""
-    return stats_cover
-
-
 def _shap_functions():
     """The TreeSHAP kernel as nested functions, so that tasks receive it by
     value and need only NumPy on the executors."""

@@ -315,8 +315,4 @@ def evaluation_summary(scored: DataFrame, cum: DataFrame, threshold: float = 0.5
         .withColumn("is_best", F.coalesce(F.col("_best"), F.lit(False)))
         .drop("_best")
         .orderBy(F.desc("auc_pr"), "model")
-    )
-
-
-def label_column(delay: str | Column, threshold: float = 180.0) -> Column:
-    return (nan_to_null(delay) >= threshold).cast("int")
+    )
\ No newline at end of file

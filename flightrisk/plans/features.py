@@ -7,9 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_MODELS, DEFAULT_SPLIT, UNKNOWN_AIRCRAFT_TYPE
-from ..functions.columns import nan_to_null
-from ..functions.rules import hour_bin
+from ..config import DEFAULT_MODELS, DEFAULT_SPLIT
 from ..operators import features as X
 from ..operators.models import class_weights as class_weights_op
 from ..operators.preprocess import fit_preprocessor, numeric_stats, scale_expr, impute_expr
