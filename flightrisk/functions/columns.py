@@ -45,3 +45,14 @@ def require_columns(df_columns: list[str], required: tuple[str, ...] | list[str]
     missing = [c for c in required if c not in df_columns]
     if missing:
         raise ValueError(f"{what}: missing required columns {missing}")
+
+
+def exact_mean(c: str | Column, scale: int = 10) -> Column:
+    """Mean computed in DECIMAL, so that it does not depend on the order in
+    which partial sums are combined (a rounded mean then never flips on a tie)."""
+    return F.avg(col(c).cast(f"decimal(38,{scale})"))
+
+
+def round_decimal(c: Column, digits: int) -> Column:
+    """Half-even rounding of an exact decimal value, returned as a double."""
+    return F.bround(c, digits).cast("double")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import nan_to_null, ratio_or_zero, round_half_even
+from ..functions.columns import exact_mean, nan_to_null, ratio_or_zero, round_decimal, round_half_even
 from .joins import collect_small, lookup
 
 EPS = 2.220446049250313e-16
@@ -22,12 +22,11 @@ EPS = 2.220446049250313e-16
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Latest score per (model, row_id); a NULL latest score drops the pair.
 
-    The log is hash-partitioned by ``row_id`` once: the per-pair aggregate and
-    the later join with flights on ``row_id`` both reuse that partitioning.
+    The partial aggregate before the shuffle collapses repeated log rows in
+    each task, so a pair logged many times never lands whole in one task.
     """
     return (
         scores.select("model", "row_id", "score", "scored_at")
-        .repartition("row_id")
         .groupBy("row_id", "model")
         .agg(F.max_by("score", "scored_at").alias("score"))
         .filter(F.col("score").isNotNull())
@@ -298,7 +297,7 @@ def observed_vs_predicted(scored: DataFrame, group_col: str = "AIRLINE_CODE", ou
         .agg(
             F.count(F.lit(1)).alias("n_flights"),
             round_half_even(F.avg("label") * 100.0, 3).alias("observed_pct"),
-            round_half_even(F.avg("score") * 100.0, 3).alias("predicted_pct"),
+            round_decimal(exact_mean("score") * 100, 3).alias("predicted_pct"),
         )
         .orderBy("model", F.desc("observed_pct"), out_col)
     )

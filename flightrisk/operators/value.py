@@ -26,7 +26,7 @@ from ..config import (
     SensitivityGrid,
     SimulationConfig,
 )
-from ..functions.columns import nan_to_null, pct, round_half_even
+from ..functions.columns import exact_mean, nan_to_null, pct, round_decimal, round_half_even
 from ..functions.draws import (
     STREAM_DENIED,
     STREAM_HOURS_WAGE,
@@ -387,7 +387,7 @@ def route_values(values: DataFrame, min_flights: int = 10) -> DataFrame:
         .groupBy("model", "route")
         .agg(
             F.count(F.lit(1)).alias("n_flights"),
-            F.avg("p_delay").alias("_mp"),
+            exact_mean("p_delay").alias("_mp"),
             F.sum(cents).alias("_cents"),
             F.max("_ev").alias("_max"),
             F.count_if(F.col("_ev") > 0).alias("_npos"),
@@ -398,7 +398,7 @@ def route_values(values: DataFrame, min_flights: int = 10) -> DataFrame:
             "model",
             "route",
             "n_flights",
-            round_half_even(F.col("_mp"), 4).alias("mean_p_delay"),
+            round_decimal(F.col("_mp"), 4).alias("mean_p_delay"),
             (F.rint(F.col("_cents") / F.col("n_flights")) / 100.0).alias("mean_ev"),
             money(F.col("_max")).alias("max_ev"),
             round_half_even(pct(F.col("_npos"), F.col("n_flights")), 1).alias("profitable_pct"),

@@ -446,7 +446,8 @@ FROM sweep s JOIN best_f1 b USING (model)"""
     q["model_comparison"] = ev + "SELECT * FROM comparison ORDER BY auc_pr DESC, model"
     q["best_model"] = ev + "SELECT model, auc_pr FROM comparison WHERE auc_pr IS NOT NULL ORDER BY auc_pr DESC, model LIMIT 1"
     q["observed_vs_predicted"] = ev + f"""SELECT model, AIRLINE_CODE AS airline_code, count(*) AS n_flights,
-  {round_even('avg(label) * 100', 3)} AS observed_pct, {round_even('avg(score) * 100', 3)} AS predicted_pct
+  {round_even('avg(label) * 100', 3)} AS observed_pct,
+  CAST(round_even(avg(CAST(score AS DECIMAL(38, 10))) * 100, 3) AS DOUBLE) AS predicted_pct
 FROM scored GROUP BY model, AIRLINE_CODE ORDER BY model, observed_pct DESC, airline_code"""
     q["evaluate_models"] = ev + """SELECT c.model, c.auc_roc, c.auc_pr, c.f1, c.precision, c.recall, c.log_loss,
   b.optimal_threshold, c.model = (SELECT model FROM comparison WHERE auc_pr IS NOT NULL ORDER BY auc_pr DESC, model LIMIT 1) AS is_best
@@ -464,7 +465,8 @@ FROM comparison c LEFT JOIN best_f1 b USING (model) ORDER BY c.auc_pr DESC, c.mo
 FROM vals QUALIFY row_number() OVER (PARTITION BY model ORDER BY {round_even('ev', 2)} DESC, row_id) = 1"""
     q["top_routes"] = val + f"""
 , r AS (
-  SELECT model, upper(ORIGIN) || '-' || upper(DEST) AS route, count(*) AS n_flights, {round_even('avg(score)', 4)} AS mean_p_delay,
+  SELECT model, upper(ORIGIN) || '-' || upper(DEST) AS route, count(*) AS n_flights,
+    CAST(round_even(avg(CAST(score AS DECIMAL(38, 10))), 4) AS DOUBLE) AS mean_p_delay,
     round_even(sum(round_even(ev * 100.0, 0)) / count(*), 0) / 100.0 AS mean_ev, {round_even('max(ev)', 2)} AS max_ev,
     {round_even('100.0 * count(*) FILTER (WHERE ev > 0) / count(*)', 1)} AS profitable_pct,
     CAST(arg_min(payout, row_id) AS INTEGER) AS compensation_eur
