@@ -55,19 +55,38 @@ def labelled_scores(
     return s.filter(d.isNotNull()).withColumn("label", (d >= threshold).cast("int"))
 
 
-def cumulative_counts(scored: DataFrame, n_buckets: int = 4096, score_col: str = "score") -> DataFrame:
+def quantile_splits(scored: DataFrame, n_buckets: int = 4096, score_col: str = "score",
+                    accuracy: int = 100_000) -> list[float]:
+    """Bucket boundaries at approximate score quantiles, for scores that are
+    concentrated in a narrow range; one sketch aggregate over the scores."""
+    probs = [i / n_buckets for i in range(1, n_buckets)]
+    qs = scored.agg(F.percentile_approx(score_col, probs, accuracy)).first()[0] or []
+    return sorted(set(float(q) for q in qs if q is not None))
+
+
+def cumulative_counts(
+    scored: DataFrame, n_buckets: int = 4096, score_col: str = "score", splits: list[float] | None = None
+) -> DataFrame:
     """Per model and distinct score: pos, neg, tp, fp (score >= t) and totals P, N.
 
     Scores are bucketed by ``floor(score * n_buckets)`` clamped to the bucket
-    range, which preserves order for any score (probabilities spread over the
-    whole range).
+    range, which preserves order for any score; with ``splits`` (see
+    :func:`quantile_splits`) the buckets hold about equal numbers of scores
+    instead, however concentrated the scores are.
     """
     counts = scored.groupBy("model", score_col).agg(
         F.sum("label").cast("bigint").alias("pos"),
         (F.count(F.lit(1)) - F.sum("label")).cast("bigint").alias("neg"),
     )
-    bucket = F.least(F.greatest(F.floor(F.col(score_col) * n_buckets), F.lit(0)), F.lit(n_buckets - 1))
-    counts = counts.withColumn("_b", bucket.cast("int"))
+    if splits:
+        from pyspark.ml.feature import Bucketizer
+
+        edges = [float("-inf"), *splits, float("inf")]
+        counts = Bucketizer(splits=edges, inputCol=score_col, outputCol="_bd").transform(counts)
+        counts = counts.withColumn("_b", F.col("_bd").cast("int")).drop("_bd")
+    else:
+        bucket = F.least(F.greatest(F.floor(F.col(score_col) * n_buckets), F.lit(0)), F.lit(n_buckets - 1))
+        counts = counts.withColumn("_b", bucket.cast("int"))
     btot = counts.groupBy("model", "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     above = Window.partitionBy("model").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("model")

@@ -88,7 +88,7 @@ def evaluate_scores(spark: SparkSession, scores: DataFrame, flights_df: DataFram
     and every metric reads them back."""
     store = store or TableStore(spark)
     s = store.write_and_read(M.labelled_scores(scores, flights_df, extra=FLIGHT_COLUMNS), "scored_labels")
-    cum = store.write_and_read(M.cumulative_counts(s), "score_curves")
+    cum = store.write_and_read(M.cumulative_counts(s, splits=M.quantile_splits(s)), "score_curves")
     summary = M.evaluation_summary(s, cum)
     store.write(summary.drop("optimal_threshold", "is_best").withColumn("threshold", F.lit(0.5)),
                 "reports/model_comparison", fmt="csv", single_file=True)

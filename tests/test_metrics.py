@@ -60,3 +60,11 @@ def test_histogram_single_value(spark):
     df = spark.createDataFrame([(5.0,), (5.0,)], "d double")
     h = P.histogram(df, "d", 100).collect()
     assert len(h) == 1 and h[0].n_flights == 2 and h[0].density is None
+
+
+def test_quantile_buckets_give_the_same_curve(spark):
+    rows = [("m", i, 0.33 + ((i * 7919) % 1000) / 1e7, int(i % 5 == 0)) for i in range(800)]
+    s = _scored(spark, rows)
+    a = sorted(M.cumulative_counts(s).collect())
+    b = sorted(M.cumulative_counts(s, splits=M.quantile_splits(s, 16)).collect())
+    assert a == b
