@@ -194,3 +194,15 @@ def test_null_distance_prices_default_band(spark):
     df = spark.createDataFrame([("m", 1, 0.5, None)], "model string, row_id bigint, score double, DISTANCE double")
     r = value.flight_values(df).first()
     assert (r.eu261_compensation, r.ticket_price_eur) == (250, 35.0)
+
+
+def test_top_routes_needs_ten_flights_and_breaks_ties_by_route(spark):
+    # Made-up scored flights: route AAA-BBB has 9 flights, CCC-DDD and EEE-FFF have 10 each with equal scores.
+    rows = [("m", i, 0.5, "AAA", "BBB", 500.0) for i in range(9)]
+    rows += [("m", 100 + i, 0.6, "EEE", "FFF", 500.0) for i in range(10)]
+    rows += [("m", 200 + i, 0.6, "CCC", "DDD", 500.0) for i in range(10)]
+    df = spark.createDataFrame(rows, "model string, row_id bigint, score double, ORIGIN string, DEST string, DISTANCE double")
+    out = value.top_routes(value.flight_values(df)).orderBy("rank").collect()
+    assert [(r.rank, r.route, r.n_flights) for r in out] == [(1, "CCC-DDD", 10), (2, "EEE-FFF", 10)]
+    assert out[0].mean_ev == round(0.6 * 250 * 0.7 - (35 + 25 + 8.87 * 8), 2)
+    assert out[0].compensation_eur == 250 and out[0].profitable_pct == 0.0
