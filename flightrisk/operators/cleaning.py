@@ -281,3 +281,25 @@ def cleaning_audit(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> D
         ]
     )
     return totals.select(F.inline(rows))
+
+
+def clean_years(raw: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> list[int]:
+    """Distinct flight-date years of the clean table without deduplicating.
+
+    Copies of a flight share its key, which includes the flight date, so
+    deduplication never changes the set of years: the filters alone decide
+    it. This needs one scan with a partial distinct, and no shuffle of the
+    flight rows.
+    """
+    df = raw if "airline_code" in raw.columns else rename_columns(raw)
+    d = nan_to_null("delay_minutes")
+    kept = df.filter(
+        F.col("airline_code").isin(*rules.carriers)
+        & (F.coalesce(F.col("cancelled"), F.lit(0.0)) != 1)
+        & d.isNotNull()
+        & d.between(rules.min_delay, rules.max_delay)
+        & F.col("origin").isNotNull()
+        & F.col("destination").isNotNull()
+    )
+    years = kept.select(F.year(parse_flight_date("flight_date")).alias("y")).filter("y IS NOT NULL").distinct()
+    return sorted(r[0] for r in years.collect())

@@ -112,10 +112,15 @@ def split_stratified(
 
 
 def assign_split(
-    df: DataFrame, year_col: str = "year", label: str = "is_eu261_eligible", cfg: SplitConfig = DEFAULT_SPLIT
+    df: DataFrame,
+    year_col: str = "year",
+    label: str = "is_eu261_eligible",
+    cfg: SplitConfig = DEFAULT_SPLIT,
+    years: list[int] | None = None,
 ) -> DataFrame:
-    """Time split by whole years when there are at least two, else the stratified split."""
-    years = distinct_years(df, year_col)
+    """Time split by whole years when there are at least two, else the
+    stratified split. ``years`` may be passed when known more cheaply."""
+    years = distinct_years(df, year_col) if years is None else years
     if len(years) > 1:
         return split_by_year(df, years, year_col, cfg)
     return split_stratified(df, label, cfg=cfg)

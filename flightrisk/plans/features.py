@@ -44,7 +44,9 @@ def build_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _with_year_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return X.assign_split(clean(spark, base_dir))
+    from ..operators.cleaning import clean_years
+
+    return X.assign_split(clean(spark, base_dir), years=clean_years(flights(spark, base_dir)))
 
 
 def split_by_year(spark: SparkSession, base_dir: str) -> DataFrame:

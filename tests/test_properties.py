@@ -82,3 +82,10 @@ def test_draw_distributions(spark):
     exact = draws.agg(F.avg("ev").alias("m"), F.percentile("ev", 0.05).alias("p5")).first()
     assert risk.mean_ev == pytest.approx(exact.m, abs=1e-6)
     assert risk.p5 == pytest.approx(exact.p5, abs=2.0)
+
+
+def test_clean_years_match_deduplicated_years(spark, sf_odd):
+    from flightrisk.operators.cleaning import clean_years
+
+    years = features.distinct_years(common.clean(spark, sf_odd))
+    assert sorted(years) == clean_years(common.flights(spark, sf_odd))
