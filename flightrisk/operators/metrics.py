@@ -65,7 +65,7 @@ def quantile_splits(scored: DataFrame, n_buckets: int = 4096, score_col: str = "
 
 
 def cumulative_counts(
-    scored: DataFrame, n_buckets: int = 4096, score_col: str = "score", splits: list[float] | None = None
+    scored: DataFrame, n_buckets: int = 65_536, score_col: str = "score", splits: list[float] | None = None
 ) -> DataFrame:
     """Per model and distinct score: pos, neg, tp, fp (score >= t) and totals P, N.
 
