@@ -60,3 +60,27 @@ def test_clean_merge_equals_batch_clean(spark, sf_small):
     assert sorted(merged.collect()) == sorted(batch.collect())
     rates = flows.monthly_rates(flows.merged_clean(flows.read_sink(spark, target)))
     assert rates.agg(F.sum("n_flights")).first()[0] == batch.count()
+
+
+def test_latest_scores_ignore_order_and_replays(spark, sf_small):
+    src = spark.read.parquet(os.path.join(sf_small, "model_scores.parquet"))
+    root = tempfile.mkdtemp(prefix="scores-")
+    landing, target = os.path.join(root, "in"), os.path.join(root, "log")
+    pieces = src.randomSplit([1.0, 1.0, 1.0], seed=3)
+    staged = []
+    for i, p in enumerate(pieces):
+        path = os.path.join(root, "staged", f"p{i}")
+        p.write.parquet(path)
+        staged.append(path)
+    schema = src.schema
+    # Deliver the last piece first, then the others, then the first piece again (a replayed delivery).
+    for path in [staged[2], staged[0], staged[1], staged[0]]:
+        os.makedirs(landing, exist_ok=True)
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                name = f"{os.path.basename(path)}-{len(os.listdir(landing))}-{f}"
+                os.link(os.path.join(path, f), os.path.join(landing, name))
+        flows.score_stream(flows.read_landing(spark, landing, schema), target).awaitTermination()
+    got = flows.latest_scores_view(flows.read_sink(spark, target))
+    want = flows.latest_scores_view(src)
+    assert sorted(got.collect()) == sorted(want.collect())
