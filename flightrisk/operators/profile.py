@@ -439,3 +439,22 @@ def delay_cause_breakdown(clean: DataFrame, causes: tuple[str, ...] = DELAY_CAUS
         *[F.col(f"{c}_minutes") for c in present],
         *[pct(F.col(f"{c}_minutes"), total).alias(f"{c}_share_pct") for c in present],
     )
+
+
+def cancellation_summary(
+    df: DataFrame,
+    code_col: str = "AIRLINE_CODE",
+    carriers: tuple[str, ...] = DEFAULT_CLEANING.carriers,
+    codes: tuple[str, ...] = ("A", "B", "C", "D"),
+) -> DataFrame:
+    """Per kept carrier: delivered flights (copies of a record counted once),
+    cancelled and diverted flights, the cancelled share and cancellations per
+    reason code. These are the flights the delay label leaves out."""
+    once = df.filter(F.col(code_col).isin(*carriers)).dropDuplicates(["row_id"])
+    cancelled = F.coalesce(F.col("CANCELLED"), F.lit(0.0)) == 1
+    return once.groupBy(F.col(code_col).alias("airline_code")).agg(
+        F.count(F.lit(1)).alias("n_flights"),
+        F.count_if(cancelled).alias("n_cancelled"),
+        F.count_if(F.coalesce(F.col("DIVERTED"), F.lit(0.0)) == 1).alias("n_diverted"),
+        *[F.count_if(cancelled & (F.col("CANCELLATION_CODE") == c)).alias(f"n_code_{c.lower()}") for c in codes],
+    ).withColumn("cancelled_pct", pct(F.col("n_cancelled"), F.col("n_flights")))

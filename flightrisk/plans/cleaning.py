@@ -176,3 +176,9 @@ def carrier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = ops.filter_carriers(flights(spark, base_dir), "AIRLINE_CODE")
     return delay_summary_op(kept, "ARR_DELAY")
+
+
+def cancellation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from ..operators.profile import cancellation_summary as summary
+
+    return summary(flights(spark, base_dir))

@@ -427,6 +427,16 @@ SELECT n AS n_train, p AS n_positive, q AS n_negative, CASE WHEN p > 0 THEN q /
   {", ".join(f"{n}_minutes" for n in names)}, {shares}
 FROM (SELECT AIRLINE_CODE AS airline_code, count(*) AS n_flights, count(*) FILTER (WHERE {any_cause}) AS n_with_causes, {sums}
       FROM cf GROUP BY AIRLINE_CODE)"""
+    q["cancellation_summary"] = f"""WITH once AS (
+  SELECT * FROM flights WHERE AIRLINE_CODE IN {CARRIERS_SQL} QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY row_id) = 1)
+SELECT AIRLINE_CODE AS airline_code, count(*) AS n_flights, count(*) FILTER (WHERE coalesce(CANCELLED, 0) = 1) AS n_cancelled,
+  count(*) FILTER (WHERE coalesce(DIVERTED, 0) = 1) AS n_diverted,
+  count(*) FILTER (WHERE coalesce(CANCELLED, 0) = 1 AND CANCELLATION_CODE = 'A') AS n_code_a,
+  count(*) FILTER (WHERE coalesce(CANCELLED, 0) = 1 AND CANCELLATION_CODE = 'B') AS n_code_b,
+  count(*) FILTER (WHERE coalesce(CANCELLED, 0) = 1 AND CANCELLATION_CODE = 'C') AS n_code_c,
+  count(*) FILTER (WHERE coalesce(CANCELLED, 0) = 1 AND CANCELLATION_CODE = 'D') AS n_code_d,
+  100.0 * count(*) FILTER (WHERE coalesce(CANCELLED, 0) = 1) / count(*) AS cancelled_pct
+FROM once GROUP BY AIRLINE_CODE"""
     # Evaluation of stored scores.
     ev = _with(SCORED_CTE)
     q["roc_curve"] = ev + """SELECT c.model, c.threshold, c.tp, c.fp, CASE WHEN c.P > 0 THEN c.tp / c.P END AS tpr,
