@@ -67,3 +67,27 @@ def unknown_airports(
         )
     )
     return counts.join(located, "code", "left_anti").select("side", "code", "n_flights")
+
+
+def distance_consistency(clean: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per route (codes as written, both airports located): flights, mean
+    reported km, great-circle km, their ratio and the flights whose payout
+    band from the reported distance differs from the great-circle band."""
+    from ..functions.rules import compensation_band
+
+    located = route_distances(
+        clean.select("origin", "destination", "distance_km", "eu261_compensation"),
+        airports, "origin", "destination", out_col="great_circle_km",
+    ).filter(F.col("great_circle_km").isNotNull())
+    gc_band = compensation_band("great_circle_km", fail_on_negative=False)
+    return (
+        located.groupBy("origin", "destination")
+        .agg(
+            F.count(F.lit(1)).alias("n_flights"),
+            F.avg("distance_km").alias("reported_km"),
+            F.max("great_circle_km").alias("great_circle_km"),
+            F.count_if(gc_band != F.col("eu261_compensation")).alias("n_band_mismatch"),
+        )
+        .withColumn("ratio", F.try_divide(F.col("reported_km"), F.col("great_circle_km")))
+        .select("origin", "destination", "n_flights", "reported_km", "great_circle_km", "ratio", "n_band_mismatch")
+    )

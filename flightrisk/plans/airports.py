@@ -28,3 +28,11 @@ def route_distances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unknown_airports(spark: SparkSession, base_dir: str) -> DataFrame:
     return unknown_airports_op(flights(spark, base_dir), load_airports(spark, base_dir), "ORIGIN", "DEST")
+
+
+def distance_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reported route distances of clean flights against great-circle distances."""
+    from ..operators.geo import distance_consistency as check
+    from .common import clean
+
+    return check(clean(spark, base_dir), load_airports(spark, base_dir))

@@ -541,4 +541,16 @@ FROM (SELECT f.row_id, f.ORIGIN, f.DEST, pow(sin(radians(d.latitude - o.latitude
             SELECT 'destination', DEST FROM flights WHERE DEST IS NOT NULL)
 SELECT side, code, count(*) AS n_flights FROM codes
 WHERE code NOT IN (SELECT iata FROM dim WHERE latitude IS NOT NULL AND longitude IS NOT NULL) GROUP BY side, code"""
+    q["distance_consistency"] = _with(DIM_CTE, CLEAN_CTE) + f"""
+, g AS (
+  SELECT cf.ORIGIN AS origin, cf.DEST AS destination, cf.km,
+    {band_sql('cf.km')} AS band,
+    2 * 6371.0 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) AS gc
+  FROM (SELECT cf.*, pow(sin(radians(d.latitude - o.latitude) / 2), 2)
+      + cos(radians(o.latitude)) * cos(radians(d.latitude)) * pow(sin(radians(d.longitude - o.longitude) / 2), 2) AS a
+    FROM cf JOIN dim o ON cf.ORIGIN = o.iata JOIN dim d ON cf.DEST = d.iata) cf
+)
+SELECT origin, destination, count(*) AS n_flights, avg(km) AS reported_km, max(gc) AS great_circle_km,
+  avg(km) / nullif(max(gc), 0) AS ratio, count(*) FILTER (WHERE band <> {band_sql('gc')}) AS n_band_mismatch
+FROM g WHERE gc IS NOT NULL GROUP BY origin, destination"""
     return q
