@@ -34,8 +34,10 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 
 def flight_facts(flights: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per ``row_id`` (delivered copies are identical)."""
-    return flights.select("row_id", *columns).dropDuplicates(["row_id"])
+    """One row per ``row_id``. Delivered copies of a record are identical, so a
+    distinct over the needed columns removes them with a hash aggregate that
+    combines copies before the shuffle."""
+    return flights.select("row_id", *columns).distinct()
 
 
 def scored_flights(scores: DataFrame, flights: DataFrame, columns: list[str]) -> DataFrame:

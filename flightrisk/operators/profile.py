@@ -450,7 +450,11 @@ def cancellation_summary(
     """Per kept carrier: delivered flights (copies of a record counted once),
     cancelled and diverted flights, the cancelled share and cancellations per
     reason code. These are the flights the delay label leaves out."""
-    once = df.filter(F.col(code_col).isin(*carriers)).dropDuplicates(["row_id"])
+    once = (
+        df.filter(F.col(code_col).isin(*carriers))
+        .select("row_id", code_col, "CANCELLED", "DIVERTED", "CANCELLATION_CODE")
+        .distinct()
+    )
     cancelled = F.coalesce(F.col("CANCELLED"), F.lit(0.0)) == 1
     return once.groupBy(F.col(code_col).alias("airline_code")).agg(
         F.count(F.lit(1)).alias("n_flights"),

@@ -61,6 +61,7 @@ def valid_scenarios(scenarios: DataFrame, need_probability: bool = True) -> tupl
     identical, so one row per id is kept. The quarantine carries the first
     failed rule in ``failed_rule``.
     """
+    # Copies of a scenario id are identical rows, so a distinct removes them.
     p = nan_to_null("p_delay")
     km = nan_to_null("distance_km")
     rule = F.when(km.isNull(), F.lit("distance_km missing")).when(km < 0, F.lit("distance_km negative"))
@@ -68,7 +69,7 @@ def valid_scenarios(scenarios: DataFrame, need_probability: bool = True) -> tupl
         rule = rule.when(p.isNull(), F.lit("p_delay missing")).when(
             (p < 0) | (p > 1), F.lit("p_delay outside [0, 1]")
         )
-    tagged = scenarios.dropDuplicates(["scenario_id"]).withColumn("failed_rule", rule)
+    tagged = scenarios.distinct().withColumn("failed_rule", rule)
     return tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule"), tagged.filter(
         F.col("failed_rule").isNotNull()
     )
