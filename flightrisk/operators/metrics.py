@@ -58,7 +58,7 @@ def labelled_scores(
 
 
 def quantile_splits(scored: DataFrame, n_buckets: int = 4096, score_col: str = "score",
-                    accuracy: int = 100_000) -> list[float]:
+                    accuracy: int = 10_000) -> list[float]:
     """Bucket boundaries at approximate score quantiles, for scores that are
     concentrated in a narrow range; one sketch aggregate over the scores."""
     probs = [i / n_buckets for i in range(1, n_buckets)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +90,9 @@ def evaluate_scores(spark: SparkSession, scores: DataFrame, flights_df: DataFram
     and every metric reads them back."""
     store = store or TableStore(spark)
     s = store.write_and_read(M.labelled_scores(scores, flights_df, extra=FLIGHT_COLUMNS), "scored_labels")
-    cum = store.write_and_read(M.cumulative_counts(s, splits=M.quantile_splits(s)), "score_curves")
+    buckets = min(65_536, max(256, math.ceil(s.count() / 200_000)))
+    splits = M.quantile_splits(s, buckets, accuracy=max(10_000, 4 * buckets))
+    cum = store.write_and_read(M.cumulative_counts(s, splits=splits), "score_curves")
     summary = M.evaluation_summary(s, cum)
     store.write(summary.drop("optimal_threshold", "is_best").withColumn("threshold", F.lit(0.5)),
                 "reports/model_comparison", fmt="csv", single_file=True)
