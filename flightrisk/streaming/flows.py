@@ -133,3 +133,14 @@ def latest_scores_view(log: DataFrame) -> DataFrame:
 def read_sink(spark: SparkSession, target: str) -> DataFrame:
     """Committed rows of a sink (the file sink's log lists only finished batches)."""
     return spark.read.parquet(f"{target}/data")
+
+
+def merge_delivery(previous: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """Merge one delivery of raw records into a clean table in the merged
+    layout. Keeping the lowest row_id per flight key is associative, so
+    folding deliveries one by one, in any grouping, gives the same table as
+    cleaning everything at once; merging a delivery twice changes nothing.
+    """
+    fresh = clean_candidates(delivery)
+    both = fresh if previous is None else previous.select(*fresh.columns).unionByName(fresh)
+    return merged_clean(both)

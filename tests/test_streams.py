@@ -84,3 +84,13 @@ def test_latest_scores_ignore_order_and_replays(spark, sf_small):
     got = flows.latest_scores_view(flows.read_sink(spark, target))
     want = flows.latest_scores_view(src)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_folding_deliveries_equals_cleaning_everything(spark, sf_small):
+    src = spark.read.parquet(os.path.join(sf_small, "flights.parquet"))
+    pieces = src.randomSplit([1.0] * 4, seed=11)
+    table = None
+    for piece in [pieces[3], pieces[1], pieces[0], pieces[2], pieces[1]]:
+        table = flows.merge_delivery(table, piece)
+    batch = cleaning.clean_flights(src).select("row_id")
+    assert sorted(table.select("row_id").collect()) == sorted(batch.collect())
