@@ -26,7 +26,7 @@ from ..config import (
 )
 from ..functions.columns import col, nan_to_null, require_columns
 from ..functions.dates import calendar_columns, parse_flight_date
-from ..functions.rules import compensation_band, departure_hour, eligible, hour_bin
+from ..functions.rules import compensation_band, departure_hour, hour_bin
 
 
 def rename_columns(
@@ -63,11 +63,13 @@ def ensure_not_empty(df: DataFrame, what: str) -> DataFrame:
     return df
 
 
-def drop_cancelled(df: DataFrame, cancelled: str = "cancelled", delay: str = "delay_minutes") -> DataFrame:
-    """Drop cancelled flights (a NULL flag counts as 0) and flights without a delay value."""
-    return df.filter(
-        (F.coalesce(F.col(cancelled), F.lit(0.0)) != 1) & nan_to_null(delay).isNotNull()
-    )
+def drop_cancelled(
+    df: DataFrame, cancelled: str = "cancelled", delay: str = "delay_minutes", nan_free: bool = False
+) -> DataFrame:
+    """Drop cancelled flights (a NULL flag counts as 0) and flights without a
+    delay value. ``nan_free`` says the delay column holds no NaN already."""
+    d = F.col(delay) if nan_free else nan_to_null(delay)
+    return df.filter((F.coalesce(F.col(cancelled), F.lit(0.0)) != 1) & d.isNotNull())
 
 
 def drop_outliers(
@@ -75,9 +77,10 @@ def drop_outliers(
     delay: str = "delay_minutes",
     low: float = DEFAULT_CLEANING.min_delay,
     high: float = DEFAULT_CLEANING.max_delay,
+    nan_free: bool = False,
 ) -> DataFrame:
     """Keep delays within [low, high] inclusive, and rows with no delay value."""
-    d = nan_to_null(delay)
+    d = F.col(delay) if nan_free else nan_to_null(delay)
     return df.filter(d.isNull() | d.between(low, high))
 
 
@@ -165,16 +168,16 @@ def clean_flights(
     if "sched_dep_hhmm" in df.columns:
         derived["hour"] = departure_hour("sched_dep_hhmm")
     df = df.withColumns(derived)
-    df = df.withColumn("is_eu261_eligible", eligible("delay_minutes", rules.eligible_minutes))
+    df = df.withColumn("is_eu261_eligible", (F.col("delay_minutes") >= rules.eligible_minutes).cast("int"))
     bad_date = (
         [F.count_if(F.col("flight_date").isNull()).alias("flagged")] if "flight_date" in df.columns else []
     )
     df = observe(df, "filter_carriers", *bad_date, F.count_if(F.col("is_eu261_eligible") == 1).alias("eligible"))
-    df = drop_cancelled(df, "cancelled", "delay_minutes") if "cancelled" in df.columns else df.filter(
+    df = drop_cancelled(df, "cancelled", "delay_minutes", nan_free=True) if "cancelled" in df.columns else df.filter(
         F.col("delay_minutes").isNotNull()
     )
     df = observe(df, "drop_cancelled")
-    df = drop_outliers(df, "delay_minutes", rules.min_delay, rules.max_delay)
+    df = drop_outliers(df, "delay_minutes", rules.min_delay, rules.max_delay, nan_free=True)
     df = observe(df, "drop_outliers")
     df = dedup_flights(df)
     df = observe(df, "dedup")
