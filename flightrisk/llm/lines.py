@@ -44,6 +44,7 @@ def line_prefixes(lines: DataFrame, ranks: Column, similarity: float) -> DataFra
     """Each different line at its first place, with its rarest words, their number and its parity."""
 
     def rare(hashes: Column) -> Column:
+        # Half of the hash is enough to meet by; a chance meeting is ruled out later.
         order = F.sort_array(F.transform(hashes, lambda h: F.shiftleft(
             F.get(ranks, h.bitwiseAND(_BUCKETS - 1).cast("int")).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(h, 17))))
         n = F.size(hashes)
@@ -51,12 +52,15 @@ def line_prefixes(lines: DataFrame, ranks: Column, similarity: float) -> DataFra
             F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
         return F.struct(
             n.alias("n"), parity.alias("parity"),
-            F.slice(order, F.lit(1), (n - F.ceil(n * similarity - 1e-9) + 1).cast("int")).alias("rare"))
+            F.transform(
+                F.slice(order, F.lit(1), (n - F.ceil(n * similarity - 1e-9) + 1).cast("int")),
+                lambda w: (F.shiftright(w, 31) - (1 << 31)).cast("int")).alias("rare"))
 
     hashes = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
     first = Window.partitionBy("line_key").orderBy("doc_id", "line_no")
     made = lines.select("line_key", "doc_id", "line_no", let(hashes, rare).alias("w"))
-    return made.withColumn("nth", F.row_number().over(first)).where("nth = 1").select("line_key", "doc_id", "line_no", "w.*")
+    return made.withColumn("nth", F.row_number().over(first)).where("nth = 1").select(
+        F.monotonically_increasing_id().alias("id"), "line_key", "doc_id", "line_no", "w.*")
 
 
 def similar_lines(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -68,29 +72,32 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFrame,
     store = TableStore(docs.sparkSession)
     lines = split_lines(docs)
     different = store.write_and_read(line_prefixes(lines, rarity_ranks(docs), similarity), "llm/line_prefixes")
-    met = different.select("line_key", "n", "parity", F.posexplode("rare").alias("at", "word"))
+    met = different.select("id", "n", "parity", F.posexplode("rare").alias("at", "word"))
     a, b = met.alias("a"), met.alias("b")
     both = F.col("a.n") + F.col("b.n")
     need = _least_overlap(both, similarity)
     possible = (
-        (F.col("a.word") == F.col("b.word")) & (F.col("a.line_key") < F.col("b.line_key"))
+        (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id"))
         & (F.least("a.n", "b.n") >= need)
         & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
         & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * need))
-    pairs = store.write_and_read(a.join(b, possible).select(
-        F.col("a.line_key").alias("a"), F.col("b.line_key").alias("b")).distinct(), "llm/line_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    place = different.select("line_key", F.struct("doc_id", "line_no").alias("place"))
-    texts = store.write_and_read(
-        lines.select("line_key", "line").join(wanted, "line_key", "left_semi").groupBy("line_key").agg(F.first("line").alias("line"))
-        .join(place, "line_key").select("line_key", "place", F.array_distinct(words(F.col("line"))).alias("words")), "llm/line_words")
-    one, two = (texts.select(F.col("line_key").alias(k), F.col("place").alias(f"{k}_at"), F.col("words").alias(f"{k}_words")) for k in "ab")
+    pairs = store.write_and_read(
+        a.join(b, possible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "llm/line_pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
+        different.select("id", "line_key", F.struct("doc_id", "line_no").alias("place")), "id")
+    hashed = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
+    texts = lines.select("doc_id", "line_no", "line_key", "line").join(
+        wanted.withColumnsRenamed({"line_key": "key"}),
+        (F.col("line_key") == F.col("key")) & F.struct("doc_id", "line_no").eqNullSafe(F.col("place")))
+    texts = store.write_and_read(texts.select("id", "line_key", "place", hashed.alias("words")), "llm/line_words")
+    one, two = (texts.select(*(F.col(c).alias(f"{k}_{c}") for c in texts.columns)) for k in "ab")
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    similar = pairs.join(one, "a").join(two, "b").where(
+    similar = pairs.join(one, F.col("a") == F.col("a_id")).join(two, F.col("b") == F.col("b_id")).where(
         shared >= _least_overlap(F.size("a_words") + F.size("b_words"), similarity))
-    swap = F.col("b_at") < F.col("a_at")
+    swap = F.col("b_place") < F.col("a_place")
+    first, second = F.col("a_line_key"), F.col("b_line_key")
     return different.select("line_key", "doc_id", "line_no"), similar.select(
-        F.when(swap, F.col("b")).otherwise(F.col("a")).alias("earlier"), F.when(swap, F.col("a")).otherwise(F.col("b")).alias("later"))
+        F.when(swap, second).otherwise(first).alias("earlier"), F.when(swap, first).otherwise(second).alias("later"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

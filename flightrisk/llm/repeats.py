@@ -19,7 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -56,6 +56,28 @@ def anchors(half: np.ndarray, window: int) -> np.ndarray:
     return inside.argmin(axis=1) + np.arange(len(inside))
 
 
+_WINDOWS = "hash bigint, doc_id bigint, start int, sure boolean"
+
+
+def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.ndarray], earlier_only: bool) -> pd.DataFrame:
+    """Windows of one batch, those already known to repeat marked ``sure``.
+
+    Only the first of equal windows keeps the hash by which windows of all batches meet.
+    The others get one of their own, so a passage in very many documents sends few rows to one task.
+    """
+    out = pd.DataFrame({"hash": np.concatenate(hashes).view(np.int64), "doc_id": np.concatenate(ids), "start": np.concatenate(starts)})
+    out = out.sort_values(["hash", "doc_id", "start"], ignore_index=True)
+    h, at = out["hash"].to_numpy(), out[["doc_id", "start"]].to_numpy()
+    same = np.append(False, h[1:] == h[:-1])
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(h))))
+    later = same & (at != at[first]).any(axis=1)
+    out["sure"] = later
+    if not earlier_only:
+        out.loc[first[later], "sure"] = True
+    own = _join(at[:, 0].astype(np.uint64), at[:, 1].astype(np.uint64)).view(np.int64)
+    return out.assign(hash=np.where(later, own, h))
+
+
 def _anchor_rows(window: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -67,9 +89,9 @@ def _anchor_rows(window: int):
                     at = np.unique(anchors(half, window))
                     ids.append(np.full(len(at), doc_id, np.int64))
                     starts.append(at)
-                    hashes.append(half[at].view(np.int64))
+                    hashes.append(half[at])
             if ids:
-                yield pd.DataFrame({"hash": np.concatenate(hashes), "doc_id": np.concatenate(ids), "start": np.concatenate(starts)})
+                yield _spread(hashes, ids, starts, earlier_only=False)
 
     return rows
 
@@ -79,25 +101,25 @@ def _window_rows(window: int):
         for batch in batches:
             ids, starts, hashes = [], [], []
             for doc_id, text, repeated in zip(batch["doc_id"], batch["text"], batch["starts"]):
-                words = text.encode().split()
-                half = window_hashes(words, window // 2)
-                at = np.flatnonzero(np.isin(anchors(half, window), repeated))
+                half = window_hashes(text.encode().split(), window // 2)
+                at = np.flatnonzero(np.isin(anchors(half, window), repeated)) if len(half) > window // 2 else np.empty(0, np.int64)
                 ids.append(np.full(len(at), doc_id, np.int64))
                 starts.append(at)
-                hashes.append(_join(half[at], half[at + window // 2]).view(np.int64))
+                hashes.append(_join(half[at], half[at + window // 2]))
             if ids:
-                yield pd.DataFrame({"hash": np.concatenate(hashes), "doc_id": np.concatenate(ids), "start": np.concatenate(starts)})
+                yield _spread(hashes, ids, starts, earlier_only=True)
 
     return rows
 
 
 def _repeated(windows: DataFrame, earlier_only: bool) -> DataFrame:
-    """Windows whose hash also occurs elsewhere, or only those that also occur earlier."""
-    a, b = windows.alias("a"), windows.alias("b")
-    before = (F.col("b.doc_id") < F.col("a.doc_id")) | (
-        (F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.start") < F.col("a.start")))
-    other = before if earlier_only else (F.col("b.doc_id") != F.col("a.doc_id")) | (F.col("b.start") != F.col("a.start"))
-    return a.join(b, (F.col("a.hash") == F.col("b.hash")) & other, "left_semi").groupBy("doc_id").agg(
+    """Starts, by document, of windows that also occur elsewhere, or only of those that also occur earlier."""
+    equal, place = Window.partitionBy("hash"), F.struct("doc_id", "start")
+    if earlier_only:
+        repeats = F.rank().over(equal.orderBy("doc_id", "start")) > 1
+    else:
+        repeats = F.min(place).over(equal) != F.max(place).over(equal)
+    return windows.select("doc_id", "start", (F.col("sure") | repeats).alias("repeats")).where("repeats").groupBy("doc_id").agg(
         F.collect_list("start").alias("starts"))
 
 
@@ -107,8 +129,8 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     ``window`` must be even. Documents without such a window have no row.
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    half = _repeated(texts.mapInPandas(_anchor_rows(window), "hash bigint, doc_id bigint, start int"), earlier_only=False)
-    full = texts.join(half, "doc_id").mapInPandas(_window_rows(window), "hash bigint, doc_id bigint, start int")
+    half = _repeated(texts.mapInPandas(_anchor_rows(window), _WINDOWS), earlier_only=False)
+    full = texts.join(half, "doc_id").mapInPandas(_window_rows(window), _WINDOWS)
     return _repeated(full, earlier_only=True)
 
 
