@@ -65,17 +65,18 @@ def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.nda
     Only the first of equal windows keeps the hash by which windows of all batches meet.
     The others get one of their own, so a passage in very many documents sends few rows to one task.
     """
-    out = pd.DataFrame({"hash": np.concatenate(hashes).view(np.int64), "doc_id": np.concatenate(ids), "start": np.concatenate(starts)})
-    out = out.sort_values(["hash", "doc_id", "start"], ignore_index=True)
-    h, at = out["hash"].to_numpy(), out[["doc_id", "start"]].to_numpy()
-    same = np.append(False, h[1:] == h[:-1])
-    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(h))))
-    later = same & (at != at[first]).any(axis=1)
-    out["sure"] = later
+    h, doc, start = np.concatenate(hashes).view(np.int64), np.concatenate(ids), np.concatenate(starts)
+    order = np.lexsort((start, doc, h))
+    same = np.append(False, h[order][1:] == h[order][:-1])[: len(h)]
+    first = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(h))))]
+    later = np.zeros(len(h), bool)
+    later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    sure = later.copy()
     if not earlier_only:
-        out.loc[first[later], "sure"] = True
-    own = _join(at[:, 0].astype(np.uint64), at[:, 1].astype(np.uint64)).view(np.int64)
-    return out.assign(hash=np.where(later, own, h))
+        sure[first[later[order]]] = True
+    own = _join(doc.astype(np.uint64), start.astype(np.uint64)).view(np.int64)
+    # Rows stay in document order, which compresses well.
+    return pd.DataFrame({"hash": np.where(later, own, h), "doc_id": doc, "start": start, "sure": sure})
 
 
 def _anchor_rows(window: int):
@@ -83,7 +84,7 @@ def _anchor_rows(window: int):
         for batch in batches:
             ids, starts, hashes = [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text.encode().split()
+                words = (text or "").encode().split()
                 if len(words) >= window:
                     half = window_hashes(words, window // 2)
                     at = np.unique(anchors(half, window))
@@ -101,6 +102,8 @@ def _window_rows(window: int):
         for batch in batches:
             ids, starts, hashes = [], [], []
             for doc_id, text, repeated in zip(batch["doc_id"], batch["text"], batch["starts"]):
+                if repeated is None:
+                    continue
                 half = window_hashes(text.encode().split(), window // 2)
                 at = np.flatnonzero(np.isin(anchors(half, window), repeated)) if len(half) > window // 2 else np.empty(0, np.int64)
                 ids.append(np.full(len(at), doc_id, np.int64))
@@ -128,9 +131,10 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     ``window`` must be even. Documents without such a window have no row.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-    half = _repeated(texts.mapInPandas(_anchor_rows(window), _WINDOWS), earlier_only=False)
-    full = texts.join(half, "doc_id").mapInPandas(_window_rows(window), _WINDOWS)
+    texts = docs.select("doc_id", "text")
+    half = _repeated(texts.where("doc_id is not null").mapInPandas(_anchor_rows(window), _WINDOWS), earlier_only=False)
+    # A left join reads texts just as remove_repeats does, so both share one shuffle of them.
+    full = texts.join(half, "doc_id", "left").mapInPandas(_window_rows(window), _WINDOWS)
     return _repeated(full, earlier_only=True)
 
 
