@@ -87,7 +87,9 @@ def measure(docs: DataFrame, carry: Column | None = None) -> DataFrame:
     under 50 words, or more than half of the words in repeated three-word windows.
     """
     kept = [] if carry is None else [carry.alias("carried")]
-    out = docs.select(*kept, "doc_id", F.col("lang").alias("stratum"), *text_measures(F.col("text")))
+    # Inlining an array of one keeps later filters from measuring each text several times.
+    measures = F.inline(F.array(F.struct(*text_measures(F.col("text")))))
+    out = docs.select(*kept, "doc_id", F.col("lang").alias("stratum"), measures)
     out = out.select(
         *(["carried"] if kept else []), "doc_id", "stratum", F.col("_w.n").alias("n_words"), F.col("_w.chars").alias("word_chars"), "n_symbols",
         F.col("_l.dup").alias("n_dup_lines"), F.col("_w.repeat").alias("n_repeat_words"),
