@@ -188,6 +188,7 @@ class ModelConfig:
     forest_depth: int = 10
     forest_min_leaf: int = 20
     boost_rounds: int = 500
+    boost_patience: int = 50
     boost_depth: int = 6
     boost_step: float = 0.05
     boost_subsample: float = 0.8

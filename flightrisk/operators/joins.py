@@ -49,10 +49,10 @@ def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
 
 
 def lookup(rows: list, key: str, value: str, key_col, default=None):
-    """A literal map from ``rows`` applied to ``key_col``."""
-    pairs = [x for r in rows if r[key] is not None for x in (F.lit(r[key]), F.lit(r[value]))]
+    """A literal map from ``rows`` applied to ``key_col``; a null double if no row has a value."""
+    pairs = [x for r in rows if r[key] is not None and r[value] is not None for x in (F.lit(r[key]), F.lit(r[value]))]
     if not pairs:
-        return F.lit(default)
+        return F.lit(default) if default is not None else F.lit(None).cast("double")
     m = F.create_map(*pairs)
     out = F.try_element_at(m, key_col)
     return out if default is None else F.coalesce(out, F.lit(default))

@@ -128,7 +128,7 @@ def _auc_terms(cum: DataFrame) -> DataFrame:
         "threshold",
         "P",
         "N",
-        (neg * (2 * tp - pos)).cast("double").alias("_roc"),
+        (neg.cast("double") * (2 * tp - pos)).alias("_roc"),
         (pos * prec).alias("_ap"),
         (pos * (prec + prev_prec) / 2).alias("_trap"),
     )

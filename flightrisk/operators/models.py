@@ -59,8 +59,8 @@ def estimators(cfg: ModelConfig, n_weighted: float, label: str = "is_eu261_eligi
 
     The logistic regression uses ``regParam = 1 / (C * sum of weights)``, the
     Spark scaling of an L2 penalty with inverse strength C. The boosted
-    models stand in for XGBoost and LightGBM: one stops on a validation
-    indicator, the other runs every round on balanced weights.
+    models stand in for XGBoost and LightGBM: one is fitted with patience by
+    ``fit_with_patience``, the other runs every round on balanced weights.
     """
     common = dict(featuresCol="features", labelCol=label)
     return {
@@ -75,7 +75,7 @@ def estimators(cfg: ModelConfig, n_weighted: float, label: str = "is_eu261_eligi
         "gbt_early_stop": GBTClassifier(
             **common, weightCol="w_boost", maxIter=cfg.boost_rounds, maxDepth=cfg.boost_depth,
             stepSize=cfg.boost_step, subsamplingRate=cfg.boost_subsample,
-            featureSubsetStrategy=str(cfg.boost_col_subsample), validationIndicatorCol="is_val", seed=cfg.seed,
+            featureSubsetStrategy=str(cfg.boost_col_subsample), seed=cfg.seed,
         ),
         "gbt": GBTClassifier(
             **common, weightCol="w_boost", maxIter=cfg.boost_rounds, maxDepth=cfg.boost_depth,
@@ -85,18 +85,36 @@ def estimators(cfg: ModelConfig, n_weighted: float, label: str = "is_eu261_eligi
     }
 
 
+def fit_with_patience(est: GBTClassifier, train: DataFrame, val: DataFrame, patience: int):
+    """Boosted trees up to the round with the lowest validation loss.
+
+    Fitting ends once ``patience`` rounds in a row bring no lower loss. Spark cannot
+    continue a fit, so the number of rounds doubles until the best round has that
+    many after it; the same seed gives the same first trees each time.
+    """
+    most = est.getMaxIter()
+    rounds = min(2 * patience, most)
+    while True:
+        fitted = est.copy({est.maxIter: rounds}).fit(train)
+        losses = fitted.evaluateEachIteration(val)
+        best = min(range(len(losses)), key=losses.__getitem__) + 1
+        if rounds == most or best + patience <= rounds:
+            return fitted if best == rounds else est.copy({est.maxIter: best}).fit(train)
+        rounds = min(2 * rounds, most)
+
+
 def fit_model(name: str, prep: PipelineModel, train: DataFrame, val: DataFrame | None, weights: dict,
               cfg: ModelConfig = DEFAULT_MODELS, label: str = "is_eu261_eligible") -> PipelineModel:
     """Fit one estimator on the preprocessed train rows (validation rows too
     for early stopping) and return preprocessor + model as one pipeline."""
     est = estimators(cfg, float(weights["n_train"]), label)[name]
-    rows = train.withColumn("is_val", F.lit(False))
+    data = add_weights(prep.transform(train), weights, label)
     if name == "gbt_early_stop":
         if val is None or val.isEmpty():
             raise ValueError("early stopping needs a non-empty validation split")
-        rows = rows.unionByName(val.withColumn("is_val", F.lit(True)))
-    data = add_weights(prep.transform(rows), weights, label)
-    fitted = est.fit(data)
+        fitted = fit_with_patience(est, data, add_weights(prep.transform(val), weights, label), cfg.boost_patience)
+    else:
+        fitted = est.fit(data)
     return PipelineModel(stages=[*prep.stages, fitted])
 
 
@@ -113,7 +131,7 @@ def train_suite(prep: PipelineModel, train: DataFrame, val: DataFrame, weights:
             out.append((name, "fitted", time.time() - t0, path, None))
         except Exception as exc:  # the suite reports each model's failure and continues
             log.warning("training %s failed: %s", name, exc)
-            out.append((name, "failed", time.time() - t0, None, str(exc)[:500]))
+            out.append((name, "failed", time.time() - t0, None, str(exc)))
     return out
 
 

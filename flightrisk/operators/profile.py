@@ -345,6 +345,10 @@ def kernel_density(
     sd = float(s["sd"]) if s["sd"] is not None else float("nan")
     h = sd * n ** (-0.2)
     step = (hi - lo) / (points - 1)
+    if not h > 0:  # one value, or all equal: no bandwidth and so no density
+        return spark.range(points).select(
+            F.col("id").cast("int").alias("point"), (F.lit(lo) + F.col("id") * F.lit(step)).alias("x"),
+            F.lit(None).cast("double").alias("density"))
     grid_x = F.when(F.col("point") == points - 1, F.lit(hi)).otherwise(F.lit(lo) + F.col("point") * F.lit(step))
     counts = vals.groupBy("_x").agg(F.count(F.lit(1)).alias("_c"))
     norm = n * h * math.sqrt(2 * math.pi)

@@ -37,6 +37,8 @@ def ingest(spark: SparkSession, source: str, store: TableStore | None = None) ->
     store = store or TableStore(spark)
     raw = ops.rename_columns(scan_flights(spark, source))
     kept = ops.filter_carriers(raw)
+    if kept.isEmpty():  # before anything is written, so readers keep the previous table
+        raise ValueError("ingest: no flight of the low-cost carriers remains")
     from pyspark.sql import Observation
 
     obs = Observation("ingest")
@@ -47,8 +49,6 @@ def ingest(spark: SparkSession, source: str, store: TableStore | None = None) ->
     )
     path = store.write(kept, "filtered")
     counts = obs.get
-    if counts.get("rows", 0) == 0:
-        raise ValueError("ingest: no flight of the low-cost carriers remains")
     log.info("ingest: kept rows per carrier %s", counts)
     return spark.read.parquet(path)
 

@@ -82,6 +82,8 @@ def _model(spark: SparkSession, base_dir: str, store: TableStore) -> tuple[Pipel
         model = ML.fit_model("logistic_regression", prep, train, None, weights)
         ML.save_model(model, store, "logistic_regression")
         name = "logistic_regression"
+        # The fitted object holds its training summary and session; the saved one can be sent to tasks.
+        model = ML.load_model(store, name)
     return model, name, feats
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,15 +53,18 @@ RAW_FLIGHT_TYPES: dict[str, str] = {
 def pick_input(spark: SparkSession, location: str) -> str | None:
     """Choose the raw input under ``location``.
 
-    A Parquet or CSV path is returned as it is. For a folder, the largest
-    ``*.parquet`` entry (a file or a dataset folder, by total bytes) wins,
-    else the largest ``*.csv``; None when there is neither.
+    A Parquet or CSV path is returned as it is, and so is a folder of part files,
+    which is one dataset. In any other folder, the largest ``*.parquet`` entry (a
+    file or a dataset folder, by total bytes) wins, else the largest ``*.csv``; None
+    when there is neither.
     """
     lower = location.rstrip("/").lower()
     if lower.endswith(".parquet") or lower.endswith(".csv"):
         return location if path_exists(spark, location) else None
     entries = list_children(spark, location)
     for suffix in (".parquet", ".csv"):
+        if any(re.match(rf"part-\d.*{re.escape(suffix)}$", p.rsplit("/", 1)[-1].lower()) for p, is_dir, _ in entries if not is_dir):
+            return location
         found = [(size, p) for p, _, size in entries if p.rstrip("/").lower().endswith(suffix)]
         if found:
             return max(found)[1]
@@ -90,7 +95,8 @@ def scan_flights(spark: SparkSession, location: str) -> DataFrame:
     path = pick_input(spark, location)
     if path is None:
         raise FileNotFoundError(f"no .parquet or .csv input under {location}")
-    if path.rstrip("/").lower().endswith(".csv"):
+    names = [path, *(p for p, _, _ in list_children(spark, path))]
+    if any(p.rstrip("/").lower().endswith(".csv") for p in names) and not any(p.lower().endswith(".parquet") for p in names):
         return scan_csv(spark, path)
     return spark.read.parquet(path)
 
