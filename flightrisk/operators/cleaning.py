@@ -160,7 +160,6 @@ def clean_flights(
         audit[step] = obs
         return frame.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
 
-    df = observe(df, "delivered")
     df = filter_carriers(df, "airline_code", rules.carriers)
     derived = {"delay_minutes": nan_to_null("delay_minutes")}
     if "flight_date" in df.columns:
@@ -198,11 +197,14 @@ def clean_flights(
     return df
 
 
-def audit_rows(audit: dict[str, Observation]) -> list[tuple[int, str, int, int, float, int]]:
+def audit_rows(audit: dict[str, Observation], delivered: int) -> list[tuple[int, str, int, int, float, int]]:
     """Turn the observations of :func:`clean_flights` into per-rule rows
-    ``(step_no, step, rows_before, rows_after, removed_pct, flagged)``."""
+    ``(step_no, step, rows_before, rows_after, removed_pct, flagged)``.
+
+    ``delivered`` is the number of raw rows. It is counted apart, because counting them
+    in the same scan would keep the carrier filter from reaching the files."""
     get = {k: v.get for k, v in audit.items()}
-    n0 = get["delivered"]["rows"]
+    n0 = delivered
     n1 = get["filter_carriers"]["rows"]
     steps = [
         ("filter_carriers", n0, n1, 0),

@@ -363,6 +363,27 @@ def kernel_density(
     return dens.select(F.col("point").cast("int"), "x", "density")
 
 
+def route_delay_trend(clean: DataFrame, min_flights: int = 30, label: str = "is_eu261_eligible") -> DataFrame:
+    """``route, month, n_flights, rate_pct, slope`` for each route and month with flights.
+
+    ``slope`` is the rate's change per calendar month along the least-squares line
+    through the route's months, each weighted by its flights; null for one month.
+    Flights are summed by month first, so a busy route sends few rows to its window.
+    """
+    route = F.concat(F.upper("origin"), F.lit("-"), F.upper("destination"))
+    months = clean.where(F.col("flight_date").isNotNull()).groupBy(
+        route.alias("route"), F.trunc("flight_date", "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_flights"), (100 * F.avg(F.col(label).cast("double"))).alias("rate_pct"))
+    whole = Window.partitionBy("route")
+    total = F.sum("n_flights").over(whole)
+    at = (12 * F.year("month") + F.month("month")).cast("double")
+    mean = lambda x: F.sum(F.col("n_flights") * x).over(whole) / total
+    centred = months.withColumn("_n", total).withColumn("_x", at - mean(at)).withColumn("_y", F.col("rate_pct") - mean(F.col("rate_pct")))
+    weighted = lambda x: F.sum(F.col("n_flights") * F.col("_x") * F.col(x)).over(whole)
+    slope = F.when(F.count(F.lit(1)).over(whole) > 1, F.try_divide(weighted("_y"), weighted("_x")))
+    return centred.withColumn("slope", slope).where(F.col("_n") >= min_flights).select("route", "month", "n_flights", "rate_pct", "slope")
+
+
 def table_profile(clean: DataFrame, label: str = "is_eu261_eligible") -> DataFrame:
     """One-row profile: size, eligible count and rate, distance range and
     coverage, and the number of distinct routes."""

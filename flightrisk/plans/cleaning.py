@@ -65,7 +65,7 @@ def build_clean_table(spark: SparkSession, raw: DataFrame, store: TableStore | N
     audit: dict = {}
     cleaned = ops.clean_flights(raw, audit=audit)
     path = store.write(cleaned, "clean")
-    for row in ops.audit_rows(audit):
+    for row in ops.audit_rows(audit, raw.count()):
         log.info("clean: step %s %s before=%s after=%s removed_pct=%s flagged=%s", *row)
     return spark.read.parquet(path)
 

@@ -28,6 +28,11 @@ def rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.rate_by(clean(spark, base_dir), "month").select("month", "n_flights", "rate_pct")
 
 
+def route_delay_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly compensable-delay rate of routes with at least 30 flights, and its change per month."""
+    return P.route_delay_trend(clean(spark, base_dir))
+
+
 def top_origins(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.top_by_rate(clean(spark, base_dir), "origin", "origin")
 

@@ -380,6 +380,13 @@ FROM flights WHERE AIRLINE_CODE IN {CARRIERS_SQL} QUALIFY row_number() OVER (PAR
     q["rate_by_airline"] = _with(CLEAN_CTE) + _rate("AIRLINE_CODE", "airline_code") + " ORDER BY rate_pct, airline_code"
     q["rate_by_hour"] = _with(CLEAN_CTE) + _rate("hour", "hour")
     q["rate_by_month"] = _with(CLEAN_CTE) + _rate("mon", "month")
+    q["route_delay_trend"] = _with(CLEAN_CTE) + """SELECT route, month, n_flights, rate_pct, slope FROM (
+  SELECT route, CAST(date_trunc('month', fd) AS DATE) AS month, count(*) AS n_flights, 100.0 * avg(y) AS rate_pct
+  FROM cf WHERE fd IS NOT NULL GROUP BY ALL
+) JOIN (
+  SELECT route, CASE WHEN count(DISTINCT 12 * year(fd) + month(fd)) > 1 THEN regr_slope(100.0 * y, 12 * year(fd) + month(fd)) END AS slope
+  FROM cf WHERE fd IS NOT NULL GROUP BY route HAVING count(*) >= 30
+) USING (route)"""
     q["top_origins"] = _top("ORIGIN", "origin")
     q["top_destinations"] = _top("DEST", "destination")
     q["rate_by_age"] = _with(CLEAN_CTE) + AGE_RATES

@@ -11,6 +11,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flightrisk.operators import profile
+from flightrisk.operators.cleaning import clean_flights
 from flightrisk.operators.joins import lookup
 from flightrisk.operators.models import fit_with_patience
 from flightrisk.plans import cleaning, models
@@ -73,3 +74,10 @@ def test_boosting_goes_on_past_rounds_without_gain(spark):
     noise = fit_with_patience(est.copy({est.labelCol: "shuffled"}), train, val, patience=4)
     chance = noise.transform(val).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert right > 0.85 > chance
+
+
+def test_carrier_filter_reaches_the_files_when_audited(spark, sf_small):
+    audit: dict = {}
+    cleaned = clean_flights(spark.read.parquet(f"{sf_small}/flights.parquet"), audit=audit)
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "AIRLINE_CODE" in plan.split("PushedFilters:")[1].split("ReadSchema")[0]
