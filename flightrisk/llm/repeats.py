@@ -56,14 +56,16 @@ def anchors(half: np.ndarray, window: int) -> np.ndarray:
     return inside.argmin(axis=1) + np.arange(len(inside))
 
 
-_WINDOWS = "hash bigint, doc_id bigint, start int, sure boolean"
+#: What neighbouring rows share comes first and what differs last, so that shuffled rows compress well.
+_WINDOWS = "doc_id bigint, sure boolean, hash bigint, start int"
 
 
 def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.ndarray], earlier_only: bool) -> pd.DataFrame:
     """Windows of one batch, those already known to repeat marked ``sure``.
 
     Only the first of equal windows keeps the hash by which windows of all batches meet.
-    The others get one of their own, so a passage in very many documents sends few rows to one task.
+    The others, whose verdict is known, get one by their place, so a passage in very many documents
+    sends few rows to one task.
     """
     h, doc, start = np.concatenate(hashes).view(np.int64), np.concatenate(ids), np.concatenate(starts)
     order = np.lexsort((start, doc, h))
@@ -74,9 +76,9 @@ def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.nda
     sure = later.copy()
     if not earlier_only:
         sure[first[later[order]]] = True
-    own = _join(doc.astype(np.uint64), start.astype(np.uint64)).view(np.int64)
+    own = _join(doc.astype(np.uint64), start.astype(np.uint64) >> np.uint64(10)).view(np.int64)
     # Rows stay in document order, which compresses well.
-    return pd.DataFrame({"hash": np.where(later, own, h), "doc_id": doc, "start": start, "sure": sure})
+    return pd.DataFrame({"doc_id": doc, "sure": sure, "hash": np.where(later, own, h), "start": start})
 
 
 def _anchor_rows(window: int):
