@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.geo import route_distances as route_distances_op
 from ..operators.geo import unknown_airports as unknown_airports_op
 from ..sources.airports import load_airports as load_airports_src
-from .common import airports_raw_path, flights, log
+from .common import airports_raw_path, flights, write_report
 
 
 def load_airports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -18,11 +18,10 @@ def load_airports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_distances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Haversine km per delivered flight from the airport coordinates; the
-    codes without coordinates are logged."""
+    codes without coordinates are stored as report ``route_distances``."""
     dim = load_airports(spark, base_dir)
     fl = flights(spark, base_dir).select("row_id", "ORIGIN", "DEST")
-    unknown = unknown_airports_op(fl, dim, "ORIGIN", "DEST")
-    log.info("route_distances: %d airport codes without coordinates", unknown.count())
+    write_report(unknown_airports_op(fl, dim, "ORIGIN", "DEST"), "route_distances")
     return route_distances_op(fl, dim, "ORIGIN", "DEST")
 
 

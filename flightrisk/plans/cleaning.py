@@ -3,11 +3,14 @@ records, the clean table and its audit."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CLEANING
-from ..functions.columns import nan_to_null
+from ..functions.columns import nan_to_null, pct
 from ..functions.dates import calendar_columns, parse_flight_date
 from ..functions.labels import carrier_name, month_name, weekday_name
 from ..functions.rules import compensation_band, departure_hour, eligible, hour_bin, miles_to_km
@@ -18,7 +21,7 @@ from ..operators.profile import carrier_counts as carrier_counts_op
 from ..operators.profile import delay_summary as delay_summary_op
 from ..sources.flights import scan_flights
 from ..sources.store import TableStore
-from .common import flights, log
+from .common import flights, log, write_report
 
 CLEAN_COLUMNS = [
     "row_id", "flight_date", "airline_code", "origin", "destination", "flight_number", "hour",
@@ -84,12 +87,21 @@ def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_carriers(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = ops.filter_carriers(flights(spark, base_dir), "AIRLINE_CODE")
-    return ops.ensure_not_empty(out, "filter_carriers")
+    """Records of the low-cost carriers; stores rows per carrier and the share kept as report ``filter_carriers``."""
+    df = flights(spark, base_dir)
+    counts = write_report(carrier_counts_op(df, "AIRLINE_CODE"), "filter_carriers")
+    ops.ensure_not_empty(counts.filter("n_flights > 0"), "filter_carriers")
+    return ops.filter_carriers(df, "AIRLINE_CODE")
 
 
 def parse_flight_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flights(spark, base_dir).select("row_id", "FL_DATE", parse_flight_date("FL_DATE").alias("flight_date"))
+    """Every record's flight date; stores how many could not be read as report ``parse_flight_date``."""
+    out = flights(spark, base_dir).select("row_id", "FL_DATE", parse_flight_date("FL_DATE").alias("flight_date"))
+    write_report(
+        out.agg(F.count("*").alias("n_rows"), F.count_if(F.col("flight_date").isNull()).alias("n_unreadable")),
+        "parse_flight_date",
+    )
+    return out
 
 
 def departure_hour_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,7 +116,21 @@ def coerce_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_eligible(spark: SparkSession, base_dir: str, threshold: float = 180.0) -> DataFrame:
-    return flights(spark, base_dir).select("row_id", eligible("ARR_DELAY", threshold).alias("is_eu261_eligible"))
+    """Every record's label; stores count and rate of eligible flights as report ``label_eligible``.
+
+    The rate is over flights with a label, as those without a delay cannot be judged.
+    """
+    out = flights(spark, base_dir).select("row_id", eligible("ARR_DELAY", threshold).alias("is_eu261_eligible"))
+    label = F.col("is_eu261_eligible")
+    write_report(
+        out.agg(
+            F.count(label).alias("n_labelled"),
+            F.count_if(label == 1).alias("n_eligible"),
+            pct(F.count_if(label == 1), F.count(label)).alias("rate_pct"),
+        ),
+        "label_eligible",
+    )
+    return out
 
 
 def drop_cancelled(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -122,13 +148,28 @@ def dedup_flights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.drop_missing(
-        flights(spark, base_dir), ["ARR_DELAY", "AIRLINE_CODE", "ORIGIN", "DEST"], nan_columns=["ARR_DELAY"]
+    """Records with delay, carrier and airports; stores rows removed and nulls per column as report ``drop_missing``."""
+    df, needed = flights(spark, base_dir), ["ARR_DELAY", "AIRLINE_CODE", "ORIGIN", "DEST"]
+    missing = {c: (nan_to_null(c) if c == "ARR_DELAY" else F.col(c)).isNull() for c in needed}
+    write_report(
+        df.agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(reduce(or_, missing.values())).alias("n_removed"),
+            *[F.count_if(m).alias(f"null_{c}") for c, m in missing.items()],
+        ),
+        "drop_missing",
     )
+    return ops.drop_missing(df, needed, nan_columns=["ARR_DELAY"])
 
 
 def fill_aircraft_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.fill_aircraft_type(flights(spark, base_dir).select("row_id", "aircraft_type"))
+    """Every record's aircraft type; stores how many were filled as report ``fill_aircraft_type``."""
+    df = flights(spark, base_dir).select("row_id", "aircraft_type")
+    write_report(
+        df.agg(F.count("*").alias("n_rows"), F.count_if(F.col("aircraft_type").isNull()).alias("n_filled")),
+        "fill_aircraft_type",
+    )
+    return ops.fill_aircraft_type(df)
 
 
 def calendar_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_flights
 from ..sources.flights import read_table
+from ..sources.store import TableStore
 
 log = logging.getLogger("flightrisk")
 
@@ -22,4 +23,9 @@ def airports_raw_path(base_dir: str) -> str:
 
 def clean(spark: SparkSession, base_dir: str, **kwargs) -> DataFrame:
     """The clean table as a lazy plan over the delivered flights."""
-    return clean_flights(flights(spark, base_dir), **kwargs)
\ No newline at end of file
+    return clean_flights(flights(spark, base_dir), **kwargs)
+
+
+def write_report(report: DataFrame, name: str) -> DataFrame:
+    """Store a small report as a new version of table ``reports/<name>`` and return it read back."""
+    return TableStore(report.sparkSession).write_and_read(report, f"reports/{name}", single_file=True)
