@@ -17,6 +17,9 @@ from flightrisk.llm.text import NOT_SPACE, let, words
 from flightrisk.sources.store import TableStore
 
 _BUCKETS = 1 << 16
+_SLOTS = 1 << 18
+#: Parities that differ in so few of 64 bits hint at near copies; the hint saves disk and decides nothing.
+_CLOSE = 16
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -35,6 +38,11 @@ def rarity_ranks(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
 
 
+def _word_hashes(line: str) -> Column:
+    """Hashes of the different words of a line."""
+    return F.array_distinct(F.transform(words(F.col(line)), lambda w: F.xxhash64(w)))
+
+
 def _least_overlap(n: Column, similarity: float) -> Column:
     """Shared words that two lines with ``n`` different words in all must have."""
     return F.ceil(n * (similarity / (1 + similarity)) - 1e-9)
@@ -56,13 +64,66 @@ def line_prefixes(lines: DataFrame, ranks: Column, similarity: float) -> DataFra
                 F.slice(order, F.lit(1), (n - F.ceil(n * similarity - 1e-9) + 1).cast("int")),
                 lambda w: (F.shiftright(w, 31) - (1 << 31)).cast("int")).alias("rare"))
 
-    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
     first = Window.partitionBy("line_key").orderBy("doc_id", "line_no")
-    made = lines.select("line_key", "doc_id", "line_no", let(hashes, rare).alias("w"))
+    made = lines.select("line_key", "doc_id", "line_no", let(_word_hashes("line"), rare).alias("w"))
     return made.withColumn("nth", F.row_number().over(first)).where("nth = 1").select(
         F.monotonically_increasing_id().alias("id"), "line_key", "doc_id", "line_no", "w.*")
 
 
+def _words_of_met_lines(lines: DataFrame, different: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``id, pivot, line_key, place, line`` of every line in a pair; ``pivot`` is its first close partner, or itself.
+
+    Most lines are in no pair. A bit table of fixed size, at most 2^18 rows of 64 bits, keeps
+    nearly all of these out of the shuffle; the join after it is exact.
+    """
+    partner = F.struct(F.col("b").alias("id"), F.when(F.col("close"), F.col("a")).otherwise(F.col("b")).alias("pivot"))
+    pivots = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.col("a").alias("pivot")), partner))).groupBy(
+        "id").agg(F.min("pivot").alias("pivot"))
+    wanted = TableStore(lines.sparkSession).write_and_read(pivots.join(different.select(
+        "id", F.col("line_key").alias("key"), F.struct("doc_id", "line_no").alias("place")), "id"), "llm/met_lines")
+
+    def slot(key: str) -> Column:
+        return F.col(key).bitwiseAND(_SLOTS - 1)
+
+    def bit(key: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, 40).bitwiseAND(63).cast("int"))
+
+    bits = wanted.groupBy(slot("key").alias("slot")).agg(F.bit_or(bit("key")).alias("bits"))
+    likely = lines.join(F.broadcast(bits), (slot("line_key") == F.col("slot")) & (F.col("bits").bitwiseAND(bit("line_key")) != 0))
+    return likely.select("doc_id", "line_no", "line_key", "line").join(
+        wanted, (F.col("line_key") == F.col("key")) & F.struct("doc_id", "line_no").eqNullSafe(F.col("place"))
+    ).select("id", "pivot", "line_key", "place", "line")
+
+
+def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Every pair with its keys, places and whether it is ``similar``, null if that takes the whole lines.
+
+    Near copies differ from their common pivot in few words, and the words in which two lines
+    differ follow exactly from those. So pairs carry differences instead of whole lines. Lines with
+    different pivots are mostly unlike, which a 512-bit parity of their words shows.
+    """
+
+    def parity(part: Column) -> Column:
+        return F.aggregate(F.col("words"), F.lit(0).cast("long"), lambda p, h: F.when(
+            F.shiftright(h, 6).bitwiseAND(7) == part,
+            p.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))).otherwise(p))
+
+    pivot = texts.select(F.col("id").alias("pivot_id"), F.col("line").alias("pivot_line"))
+    apart = F.concat(F.array_except("words", "pivot_words"), F.array_except("pivot_words", "words"))
+    near = TableStore(pairs.sparkSession).write_and_read(texts.join(pivot, F.col("pivot") == F.col("pivot_id")).withColumns(
+        {"words": _word_hashes("line"), "pivot_words": _word_hashes("pivot_line")}).select(
+        "id", "pivot", "line_key", "place", F.size("words").alias("n"), apart.alias("apart"),
+        F.array(*(parity(F.lit(k)) for k in range(8))).alias("parity")), "llm/line_differences")
+    one, two = (near.select(*(F.col(c).alias(f"{k}_{c}") for c in near.columns)) for k in "ab")
+    n = F.col("a_n") + F.col("b_n")
+    differing = F.size("a_apart") + F.size("b_apart") - 2 * F.size(F.array_intersect("a_apart", "b_apart"))
+    odd = sum((F.bit_count(F.col("a_parity")[k].bitwiseXOR(F.col("b_parity")[k])) for k in range(8)), F.lit(0))
+    need = _least_overlap(n, similarity)
+    return pairs.join(one, F.col("a") == F.col("a_id")).join(two, F.col("b") == F.col("b_id")).select(
+        "a", "b", "a_line_key", "a_place", "b_line_key", "b_place",
+        F.when(F.col("a_pivot") == F.col("b_pivot"), (n - differing) / 2 >= need).when(odd > n - 2 * need, False).alias("similar"))
+
+
 def similar_lines(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Different lines, and the pairs of them that are similar.
 
@@ -76,24 +137,24 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFrame,
     a, b = met.alias("a"), met.alias("b")
     both = F.col("a.n") + F.col("b.n")
     need = _least_overlap(both, similarity)
+    odd = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     possible = (
         (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id"))
         & (F.least("a.n", "b.n") >= need)
         & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
-        & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * need))
+        & (odd <= both - 2 * need))
     pairs = store.write_and_read(
-        a.join(b, possible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "llm/line_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(
-        different.select("id", "line_key", F.struct("doc_id", "line_no").alias("place")), "id")
-    hashed = F.array_distinct(F.transform(words(F.col("line")), lambda w: F.xxhash64(w)))
-    texts = lines.select("doc_id", "line_no", "line_key", "line").join(
-        wanted.withColumnsRenamed({"line_key": "key"}),
-        (F.col("line_key") == F.col("key")) & F.struct("doc_id", "line_no").eqNullSafe(F.col("place")))
-    texts = store.write_and_read(texts.select("id", "line_key", "place", hashed.alias("words")), "llm/line_words")
-    one, two = (texts.select(*(F.col(c).alias(f"{k}_{c}") for c in texts.columns)) for k in "ab")
-    shared = F.size(F.array_intersect("a_words", "b_words"))
-    similar = pairs.join(one, F.col("a") == F.col("a_id")).join(two, F.col("b") == F.col("b_id")).where(
-        shared >= _least_overlap(F.size("a_words") + F.size("b_words"), similarity))
+        a.join(b, possible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), (odd <= _CLOSE).alias("close")).distinct(),
+        "llm/line_pairs")
+    texts = store.write_and_read(_words_of_met_lines(lines, different, pairs), "llm/line_words")
+    verdicts = store.write_and_read(_compare(pairs, texts, similarity), "llm/line_verdicts")
+    far = verdicts.where("similar is null").select("a", "b")
+    one, two = (texts.select(*(F.col(c).alias(f"{k}_{c}") for c in ("id", "line_key", "place", "line"))) for k in "ab")
+    places = ["a_line_key", "a_place", "b_line_key", "b_place"]
+    similar = verdicts.where("similar").select(*places).unionByName(
+        far.join(one, F.col("a") == F.col("a_id")).join(two, F.col("b") == F.col("b_id")).withColumns(
+            {"a_words": _word_hashes("a_line"), "b_words": _word_hashes("b_line")}).where(
+            F.size(F.array_intersect("a_words", "b_words")) >= _least_overlap(F.size("a_words") + F.size("b_words"), similarity)).select(*places))
     swap = F.col("b_place") < F.col("a_place")
     first, second = F.col("a_line_key"), F.col("b_line_key")
     return different.select("line_key", "doc_id", "line_no"), similar.select(
