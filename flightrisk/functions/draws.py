@@ -5,24 +5,17 @@ seed, a stream number and the draw index with ``xxhash64`` gives the same
 value for the same draw wherever it is computed, inside whole-stage
 codegen. One 64-bit hash yields two 32-bit uniforms, and the Box-Muller
 transform turns a pair of uniforms into two independent standard normals.
-
-The NumPy functions below reproduce the same values inside a task (Spark's
-``xxhash64`` on integer columns is the standard XXH64 of each 4-byte value,
-chained through the seed), so vectorised kernels and column expressions
-share one random stream.
 """
 
 from __future__ import annotations
 
 import math
-import struct
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_32 = float(2**32)
 _TWO_52 = float(2**52)
-_HASH_SEED = 42  # seed Spark's xxhash64 starts from
 
 # Stream numbers of the independent random streams.
 STREAM_SPLIT = 1
@@ -61,34 +54,3 @@ def clip(c: Column, low: float, high: float) -> Column:
     """Clip to [low, high]; NULL stays NULL (unlike ``least``/``greatest``)."""
     return F.when(c < low, F.lit(low)).when(c > high, F.lit(high)).otherwise(c)
 
-
-def _hash_np(seed: int, stream: int, keys):
-    import numpy as np
-    import xxhash
-
-    mask = (1 << 64) - 1
-    out = np.empty(len(keys), dtype=np.uint64)
-    h0 = _HASH_SEED
-    for v in (seed, stream):
-        h0 = xxhash.xxh64_intdigest(struct.pack("<i", v), seed=h0 & mask)
-    for i, k in enumerate(keys):
-        out[i] = xxhash.xxh64_intdigest(struct.pack("<i", int(k)), seed=h0)
-    return out
-
-
-def uniform_pair_np(seed: int, stream: int, keys):
-    import numpy as np
-
-    h = _hash_np(seed, stream, keys)
-    hi = (h >> np.uint64(32)).astype(np.float64)
-    lo = (h & np.uint64(0xFFFFFFFF)).astype(np.float64)
-    return (hi + 0.5) / _TWO_32, (lo + 0.5) / _TWO_32
-
-
-def normal_pair_np(seed: int, stream: int, keys):
-    import numpy as np
-
-    u1, u2 = uniform_pair_np(seed, stream, keys)
-    r = np.sqrt(-2.0 * np.log(u1))
-    theta = 2 * math.pi * u2
-    return r * np.cos(theta), r * np.sin(theta)

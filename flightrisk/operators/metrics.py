@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_mean, nan_to_null, ratio_or_zero, round_decimal, round_half_even
-from .joins import collect_small, lookup
+from .joins import bounded_broadcast, collect_small, lookup
 
 EPS = 2.220446049250313e-16
 
@@ -22,11 +22,13 @@ EPS = 2.220446049250313e-16
 def latest_scores(scores: DataFrame) -> DataFrame:
     """Latest score per (model, row_id); a NULL latest score drops the pair.
 
-    The partial aggregate before the shuffle collapses repeated log rows in
-    each task, so a pair logged many times never lands whole in one task.
+    Rows are partitioned by flight alone, so the join with flights that
+    follows needs no further shuffle. The hash aggregate streams over repeated
+    log rows and holds one score per pair.
     """
     return (
         scores.select("model", "row_id", "score", "scored_at")
+        .repartition("row_id")
         .groupBy("row_id", "model")
         .agg(F.max_by("score", "scored_at").alias("score"))
         .filter(F.col("score").isNotNull())
@@ -35,9 +37,9 @@ def latest_scores(scores: DataFrame) -> DataFrame:
 
 def flight_facts(flights: DataFrame, columns: list[str]) -> DataFrame:
     """One row per ``row_id``. Delivered copies of a record are identical, so a
-    distinct over the needed columns removes them with a hash aggregate that
-    combines copies before the shuffle."""
-    return flights.select("row_id", *columns).distinct()
+    distinct over the needed columns removes them with a hash aggregate.
+    Partitioned by ``row_id`` once, for the distinct and a join after it."""
+    return flights.select("row_id", *columns).repartition("row_id").distinct()
 
 
 def scored_flights(scores: DataFrame, flights: DataFrame, columns: list[str]) -> DataFrame:
@@ -249,12 +251,14 @@ def optimal_threshold(cum: DataFrame, metric: str = "f1") -> DataFrame:
     )
 
 
-def confusion_matrix(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """TN, FP, FN, TP per model, predicting positive when score >= threshold."""
+def confusion_matrix(scored: DataFrame, threshold: float | Column = 0.5) -> DataFrame:
+    """TN, FP, FN, TP per model, predicting positive when score >= threshold.
+
+    A threshold given as a column must be constant within each model."""
     pred = F.col("score") >= threshold
     y = F.col("label") == 1
     return scored.groupBy("model").agg(
-        F.lit(threshold).alias("threshold"),
+        F.max(F.lit(threshold)).alias("threshold"),
         F.count_if(~pred & ~y).alias("tn"),
         F.count_if(pred & ~y).alias("fp"),
         F.count_if(~pred & y).alias("fn"),
@@ -262,7 +266,7 @@ def confusion_matrix(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def threshold_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+def threshold_metrics(scored: DataFrame, threshold: float | Column = 0.5) -> DataFrame:
     """Precision, recall and F1 at a fixed threshold; 0 on zero denominators."""
     cm = confusion_matrix(scored, threshold)
     tp, fp, fn = (F.col(c).cast("double") for c in ("tp", "fp", "fn"))
@@ -277,6 +281,13 @@ def threshold_metrics(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def tuned_metrics(tuning: DataFrame, scored: DataFrame) -> DataFrame:
+    """Precision, recall and F1 on ``scored`` at the threshold with each model's
+    best F1 on ``tuning``, so the labels being judged never choose it."""
+    best = optimal_threshold(cumulative_counts(tuning)).select("model", "optimal_threshold")
+    return threshold_metrics(scored.join(bounded_broadcast(best), "model"), F.col("optimal_threshold"))
+
+
 def log_loss(scored: DataFrame, eps: float = EPS) -> DataFrame:
     """Mean binary cross-entropy per model, scores clipped to [eps, 1 - eps]."""
     p = F.least(F.greatest(F.col("score"), F.lit(eps)), F.lit(1 - eps))

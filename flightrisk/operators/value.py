@@ -12,7 +12,7 @@ carrier scorecard and the break-even gap report that next to the values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import (
@@ -33,9 +33,7 @@ from ..functions.draws import (
     STREAM_P_TRANSPORT,
     clip,
     normal_pair,
-    normal_pair_np,
     uniform_pair,
-    uniform_pair_np,
 )
 from ..functions.rules import (
     breakeven_probability,
@@ -174,16 +172,15 @@ def ev_sensitivity(valid: DataFrame, grid: SensitivityGrid = DEFAULT_SENSITIVITY
     )
 
 
-def _draw_columns(draw: Column, p_delay: Column, sim: SimulationConfig) -> dict[str, Column]:
-    """Drawn inputs for draw index ``draw``; the same index gives the same
-    draws for every scenario (common random numbers), so scenarios are
-    compared on equal terms. Three hashes feed the five inputs."""
+def _drawn_inputs(draw: Column, sim: SimulationConfig) -> dict[str, Column]:
+    """Drawn inputs for draw index ``draw``, with ``p_noise`` to be added to a
+    scenario's delay probability. Three hashes feed the five inputs."""
     s = sim.seed
     z_p, z_transport = normal_pair(s, STREAM_P_TRANSPORT, draw)
     z_hours, z_wage = normal_pair(s, STREAM_HOURS_WAGE, draw)
     u_denied, _ = uniform_pair(s, STREAM_DENIED, draw)
     return {
-        "p_delay": clip(p_delay + F.lit(sim.p_delay_sd) * z_p, 0.0, 1.0),
+        "p_noise": F.lit(sim.p_delay_sd) * z_p,
         "p_claim_denied": F.lit(sim.p_denied_low) + F.lit(sim.p_denied_high - sim.p_denied_low) * u_denied,
         "transport_cost": clip(F.lit(sim.transport_mean) + F.lit(sim.transport_sd) * z_transport, *sim.transport_bounds),
         "hours_invested": clip(F.lit(sim.hours_mean) + F.lit(sim.hours_sd) * z_hours, *sim.hours_bounds),
@@ -191,22 +188,22 @@ def _draw_columns(draw: Column, p_delay: Column, sim: SimulationConfig) -> dict[
     }
 
 
-def simulation_draws_np(sim: SimulationConfig) -> dict:
-    """The same draws as :func:`_draw_columns` as NumPy vectors (the delay
-    probability as its noise term, to be added to each scenario's value)."""
-    import numpy as np
+def _draw_columns(draw: Column, p_delay: Column, sim: SimulationConfig) -> dict[str, Column]:
+    """Inputs of one draw of one scenario; the same index gives the same draws
+    for every scenario (common random numbers), so scenarios are compared on
+    equal terms."""
+    drawn = _drawn_inputs(draw, sim)
+    return {"p_delay": clip(p_delay + drawn.pop("p_noise"), 0.0, 1.0), **drawn}
 
-    idx = np.arange(sim.n_draws)
-    z_p, z_t = normal_pair_np(sim.seed, STREAM_P_TRANSPORT, idx)
-    z_h, z_w = normal_pair_np(sim.seed, STREAM_HOURS_WAGE, idx)
-    u_d, _ = uniform_pair_np(sim.seed, STREAM_DENIED, idx)
-    return {
-        "p_noise": sim.p_delay_sd * z_p,
-        "p_claim_denied": sim.p_denied_low + (sim.p_denied_high - sim.p_denied_low) * u_d,
-        "transport_cost": np.clip(sim.transport_mean + sim.transport_sd * z_t, *sim.transport_bounds),
-        "hours_invested": np.clip(sim.hours_mean + sim.hours_sd * z_h, *sim.hours_bounds),
-        "hourly_wage": np.clip(sim.wage_mean + sim.wage_sd * z_w, *sim.wage_bounds),
-    }
+
+def simulation_draws(spark: SparkSession, sim: SimulationConfig) -> dict:
+    """The ``n_draws`` drawn inputs as NumPy vectors, made once by the same
+    expressions that draw per scenario. Their number is a setting and does not
+    grow with the data."""
+    drawn = _drawn_inputs(F.col("id").cast("int"), sim)
+    table = spark.range(0, sim.n_draws, 1, 1).select("id", *(c.alias(k) for k, c in drawn.items())).toPandas()
+    table = table.sort_values("id")
+    return {k: table[k].to_numpy() for k in drawn}
 
 
 def _draw_ev(d: dict[str, Column], payout: Column, ticket: Column) -> Column:
@@ -234,14 +231,13 @@ def ev_uncertainty(valid: DataFrame, sim: SimulationConfig = DEFAULT_SIMULATION)
 RISK_QUANTILES = (("p2_5", 2.5), ("p5", 5.0), ("p95", 95.0), ("p97_5", 97.5))
 
 
-def _risk_kernel(sim: SimulationConfig, prefix: str, chunk: int = 256):
+def _risk_kernel(d: dict, prefix: str, chunk: int = 256):
     """Per-partition summary of the simulated EV of each input row.
 
-    The draw vectors are built once and shipped with the task; each chunk of
+    The draw vectors ``d`` are built once and shipped with the task; each chunk of
     rows becomes a (rows x draws) EV matrix reduced to mean, share positive
     and exact linear-interpolated percentiles.
     """
-    d = simulation_draws_np(sim)
     cost_draw = d["transport_cost"] + d["hourly_wage"] * d["hours_invested"]
     keep = 1.0 - d["p_claim_denied"]
     p_noise = d["p_noise"]
@@ -301,7 +297,7 @@ def risk_summary(
     fields = [f for f in x.schema.fields if f.name in keys]
     names = ["mean_ev", "pct_positive", *[n for n, _ in RISK_QUANTILES]]
     schema = T.StructType(fields + [T.StructField(f"{prefix}{n}", T.DoubleType()) for n in names])
-    return x.mapInPandas(_risk_kernel(sim, prefix), schema)
+    return x.mapInPandas(_risk_kernel(simulation_draws(df.sparkSession, sim), prefix), schema)
 
 
 def ev_risk_summary(valid: DataFrame, sim: SimulationConfig = DEFAULT_SIMULATION) -> DataFrame:

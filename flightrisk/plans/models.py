@@ -169,19 +169,35 @@ def save_load_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fresh_scores(spark: SparkSession, feats: DataFrame, store: TableStore, split: str = "test") -> DataFrame:
-    """Long (model, row_id, score, label) table of every saved model on one split."""
+    """Long (model, row_id, score, label, airline_code) table of every saved model on one split."""
     models = ML.load_all_models(store)
     rows = feats.filter(F.col("split") == split)
     out = None
     for name, m in models.items():
         s = ML.score(m, rows).select(F.lit(name).alias("model"), "row_id", F.col("p_delay").alias("score"),
-                                     F.col("is_eu261_eligible").alias("label"))
+                                     F.col("is_eu261_eligible").alias("label"), "airline_code")
         out = s if out is None else out.unionByName(s)
     if out is None:
         raise FileNotFoundError("no saved model to score with")
     return store.write_and_read(out, f"fresh_scores_{split}")
 
 
+def evaluate_saved_models(spark: SparkSession, feats: DataFrame, store: TableStore) -> DataFrame:
+    """Compare every saved model on the test split and store three reports:
+    the comparison, precision, recall and F1 at the threshold tuned on the
+    validation split, and the best model's observed and predicted rates per
+    carrier. Returns the comparison."""
+    test = fresh_scores(spark, feats, store)
+    comparison = store.write_and_read(M.model_comparison(test, M.cumulative_counts(test)),
+                                      "reports/fresh_model_comparison", fmt="csv", single_file=True)
+    store.write(M.tuned_metrics(fresh_scores(spark, feats, store, "val"), test),
+                "reports/fresh_tuned_metrics", fmt="csv", single_file=True)
+    best = test.join(M.best_model(comparison).select("model"), "model", "left_semi")
+    store.write(M.observed_vs_predicted(best, "airline_code"), "reports/fresh_observed_vs_predicted",
+                fmt="csv", single_file=True)
+    return comparison
+
+
 def arbitrage(spark: SparkSession, model: PipelineModel, name: str, feats: DataFrame, raw: DataFrame,
               store: TableStore) -> DataFrame:
     """Score test flights with ``model`` and value the claims: per-flight EV,
@@ -215,16 +231,13 @@ def arbitrage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def full_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records -> clean and feature tables -> four fitted models ->
-    evaluation on the test split -> ranked routes of the best model."""
+    evaluation on the test split, with thresholds tuned on the validation
+    split -> ranked routes of the best model."""
     store = TableStore(spark)
     raw = flights(spark, base_dir)
     feats, prep, train, val, weights = _prepared(spark, base_dir, store)
     status = ML.train_suite(prep, train, val, weights, store, ML.MODEL_NAMES, DEFAULT_MODELS)
-    scores = fresh_scores(spark, feats, store)
-    cum = M.cumulative_counts(scores)
-    comparison = M.model_comparison(scores, cum)
-    store.write(comparison, "reports/fresh_model_comparison", fmt="csv", single_file=True)
-    model, name = ML.load_best_model(store, comparison)
+    model, name = ML.load_best_model(store, evaluate_saved_models(spark, feats, store))
     ranked = arbitrage(spark, model, name, feats, raw, store)
     fitted = ", ".join(f"{m}:{s}" for m, s, *_ in status)
-    return ranked.withColumn("models", F.lit(fitted))
\ No newline at end of file
+    return ranked.withColumn("models", F.lit(fitted))

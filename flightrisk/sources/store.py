@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,16 +76,19 @@ class TableStore:
         version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         return f"{self.table_dir(name)}/{version}"
 
-    def latest_path(self, name: str) -> str | None:
-        """Newest version folder that finished writing, or None."""
+    def complete_versions(self, name: str) -> Iterator[str]:
+        """Version folders that finished writing, newest first."""
         versions = [
             p for p, is_dir, _ in list_children(self.spark, self.table_dir(name))
             if is_dir and p.rsplit("/", 1)[-1].startswith("v")
         ]
         for p in sorted(versions, reverse=True):
             if path_exists(self.spark, p + "/_SUCCESS"):
-                return p
-        return None
+                yield p
+
+    def latest_path(self, name: str) -> str | None:
+        """Newest version folder that finished writing, or None."""
+        return next(self.complete_versions(name), None)
 
     def write(
         self,

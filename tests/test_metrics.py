@@ -68,3 +68,28 @@ def test_quantile_buckets_give_the_same_curve(spark):
     a = sorted(M.cumulative_counts(s).collect())
     b = sorted(M.cumulative_counts(s, splits=M.quantile_splits(s, 16)).collect())
     assert a == b
+
+
+def test_scored_join_shuffles_each_side_once(spark):
+    scores = spark.createDataFrame(
+        [("m", 1, 0.5, 1), ("m", 1, 0.7, 2), ("n", 1, 0.2, 1)], "model string, row_id bigint, score double, scored_at int")
+    flights = spark.createDataFrame([(1, 200.0), (1, 200.0)], "row_id bigint, ARR_DELAY double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = M.scored_flights(scores, flights, ["ARR_DELAY"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2
+        assert sorted((r.model, r.score) for r in joined.collect()) == [("m", 0.7), ("n", 0.2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_tuned_threshold_ignores_the_judged_labels(spark):
+    schema = "model string, score double, label int"
+    tuning = spark.createDataFrame([("m", 0.9, 1), ("m", 0.6, 1), ("m", 0.3, 0)], schema)
+    judged = [("m", 0.8, 1), ("m", 0.5, 1), ("m", 0.7, 0)]
+    flipped = [(m, s, 1 - y) for m, s, y in judged]
+    got, other = (M.tuned_metrics(tuning, spark.createDataFrame(rows, schema)).first() for rows in (judged, flipped))
+    assert got.threshold == other.threshold == 0.6
+    assert (got.precision, got.recall) == (0.5, 0.5)

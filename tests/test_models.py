@@ -95,3 +95,23 @@ def test_tree_attributions_match_brute_force():
             )
             assert phi[r, i] == pytest.approx(want, abs=1e-12)
         assert phi[r].sum() == pytest.approx(cond_exp(x[r], {0, 1, 2, 3}), abs=1e-12)
+
+
+def test_saved_models_are_judged_at_thresholds_from_validation(spark, sf_small):
+    from flightrisk.operators import models as fitted
+    from flightrisk.plans import common, features, models
+    from flightrisk.sources.store import TableStore
+
+    store = TableStore(spark, TableStore(spark).root + "/judged")
+    feats = features.build_features(spark, common.flights(spark, sf_small), store)
+    train = feats.filter("split = 'train'")
+    model = fitted.fit_model("logistic_regression", features.fit_feature_preprocessor(feats), train, None,
+                             fitted.class_weights(train).first().asDict())
+    fitted.save_model(model, store, "logistic_regression")
+    comparison = models.evaluate_saved_models(spark, feats, store)
+    assert [r.model for r in comparison.collect()] == ["logistic_regression"]
+    tuned = store.read("reports/fresh_tuned_metrics", fmt="csv").first()
+    scores = {r.score for r in store.read("fresh_scores_val").collect()}
+    assert tuned.threshold in scores
+    carriers = store.read("reports/fresh_observed_vs_predicted", fmt="csv")
+    assert carriers.groupBy().sum("n_flights").first()[0] == store.read("fresh_scores_test").count()
