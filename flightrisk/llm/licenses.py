@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,18 +57,75 @@ RULES = (
 )
 
 
-def sentences(text: Column) -> Column:
-    """Normalised sentences of a text, in order.
+_WORD = re.compile(r"[^\W_]+(?:\.+[^\W_]+)*")
+#: A line break, or a sentence's end mark, closing quotes and brackets after it, and white space.
+_BREAK = re.compile(r"[\n\r]|[.!?;][\"'”’)\]]*(?:\s|$)")
 
-    A sentence ends at a blank line or after ``.``, ``!``, ``?``, ``;`` or ``:`` before
-    white space. Other line breaks and all punctuation inside count as single
-    spaces, so wrapped and quoted notices read the same. A line of its own is also
-    a sentence, because short notices often lack a full stop.
-    """
-    ends = r"(?<=[.!?;])\s+|\n\s*\n"
-    clean = lambda s: F.trim(F.regexp_replace(F.regexp_replace(F.lower(s), r"\.+(?=\s|$)|[^\p{L}\p{N}.]+", " "), " +", " "))
-    text = F.coalesce(text, F.lit(""))
-    return F.transform(F.concat(F.split(text, ends), F.filter(F.split(text, "\n"), lambda line: ~line.rlike(r"[.!?;]\s*$"))), clean)
+
+class SentenceFinder:
+    """Finds known sentences in texts by walking a tree of their words."""
+
+    def __init__(self, known: dict[str, str]):
+        self.tree: dict = {}
+        for name, sentence in known.items():
+            node = self.tree
+            for word in sentence.split():
+                node = node.setdefault(word, {})
+            node[None] = name
+        #: Every sentence has one of these, so a text without any of them needs no splitting.
+        self.rare = _covering_words(known.values())
+
+    def find(self, text: str | None) -> list[str]:
+        """Identifiers of the known sentences in a text, in order.
+
+        A known sentence starts where a sentence or a line starts and ends where one
+        ends. Case, punctuation and line breaks inside don't matter, so wrapped,
+        quoted and commented notices read the same. Of several that start at one
+        place the longest counts, and the search goes on behind it.
+        """
+        text = (text or "").lower()
+        if not any(word in text for word in self.rare):
+            return []
+        words = list(_WORD.finditer(text))
+        found, at = [], 0
+        while at < len(words):
+            node, end, name, after = self.tree.get(words[at][0]), at, None, at + 1
+            if node is not None and (at == 0 or _BREAK.search(text, words[at - 1].end(), words[at].start())):
+                while node is not None:
+                    end += 1
+                    last = end == len(words)
+                    if None in node and (last or _BREAK.search(text, words[end - 1].end(), words[end].start())):
+                        name, after = node[None], end
+                    node = None if last else node.get(words[end][0])
+            if name is not None:
+                found.append(name)
+            at = after
+        return found
+
+
+def _covering_words(sentences: Iterable[str]) -> list[str]:
+    """Few long words of which every sentence has at least one."""
+    left, chosen = [set(s.split()) for s in sentences], []
+    while left:
+        shared = Counter(word for words in left for word in words if len(word) > 5 or len(words) == 1)
+        if not shared:
+            return [""]
+        chosen.append(max(shared, key=lambda word: (shared[word], word)))
+        left = [words for words in left if chosen[-1] not in words]
+    return chosen
+
+
+def known_sentences(text: Column, known: dict[str, str] = SENTENCES) -> Column:
+    """Identifiers of the known sentences in a whole text, in order."""
+    made: list[SentenceFinder] = []
+
+    @F.pandas_udf("array<string>")
+    def find(texts: pd.Series) -> pd.Series:
+        if not made:
+            made.append(SentenceFinder(known))
+        return pd.Series([made[0].find(t) for t in texts], dtype=object)
+
+    return find(text)
 
 
 def find_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules=RULES) -> DataFrame:
@@ -74,13 +136,8 @@ def find_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules=RULE
     Of two rules that hold on one document, a longer one that contains the shorter
     one's sentences replaces it. Rows sharing a doc_id are read as one document.
     """
-    spark = docs.sparkSession
-    names = list(known)
-    table = spark.range(1).select(F.explode(F.create_map(*(F.lit(x) for n in names for x in (known[n], n)))).alias("sentence", "id"))
-    hits = docs.select("doc_id", F.posexplode(sentences(F.col("text"))).alias("at", "sentence")).join(
-        F.broadcast(table), "sentence")
-    found = hits.groupBy("doc_id").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("at", "id"))), lambda x: x["id"]).alias("found"))
+    hits = docs.select("doc_id", known_sentences(F.col("text"), known).alias("ids")).where(F.size("ids") > 0)
+    found = hits.groupBy("doc_id").agg(F.flatten(F.array_sort(F.collect_list("ids"))).alias("found"))
     order = F.concat(F.lit(" "), F.array_join("found", " "), F.lit(" "))
     holds = []
     for i, (name, ids) in enumerate(rules):

@@ -189,6 +189,26 @@ def test_licences(spark):
     assert got == {1: ["MIT"], 2: ["MIT"], 3: [], 4: ["Apache-2.0"], 8: ["CC-BY-NC-4.0"], 9: ["Proprietary"]}
 
 
+def test_notices_between_open_lines_are_found():
+    """Made-up files whose notices follow lines without a full stop."""
+    find = licenses.SentenceFinder(licenses.SENTENCES).find
+    assert find("no stop here\nReleased under the MIT License.") == ["mit_released"]
+    assert find("no stop here\nAll rights reserved;\nmore") == ["reserved"]
+    assert find("A tool. Released under\nthe MIT License\nimport x") == ["mit_released"]
+    assert find("Released under the MIT License.") == ["mit_released"]  # once, though a line and a sentence
+    assert find("it is not released under the MIT License.") == []
+    assert find("released under the MIT License of old") == []
+    assert find(
+        "# Copyright 2020 Some One\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n"
+        "# you may not use this file except in compliance with the License.\n") == ["apache_2_the", "apache_use"]
+    assert find(
+        "# Copyright (C) 2020 Some One\n#\n# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either "
+        "version 3 of the License, or\n# (at your option) any later version.\n#\n# This program is distributed in the hope "
+        "that it will be useful,\n# but WITHOUT ANY WARRANTY; without even the implied warranty of\n# MERCHANTABILITY or "
+        "FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for more details.\n") == ["gpl_3_free", "gpl_hope"]
+
+
 def fingerprint_by_hand(text: str | None) -> int:
     w = words(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
