@@ -209,6 +209,26 @@ def test_notices_between_open_lines_are_found():
         "FITNESS FOR A PARTICULAR PURPOSE.  See the\n# GNU General Public License for more details.\n") == ["gpl_3_free", "gpl_hope"]
 
 
+def test_common_licences_are_known(spark):
+    """Usual notices of common licences, under made-up copyright lines."""
+    gnu = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}\nas published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    notices = {
+        "GPL-2.0": gnu.format("program", "General Public License", "2"), "GPL-3.0": gnu.format("program", "General Public License", "3"),
+        "LGPL-2.1": gnu.format("library", "Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", "3"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+        "provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "SPDX-License-Identifier: CC0-1.0", "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "EPL-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "MIT": "This project is licensed under the MIT License - see the LICENSE.md file for details",
+        "CC-BY-NC-SA-3.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.",
+    }
+    docs = spark.createDataFrame([(i, f"Copyright 2020 Some One\n{t}\n") for i, t in enumerate(notices.values())], "doc_id long, text string")
+    assert {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(docs).collect()} == {i: [x] for i, x in enumerate(notices)}
+
+
 def fingerprint_by_hand(text: str | None) -> int:
     w = words(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
