@@ -8,6 +8,7 @@ labels. Cutoffs are chosen for each stratum (language) alone.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,22 @@ RULES = {
 }
 
 
+def _paths() -> tuple[tuple[tuple[int, ...], ...], ...]:
+    """Fixed sequences of joint cutoffs, lenient to strict, as a position in CUTOFFS for each rule.
+
+    In one sequence for each rule, this rule is tightened first and then the others
+    together; in the last all are tightened together. Past the end means no cutoff.
+    """
+    off, places = len(CUTOFFS), range(len(RULES))
+    down = range(off - 1, -1, -1)
+    led = [tuple(tuple(at if r == first else off for r in places) for at in down)
+           + tuple(tuple(0 if r == first else at for r in places) for at in down) for first in places]
+    return (*led, tuple(tuple(at for _ in places) for at in down))
+
+
+PATHS = _paths()
+
+
 def _repeat_words(ws: Column, width: int = 3) -> Column:
     """Words lying in a window of ``width`` words that occurs at least twice in ``ws``.
 
@@ -141,12 +158,13 @@ def choose_cutoffs(
     """One row per stratum with a cutoff for each rule, null where none is certified.
 
     With probability 1 - ``error``, for all strata together, the rules reject at
-    most the share ``false_rejection`` of a stratum's good documents. Each rule
-    gets an equal part of that share. A rule's cutoffs are tested from lenient to
-    strict and testing stops at the first that fails, which needs no correction
-    along the sequence; rules and strata are corrected for by Bonferroni's bound.
-    Among certified cutoffs the one that best separates poor from good labelled
-    documents is taken, the more lenient on ties. Strata with few labels
+    most the share ``false_rejection`` of a stratum's good documents. Joint cutoffs
+    are tested, counting the good documents that any rule rejects, along the fixed
+    sequences of PATHS. Each is followed from lenient to strict up to the first
+    failure, which needs no correction along it; sequences and strata are corrected for by
+    Bonferroni's bound. Among certified joint cutoffs the one that best separates
+    poor from good labelled documents is taken, the more lenient on ties. With four
+    strata, 297 good labels without a loss are enough. Strata with too few labels
     certify nothing and so reject nothing. Labels with a null quality are left
     out, and a document labelled twice counts as good if any label says so.
     """
@@ -155,31 +173,31 @@ def choose_cutoffs(
     grid = F.array(*map(F.lit, CUTOFFS))
     passed = lambda r: F.size(F.filter(grid, lambda c: share(r) > c))
     known = measured.where(~F.col("base_failed")).select(
-        "doc_id", "stratum", *(passed(r).alias(f"_{r}") for r in RULES)
-    ).join(label, "doc_id")
-    counts = known.select(
-        "stratum", "_good",
-        F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), F.col(f"_{r}").alias("passed")) for r in RULES))).alias("r"),
-    ).groupBy("stratum", "r.rule", "r.passed").agg(
+        "doc_id", "stratum", F.array(*map(passed, RULES)).alias("_passed")).join(label, "doc_id")
+    steps = F.from_json(F.lit(json.dumps(PATHS)), "array<array<array<int>>>")
+    rejects = lambda step: F.exists(F.arrays_zip(F.col("_passed").alias("a"), step.alias("b")), lambda x: x["a"] > x["b"])
+    # A path only gets stricter, so the steps that let a document pass come first.
+    counts = known.select("stratum", "_good", "_passed", F.posexplode(steps).alias("path", "steps")).select(
+        "stratum", "_good", "path", F.size(F.filter("steps", lambda step: ~rejects(step))).alias("lets"),
+    ).groupBy("stratum", "path", "lets").agg(
         F.sum((F.col("_good") > 0).cast("long")).alias("good"), F.sum((F.col("_good") <= 0).cast("long")).alias("poor"))
-    rules = counts.groupBy("stratum", "rule").agg(
-        F.collect_list(F.struct("passed", "good", "poor")).alias("h"),
+    paths = counts.groupBy("stratum", "path").agg(
+        F.collect_list(F.struct("lets", "good", "poor")).alias("h"),
         F.sum("good").alias("all_good"), F.sum("poor").alias("all_poor"))
     lost = lambda part: F.aggregate(
-        F.filter("h", lambda x: x["passed"] > F.col("at")), F.lit(0).cast("long"), lambda s, x: s + x[part])
-    tests = rules.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS) - 1))).alias("at")).select(
-        "stratum", "rule", "at", "all_good", "all_poor", lost("good").alias("good"), lost("poor").alias("poor"))
-    # One row per rule and stratum at each cutoff: few rows, so one window over all of them is small.
-    strata = F.size(F.collect_set(F.coalesce(F.concat(F.lit("="), "stratum"), F.lit("null"))).over(Window.partitionBy("rule", "at")))
-    lenient_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("at"))
+        F.filter("h", lambda x: x["lets"] <= F.col("at")), F.lit(0).cast("long"), lambda s, x: s + x[part])
+    tests = paths.select("*", F.posexplode(F.get(steps, F.col("path"))).alias("at", "step")).select(
+        "stratum", "path", "at", "step", "all_good", "all_poor", lost("good").alias("good"), lost("poor").alias("poor"))
+    # One row per stratum at each step: few rows, so one window over all of them is small.
+    strata = F.size(F.collect_set(F.coalesce(F.concat(F.lit("="), "stratum"), F.lit("null"))).over(Window.partitionBy("path", "at")))
+    lenient_first = Window.partitionBy("stratum", "path").orderBy("at")
     gain = F.coalesce(F.try_divide(F.col("poor"), F.col("all_poor")), F.lit(0.0)) - F.try_divide(F.col("good"), F.col("all_good"))
-    certified = tests.withColumn("p", binomial_tail(F.col("good"), F.col("all_good"), false_rejection / len(RULES))).withColumn(
-        "limit", F.lit(error / len(RULES)) / strata
+    certified = tests.withColumn("p", binomial_tail(F.col("good"), F.col("all_good"), false_rejection)).withColumn(
+        "limit", F.lit(error / len(PATHS)) / strata
     ).withColumn("worst", F.max("p").over(lenient_first)).where("worst <= limit").withColumn("gain", gain)
-    best = certified.where("gain > 0").groupBy("stratum", "rule").agg(
-        F.max_by("at", F.struct("gain", "at")).alias("at"))
-    return best.groupBy("stratum").agg(
-        *(F.max(F.when(F.col("rule") == r, F.get(grid, F.col("at")))).alias(f"max_{r}") for r in RULES))
+    best = certified.where("gain > 0").groupBy("stratum").agg(
+        F.max_by("step", F.struct("gain", -F.col("at"), -F.col("path"))).alias("step"))
+    return best.select("stratum", *(F.get(grid, F.get("step", F.lit(i))).alias(f"max_{r}") for i, r in enumerate(RULES)))
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

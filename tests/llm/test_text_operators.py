@@ -62,6 +62,17 @@ def test_cutoffs_reject_few_good_documents(spark):
     assert quality.apply_cutoffs(measured, nothing).where("not kept").count() == 0
 
 
+def test_three_hundred_good_labels_certify_a_cutoff(spark):
+    """Made-up measures in four languages: only poor documents have symbols."""
+    rows = [(i, f"l{i % 4}", 100, 500, 100 * (i >= 1200), 0, 0, 5, 3, False, int(i < 1200)) for i in range(1400)]
+    names = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals".split()
+    measured = spark.createDataFrame(
+        rows, "doc_id long, stratum string, " + ", ".join(f"{c} long" for c in names) + ", base_failed boolean, quality int")
+    cutoffs = quality.choose_cutoffs(measured.drop("quality"), measured.select("doc_id", "quality"))
+    kept = quality.apply_cutoffs(measured, cutoffs).where("kept")
+    assert (kept.count(), kept.agg(F.min("quality")).first()[0]) == (1200, 1)
+
+
 def test_keep_good_returns_whole_rows(docs):
     cutoffs = quality.choose_cutoffs(quality.measure(docs), docs.selectExpr("doc_id", "1 as quality"))
     good = quality.keep_good(docs, cutoffs)
