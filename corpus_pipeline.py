@@ -14,6 +14,8 @@ from flightrisk.llm import decontamination, mixing, quality, sharding, simhash
 from flightrisk.sources.store import TableStore
 
 SHARDS = 40
+#: Column with the time in training, 0 to 1, at which a row is read.
+TIME = "training_time"
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +38,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, each as often as its source's target asks for."""
-    return mixing.in_training_order(docs)
+    return mixing.in_training_order(docs, TIME)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with its shard and its place there."""
-    return sharding.assign_shards(docs, SHARDS, ties=("text",))
+    """Every row with its shard, chosen by its id, and its place there, in training order."""
+    sharded = TableStore(spark).write_and_read(sharding.assign_shards(docs, SHARDS, ties=(TIME, "text")), "llm/sharded")
+    return sharding.order_slots(sharded, TIME, ("doc_id", "text"))
 
 
 STAGES = [

@@ -91,13 +91,17 @@ def mix(sizes: DataFrame, targets: DataFrame, schedules=SCHEDULES, seed: int = 1
         time(first).alias("position"), time(second).alias("repeat_position"))
 
 
-def in_training_order(docs: DataFrame) -> DataFrame:
-    """The documents as training reads them: sorted by position, repeated ones twice, unread ones left out."""
+def in_training_order(docs: DataFrame, time: str | None = None) -> DataFrame:
+    """The documents as training reads them: sorted by position, repeated ones twice, unread ones left out.
+
+    ``time`` names a column to add with the training time, 0 to 1, of each reading.
+    """
     rows = docs.select(
         "doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("text").alias("tie"),
         F.struct(*docs.columns).alias("row"))
     targets = source_targets(TableStore(docs.sparkSession).write_and_read(rows.select("source", "size"), "llm/sizes"))
     mixed = mix(rows, targets)
     readings = F.explode(F.array_compact(F.array("position", "repeat_position")))
-    return mixed.select("row", "doc_id", readings.alias("at")).orderBy("at", "doc_id").select("row.*")
+    return mixed.select("row", "doc_id", readings.alias("at")).orderBy("at", "doc_id").select(
+        *(F.col("row")[c].alias(c) for c in docs.columns if c != time), *([] if time is None else [F.col("at").alias(time)]))
 

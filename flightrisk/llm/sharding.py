@@ -15,6 +15,8 @@ import json
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightrisk.llm.text import spread_sums
+
 
 def ring_owners(shards: int, nodes: int, slots: int) -> list[int]:
     """The shard owning each slot: that of the next virtual node clockwise."""
@@ -94,3 +96,13 @@ def assign_shards(
     here = (F.col("ring") == F.col("at")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("end"))
     return ranked.join(F.broadcast(table), here).select(
         "row.*", F.col("shard").cast("int").alias("shard"), (F.col("base") + F.col("rank") - F.col("first")).alias("slot"))
+
+
+def order_slots(sharded: DataFrame, time: str, ties: tuple[str, ...], cells: int = 64) -> DataFrame:
+    """Number the places of every shard anew, in the order of ``time`` (0 to 1) and then ``ties``.
+
+    Each shard's rows are sorted in ``cells`` parts of the time, so no task sorts a whole shard.
+    """
+    spot = ((F.least(F.col(time), F.lit(1 - 2.0**-50)) - 0.5) * 2.0**64).cast("long")
+    rows = sharded.drop("slot").withColumn("_spot", spot).withColumn("_one", F.lit(1).cast("long"))
+    return spread_sums(rows, "shard", ["_spot", *ties], "_one", cells, "slot").drop("_spot", "_one")

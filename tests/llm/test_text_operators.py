@@ -17,6 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightrisk.llm import (
     components, decontamination, language, licenses, lines, mixing, quality, repeats, sharding, simhash, tokens,
 )
@@ -182,6 +183,19 @@ def test_shards_are_even_and_gapless(docs):
         assert max(map(len, slots.values())) - min(len(slots[s]) for s in range(shards)) <= 1
 
 
+def test_places_follow_the_training_time(spark):
+    docs = spark.range(900).selectExpr("id as doc_id", "repeat('w ', 10) as text", "concat('s', id % 3) as source")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").localCheckpoint()
+    rows = corpus_pipeline.assign_shards(spark, mixed.repartition(3), "").collect()
+    assert len(rows) == mixed.count() > 1300
+    shards = defaultdict(list)
+    for r in rows:
+        shards[r["shard"]].append((r["slot"], r["training_time"]))
+    for places in map(sorted, shards.values()):
+        assert [slot for slot, _ in places] == list(range(len(places)))
+        assert [time for _, time in places] == sorted(time for _, time in places)
+
+
 def test_few_rows_move_to_a_new_shard(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     before, after = ({r["doc_id"]: r["shard"] for r in sharding.assign_shards(rows, n).collect()} for n in (10, 11))
