@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightrisk.llm import decontamination, language, licenses, lines, mixing, quality, repeats, sharding, simhash, tokens
+from flightrisk.llm import decontamination, language, licenses, lines, mixing, quality, recurrent, repeats, sharding, simhash, tokens
 from flightrisk.llm.text import count_words
 from flightrisk.sources.store import TableStore
 
@@ -100,3 +100,11 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.identify(F.col("text"), model, docs).alias("_l"))
     return found.select("doc_id", "held_out", F.col("_l.lang").alias("lang_pred"), "_l.score")
+
+
+def score_with_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document by word counts and by a recurrent model, which learn from six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return recurrent.score_documents(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
