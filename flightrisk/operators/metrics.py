@@ -20,7 +20,7 @@ EPS = 2.220446049250313e-16
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
-    """Latest score per (model, row_id); a NULL latest score drops the pair.
+    """Latest score per (model, row_id); a NULL or NaN latest score drops the pair.
 
     Rows are partitioned by flight alone, so the join with flights that
     follows needs no further shuffle. The hash aggregate streams over repeated
@@ -31,7 +31,7 @@ def latest_scores(scores: DataFrame) -> DataFrame:
         .repartition("row_id")
         .groupBy("row_id", "model")
         .agg(F.max_by("score", "scored_at").alias("score"))
-        .filter(F.col("score").isNotNull())
+        .filter(F.col("score").isNotNull() & ~F.isnan("score"))
     )
 
 
@@ -82,6 +82,13 @@ def cumulative_counts(
         F.sum("label").cast("bigint").alias("pos"),
         (F.count(F.lit(1)) - F.sum("label")).cast("bigint").alias("neg"),
     )
+    return accumulate(counts, n_buckets, score_col, splits)
+
+
+def accumulate(
+    counts: DataFrame, n_buckets: int = 65_536, score_col: str = "score", splits: list[float] | None = None
+) -> DataFrame:
+    """:func:`cumulative_counts` from the ``pos`` and ``neg`` of each distinct score."""
     if splits:
         from pyspark.ml.feature import Bucketizer
 

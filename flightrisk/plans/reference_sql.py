@@ -97,11 +97,11 @@ latest AS (
   QUALIFY row_number() OVER (PARTITION BY model, row_id ORDER BY scored_at DESC) = 1
 ),
 fl AS (
-  SELECT row_id, {nan_null('ARR_DELAY')} AS d, AIRLINE_CODE, ORIGIN, DEST, DISTANCE, CRS_DEP_TIME
+  SELECT row_id, {nan_null('ARR_DELAY')} AS d, AIRLINE_CODE, ORIGIN, DEST, DISTANCE, CRS_DEP_TIME, FL_DATE
   FROM flights QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY row_id) = 1
 ),
 scoredf AS (
-  SELECT l.model, l.row_id, l.score, f.* EXCLUDE (row_id) FROM latest l JOIN fl f USING (row_id) WHERE l.score IS NOT NULL
+  SELECT l.model, l.row_id, l.score, f.* EXCLUDE (row_id) FROM latest l JOIN fl f USING (row_id) WHERE l.score IS NOT NULL AND NOT isnan(l.score)
 ),
 scored AS (
   SELECT *, CASE WHEN d >= 180 THEN 1 ELSE 0 END AS label FROM scoredf WHERE d IS NOT NULL

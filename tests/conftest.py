@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folder and DuckDB views."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
@@ -6,14 +6,11 @@ import os
 import sys
 import tempfile
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-TABLES = ("flights", "airports", "model_scores", "claim_scenarios")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -51,12 +48,3 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

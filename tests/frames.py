@@ -1,12 +1,16 @@
-"""Comparing a Spark result with a DuckDB result."""
+"""The tables as DuckDB views, and comparing a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
 import math
+import os
 
+import duckdb
 import numpy as np
 import pandas as pd
 
+TABLES = ("flights", "airports", "model_scores", "claim_scenarios")
+
 
 def _stamp(v) -> str | None:
     """Dates and timestamps as one comparable text form."""
@@ -29,10 +33,10 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             s = s.map(_stamp)
         elif s.dtype == object:
-            s = s.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else
+            s = s.map(lambda v: None if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)) else
                       (_stamp(v) if hasattr(v, "isoformat") else v))
         elif pd.api.types.is_bool_dtype(s):
-            s = s.astype(object)
+            s = s.astype(object).map(lambda v: None if v is pd.NA else v)
         else:
             s = pd.to_numeric(s, errors="coerce").astype("float64")
         out[c] = s
@@ -78,3 +82,12 @@ def assert_frames_match(
             ys = y.map(lambda v: None if v is None or (isinstance(v, float) and math.isnan(v)) else v)
             diff = [(i, p, q) for i, (p, q) in enumerate(zip(xs, ys)) if p != q]
             assert not diff, f"column {c}: {len(diff)} rows differ, first {diff[:5]}"
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
