@@ -219,3 +219,32 @@ def top_attributions(attr: DataFrame, names: list[str], top: int = 20) -> DataFr
     return attr.sparkSession.createDataFrame(
         [(r + 1, n, a) for r, (n, a) in enumerate(ranked[:top])], "rank int, feature string, mean_abs_contribution double"
     )
+
+
+def round_margins(encoded: DataFrame, trees: list[Tree], label: str) -> DataFrame:
+    """``label`` and ``margins`` of each encoded row: the score after every boosting round."""
+    shared = encoded.sparkSession.sparkContext.broadcast([vars(t) for t in trees])
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf["x"].to_numpy())
+            added = np.zeros((len(x), len(shared.value)))
+            for i, t in enumerate(shared.value):
+                open_nodes = [(0, np.arange(len(x)))]
+                while open_nodes:
+                    node, rows = open_nodes.pop()
+                    if t["left"][node] < 0:
+                        added[rows, i] = t["weight"] * t["value"][node]
+                    elif len(rows):
+                        column, kinds = x[rows, t["feature"][node]], t["categories"][node]
+                        goes_left = np.isin(column, kinds) if kinds is not None else column <= t["threshold"][node]
+                        open_nodes += [(t["left"][node], rows[goes_left]), (t["right"][node], rows[~goes_left])]
+            yield pd.DataFrame({"label": pdf["label"], "margins": list(added.cumsum(axis=1))})
+
+    rows = encoded.select(vector_to_array("features").alias("x"), F.col(label).cast("int").alias("label"))
+    return rows.mapInPandas(run, "label int, margins array<double>")

@@ -157,34 +157,31 @@ def historical_rates(
     present = {out: k for out, k in keys.items() if k in df.columns}
     if not present:
         return df
-    train = df.filter(F.col(split_col) == train_value)
-    key_cols = list(dict.fromkeys(present.values()))
-    sets = [[k] for k in key_cols] + [[]]
-    grouped = train.groupingSets(sets, *key_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.avg(F.col(label).cast("double")).alias("_r"),
-        F.grouping_id().alias("_gid"),
-    )
-    n_keys = len(key_cols)
-    every = (1 << n_keys) - 1
-    keep = (F.col("_gid") == every) | (F.col("_n") >= min_samples)
-    rates = grouped.filter(keep).select(
-        "_gid", "_r", F.coalesce(*[F.col(k).cast("string") for k in key_cols]).alias("_k")
-    )
-    if materialize is not None:
-        rates = materialize(rates)
-    global_rate = rates.filter(F.col("_gid") == every).select("_r").scalar()
-    out = df
-    for out_col, key in present.items():
-        idx = key_cols.index(key)
-        gid = every - (1 << (n_keys - 1 - idx))
-        table = rates.filter((F.col("_gid") == gid) & F.col("_k").isNotNull()).select(
-            F.col("_k"), F.col("_r").alias(out_col)
-        )
-        table = checked_broadcast(table)
-        out = out.join(table, out[key].cast("string") == table["_k"], "left").drop("_k")
-        out = out.withColumn(out_col, F.coalesce(F.col(out_col), global_rate))
-    return out
+    counts = key_counts(df.filter(F.col(split_col) == train_value), list(dict.fromkeys(present.values())), label)
+    return apply_rates(df, counts if materialize is None else materialize(counts), present, min_samples)
+
+
+def key_counts(rows: DataFrame, keys: list[str], label: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """``kind, key, n, positive`` for every value of each key, and once for all rows (null ``kind``).
+
+    One grouping-sets pass; ``by`` adds columns, such as a year, that every count is split by.
+    """
+    sets = [[*by, k] for k in keys] + [list(by)]
+    kind = F.coalesce(*(F.when(F.grouping(k) == 0, F.lit(k)) for k in keys))
+    return rows.groupingSets(sets, *by, *keys).agg(
+        kind.alias("kind"), F.count("*").alias("n"), F.sum(F.col(label).cast("double")).alias("positive")).select(
+        *by, "kind", F.coalesce(*(F.col(k).cast("string") for k in keys)).alias("key"), "n", "positive")
+
+
+def apply_rates(df: DataFrame, counts: DataFrame, keys: dict[str, str], min_samples: int = 30) -> DataFrame:
+    """Add a rate column for each of ``keys`` from :func:`key_counts`, the global rate where a value is rare, new or null."""
+    everything = counts.where("kind is null").select(F.col("positive") / F.col("n")).scalar()
+    for out_col, key in keys.items():
+        table = checked_broadcast(counts.where((F.col("kind") == key) & F.col("key").isNotNull() & (F.col("n") >= min_samples)).select(
+            F.col("key").alias("_k"), (F.col("positive") / F.col("n")).alias(out_col)))
+        df = df.join(table, df[key].cast("string") == table["_k"], "left").drop("_k")
+        df = df.withColumn(out_col, F.coalesce(out_col, everything))
+    return df
 
 
 def select_features(

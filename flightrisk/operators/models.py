@@ -4,22 +4,26 @@ scoring, importances, linear attributions and the model store."""
 from __future__ import annotations
 
 import logging
+import math
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_MODELS, ModelConfig
 from ..sources.store import TableStore
+from .metrics import average_precision, cumulative_counts
 from .preprocess import feature_names
 
 log = logging.getLogger("flightrisk")
 
 MODEL_NAMES = ("logistic_regression", "random_forest", "gbt_early_stop", "gbt")
 FALLBACK_MODEL = "gbt_early_stop"
+ROWS_PER_TASK = 50_000
 
 
 def class_weights(train: DataFrame, label: str = "is_eu261_eligible") -> DataFrame:
@@ -55,12 +59,11 @@ def add_weights(df: DataFrame, weights: dict, label: str = "is_eu261_eligible")
 
 
 def estimators(cfg: ModelConfig, n_weighted: float, label: str = "is_eu261_eligible") -> dict:
-    """The four unfitted estimators, keyed by model name.
+    """The unfitted estimators, keyed by model name.
 
     The logistic regression uses ``regParam = 1 / (C * sum of weights)``, the
     Spark scaling of an L2 penalty with inverse strength C. The boosted
-    models stand in for XGBoost and LightGBM: one is fitted with patience by
-    ``fit_with_patience``, the other runs every round on balanced weights.
+    model stands in for XGBoost and LightGBM; see :func:`fit_boosted` for early stopping.
     """
     common = dict(featuresCol="features", labelCol=label)
     return {
@@ -72,67 +75,106 @@ def estimators(cfg: ModelConfig, n_weighted: float, label: str = "is_eu261_eligi
             **common, weightCol="w_balanced", numTrees=cfg.forest_trees, maxDepth=cfg.forest_depth,
             minInstancesPerNode=cfg.forest_min_leaf, featureSubsetStrategy="sqrt", seed=cfg.seed,
         ),
-        "gbt_early_stop": GBTClassifier(
+        "gbt": GBTClassifier(
             **common, weightCol="w_boost", maxIter=cfg.boost_rounds, maxDepth=cfg.boost_depth,
             stepSize=cfg.boost_step, subsamplingRate=cfg.boost_subsample,
             featureSubsetStrategy=str(cfg.boost_col_subsample), seed=cfg.seed,
         ),
-        "gbt": GBTClassifier(
-            **common, weightCol="w_boost", maxIter=cfg.boost_rounds, maxDepth=cfg.boost_depth,
-            stepSize=cfg.boost_step, subsamplingRate=1.0, featureSubsetStrategy=str(cfg.boost_col_subsample),
-            seed=cfg.seed,
-        ),
     }
 
 
-def fit_with_patience(est: GBTClassifier, train: DataFrame, val: DataFrame, patience: int):
-    """Boosted trees up to the round with the lowest validation loss.
+def encode(prep: PipelineModel, rows: DataFrame, weights: dict, name: str, store: TableStore,
+           label: str = "is_eu261_eligible") -> DataFrame:
+    """Feature vectors, labels and weights of ``rows``, stored so that no fitting step computes them again.
+
+    Small tables get few partitions, as each level of each tree is a job of its own.
+    """
+    ready = add_weights(prep.transform(rows), weights, label).select("features", label, "w_balanced", "w_boost")
+    tasks = math.ceil(float(weights["n_train"]) / ROWS_PER_TASK)
+    return store.write_and_read(ready.coalesce(max(1, tasks)), f"encoded/{name}")
+
+
+def patient_rounds(scores: list[float | None], patience: int) -> int:
+    """Rounds up to the best score, looking no further once ``patience`` rounds in a row bring no better one."""
+    best = 0
+    for i, score in enumerate(scores):
+        if i - best > patience:
+            break
+        if (score or 0.0) > (scores[best] or 0.0):
+            best = i
+    return best + 1
+
 
-    Fitting ends once ``patience`` rounds in a row bring no lower loss. Spark cannot
-    continue a fit, so the number of rounds doubles until the best round has that
-    many after it; the same seed gives the same first trees each time.
+def stop_early(boosted: GBTClassificationModel, trees: list, val: DataFrame, patience: int,
+               label: str = "is_eu261_eligible") -> GBTClassificationModel:
+    """The first trees of ``boosted``, up to the round with the best average precision on ``val``.
+
+    Boosting adds trees one by one, so every shorter fit is contained in the longest one. The
+    running sums of the trees give the scores of all rounds in one pass over the encoded rows.
     """
-    most = est.getMaxIter()
-    rounds = min(2 * patience, most)
-    while True:
-        fitted = est.copy({est.maxIter: rounds}).fit(train)
-        losses = fitted.evaluateEachIteration(val)
-        best = min(range(len(losses)), key=losses.__getitem__) + 1
-        if rounds == most or best + patience <= rounds:
-            return fitted if best == rounds else est.copy({est.maxIter: best}).fit(train)
-        rounds = min(2 * rounds, most)
+    from .explain import round_margins
+
+    margins = round_margins(val, trees, label)
+    rounds = margins.select(F.posexplode("margins").alias("model", "score"), "label")
+    found = {r["model"]: r["average_precision"] for r in average_precision(cumulative_counts(rounds)).collect()}
+    keep = patient_rounds([found.get(i) for i in range(len(trees))], patience)
+    java = boosted._java_obj
+    sc = val.sparkSession.sparkContext
+    first = sc._gateway.new_array(sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, keep)
+    shares = sc._gateway.new_array(sc._jvm.double, keep)
+    for i, (tree, weight) in enumerate(zip(java.trees()[:keep], java.treeWeights()[:keep])):
+        first[i], shares[i] = tree, weight
+    return GBTClassificationModel(sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{java.uid()}_{keep}", first, shares, java.numFeatures(), 2))
 
 
 def fit_model(name: str, prep: PipelineModel, train: DataFrame, val: DataFrame | None, weights: dict,
               cfg: ModelConfig = DEFAULT_MODELS, label: str = "is_eu261_eligible") -> PipelineModel:
     """Fit one estimator on the preprocessed train rows (validation rows too
     for early stopping) and return preprocessor + model as one pipeline."""
-    est = estimators(cfg, float(weights["n_train"]), label)[name]
-    data = add_weights(prep.transform(train), weights, label)
     if name == "gbt_early_stop":
-        if val is None or val.isEmpty():
-            raise ValueError("early stopping needs a non-empty validation split")
-        fitted = fit_with_patience(est, data, add_weights(prep.transform(val), weights, label), cfg.boost_patience)
-    else:
-        fitted = est.fit(data)
-    return PipelineModel(stages=[*prep.stages, fitted])
+        return fit_boosted(prep, train, val, weights, TableStore(train.sparkSession), cfg, label)[name]
+    est = estimators(cfg, float(weights["n_train"]), label)[name]
+    return PipelineModel(stages=[*prep.stages, est.fit(encode(prep, train, weights, name, TableStore(train.sparkSession), label))])
+
+
+def fit_boosted(prep: PipelineModel, train: DataFrame, val: DataFrame | None, weights: dict, store: TableStore,
+                cfg: ModelConfig = DEFAULT_MODELS, label: str = "is_eu261_eligible") -> dict[str, PipelineModel]:
+    """Both boosted models from one fit: ``gbt`` has every round, ``gbt_early_stop`` the best first ones."""
+    from .explain import load_trees
+
+    if val is None or val.isEmpty():
+        raise ValueError("early stopping needs a non-empty validation split")
+    full = fit_model("gbt", prep, train, None, weights, cfg, label)
+    path = store.new_version_path("models/all_rounds")
+    full.write().save(path)
+    trees = load_trees(train.sparkSession, path, "boosted")
+    stopped = stop_early(full.stages[-1], trees, encode(prep, val, weights, "validation", store, label), cfg.boost_patience, label)
+    return {"gbt": full, "gbt_early_stop": PipelineModel(stages=[*prep.stages, stopped])}
 
 
 def train_suite(prep: PipelineModel, train: DataFrame, val: DataFrame, weights: dict, store: TableStore,
                 names: tuple[str, ...] = MODEL_NAMES, cfg: ModelConfig = DEFAULT_MODELS) -> list[tuple]:
-    """Fit and save each model; one failure does not stop the others.
+    """Fit the models side by side and save each; one failure does not stop the others.
     Returns (model, status, seconds, path, error) rows."""
-    out = []
-    for name in names:
+    boosted = tuple(n for n in names if n in ("gbt", "gbt_early_stop"))
+    together = [boosted] if len(boosted) > 1 else [(n,) for n in boosted]
+
+    def fit(group: tuple[str, ...]) -> list[tuple]:
         t0 = time.time()
         try:
-            model = fit_model(name, prep, train, val, weights, cfg)
-            path = save_model(model, store, name)
-            out.append((name, "fitted", time.time() - t0, path, None))
+            models = fit_boosted(prep, train, val, weights, store, cfg) if len(group) > 1 else {
+                group[0]: fit_model(group[0], prep, train, val, weights, cfg)}
+            paths = {n: save_model(models[n], store, n) for n in group}
+            return [(n, "fitted", time.time() - t0, paths[n], None) for n in group]
         except Exception as exc:  # the suite reports each model's failure and continues
-            log.warning("training %s failed: %s", name, exc)
-            out.append((name, "failed", time.time() - t0, None, str(exc)))
-    return out
+            log.warning("training %s failed: %s", ", ".join(group), exc)
+            return [(n, "failed", time.time() - t0, None, str(exc)) for n in group]
+
+    groups = [*together, *((n,) for n in names if n not in boosted)]
+    with ThreadPoolExecutor(len(groups)) as pool:
+        rows = {row[0]: row for found in pool.map(fit, groups) for row in found}
+    return [rows[n] for n in names]
 
 
 def save_model(model: PipelineModel, store: TableStore, name: str) -> str:

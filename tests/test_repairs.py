@@ -1,19 +1,14 @@
-"""Empty stores, failed ingests, part files, one-class curves and boosting with patience."""
+"""Empty stores, failed ingests, part files and one-class curves."""
 
 from __future__ import annotations
 
-import random
-
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flightrisk.operators import profile
 from flightrisk.operators.cleaning import clean_flights
 from flightrisk.operators.joins import lookup
-from flightrisk.operators.models import fit_with_patience
 from flightrisk.plans import cleaning, models
 from flightrisk.sources.flights import scan_flights
 from flightrisk.sources.store import STORE_CONF, TableStore
@@ -59,23 +54,6 @@ def test_density_of_equal_values_is_null(spark):
     assert out.count() == 10 and out.where("density is not null or x <> 7").count() == 0
 
 
-def test_boosting_goes_on_past_rounds_without_gain(spark):
-    """Made-up separable rows with noisy labels: many rounds help, and the fit beats shuffled labels."""
-    rng = random.Random(4)
-    points = [(rng.random(), rng.random()) for _ in range(600)]
-    rows = [(x, y, float((x + y > 1) != (rng.random() < 0.05)), float(rng.random() < 0.5)) for x, y in points]
-    data = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
-        spark.createDataFrame(rows, "x double, y double, label double, shuffled double"))
-    train, val = data.where("x * 1000 % 3 >= 1").cache(), data.where("x * 1000 % 3 < 1").cache()
-    est = GBTClassifier(maxDepth=2, maxIter=24, stepSize=0.1, seed=1)
-    model = fit_with_patience(est, train, val, patience=4)
-    assert model.getNumTrees > 4
-    right = model.transform(val).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    noise = fit_with_patience(est.copy({est.labelCol: "shuffled"}), train, val, patience=4)
-    chance = noise.transform(val).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    assert right > 0.85 > chance
-
-
 def test_carrier_filter_reaches_the_files_when_audited(spark, sf_small):
     audit: dict = {}
     cleaned = clean_flights(spark.read.parquet(f"{sf_small}/flights.parquet"), audit=audit)
