@@ -33,8 +33,14 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of each document that are the same as or similar to an earlier line of the corpus."""
-    return lines.count_repeated_lines(_table(spark, folder, "documents"))
+    """Lines of each document that have the same or nearly the same words as an earlier line of the corpus."""
+    return lines.count_repeated_lines(_table(spark, folder, "documents")).drop("version")
+
+
+def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that nearly equal an earlier line."""
+    docs = _table(spark, folder, "documents")
+    return lines.remove_lines(docs, TableStore(spark).write_and_read(lines.count_repeated_lines(docs), "llm/repeated_lines"))
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Removal of lines that nearly repeat an earlier line of the corpus.
-
-An exact set-similarity join on the words of each line. Words are ordered from rare
-to frequent, and two lines of n and m different words with a Jaccard similarity of t
-or more must share one of the first n - ceil(t n) + 1 words of one and the same of
-the other. Only lines that meet there are compared, and most of these are ruled out
-by their lengths, by the position of the shared word, and by a 64-bit parity of
-their words before any text is read.
+"""Removal of lines that nearly equal an earlier line of the corpus.
+
+An exact set-similarity join on the words of each line. Words are ordered from rare to
+frequent, and two lines with a Jaccard similarity of t or more must share one of the
+first n - ceil(t n) + 1 of their n words. A line is compared with the earliest line it
+meets at each of these words, and only if none of those is similar also with the others,
+so a large group of near copies costs one comparison for each copy. Lengths, the position
+of the shared word and a 64-bit parity of the words rule out most pairs before any text
+is read.
 """
 
 from __future__ import annotations
@@ -13,24 +14,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightrisk.llm.text import NOT_SPACE, let, words
+from flightrisk.llm.text import let
 from flightrisk.sources.store import TableStore
 
 _BUCKETS = 1 << 16
 _SLOTS = 1 << 18
-#: Parities that differ in so few of 64 bits hint at near copies; the hint saves disk and decides nothing.
-_CLOSE = 16
+_WORD = r"\p{L}\p{M}\p{Nd}"
+
+
+def _version(text: str) -> Column:
+    """Tells rows apart that share a doc_id."""
+    return F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(0xFFFFFFFF)
+
+
+def _read(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, text``: the words in lower case, set apart by spaces, with the line feeds."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", _version("text").alias("version"),
+                       F.regexp_replace(F.lower(text), rf"[^{_WORD}\n]+", " ").alias("text"))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line_no, line`` for every line with a word; line numbers count all lines from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(NOT_SPACE)).withColumn("line_key", F.xxhash64("line"))
+    """``doc_id, version, line_no, line`` for every line with a word; line numbers count all lines from 0."""
+    lines = _read(docs).select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line", F.trim("line")).where("line <> ''")
+
+
+def _place() -> Column:
+    """One number that orders lines by doc_id (null first), line number and version."""
+    number = lambda c: F.col(c).cast("decimal(38,0)")
+    doc = F.coalesce(number("doc_id"), F.lit(str(-(2**63) - 1)).cast("decimal(38,0)"))
+    return (doc * F.lit(2**62) + number("line_no") * F.lit(2**32) + number("version")).cast("decimal(38,0)")
 
 
 def rarity_ranks(docs: DataFrame) -> Column:
     """Rank of each of 65,536 word buckets by the number of words in it, as an array constant."""
-    word = docs.select(F.explode(words(F.col("text"))).alias("word"))
+    word = _read(docs).select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word"))
     counts = dict(map(tuple, word.groupBy(F.xxhash64("word").bitwiseAND(_BUCKETS - 1)).count().collect()))
     ranks = [0] * _BUCKETS
     for rank, bucket in enumerate(sorted(range(_BUCKETS), key=lambda b: (counts.get(b, 0), b))):
@@ -40,7 +59,7 @@ def rarity_ranks(docs: DataFrame) -> Column:
 
 def _word_hashes(line: str) -> Column:
     """Hashes of the different words of a line."""
-    return F.array_distinct(F.transform(words(F.col(line)), lambda w: F.xxhash64(w)))
+    return F.array_distinct(F.transform(F.split(F.col(line), " "), lambda w: F.xxhash64(w)))
 
 
 def _least_overlap(n: Column, similarity: float) -> Column:
@@ -48,10 +67,10 @@ def _least_overlap(n: Column, similarity: float) -> Column:
     return F.ceil(n * (similarity / (1 + similarity)) - 1e-9)
 
 
-def line_prefixes(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
-    """Each different line at its first place, with its rarest words, their number and its parity."""
+def different_lines(lines: DataFrame, ranks: Column, similarity: float) -> DataFrame:
+    """Each different set of words at its first place, with its rarest words, their number and its parity."""
 
-    def rare(hashes: Column) -> Column:
+    def describe(hashes: Column) -> Column:
         # Half of the hash is enough to meet by; a chance meeting is ruled out later.
         order = F.sort_array(F.transform(hashes, lambda h: F.shiftleft(
             F.get(ranks, h.bitwiseAND(_BUCKETS - 1).cast("int")).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(h, 17))))
@@ -59,150 +78,112 @@ def line_prefixes(lines: DataFrame, ranks: Column, similarity: float) -> DataFra
         parity = F.aggregate(hashes, F.lit(0).cast("long"), lambda p, h: p.bitwiseXOR(
             F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))))
         return F.struct(
-            n.alias("n"), parity.alias("parity"),
+            n.alias("n"), parity.alias("parity"), F.xxhash64(order).alias("key"), F.aggregate(
+                hashes, F.lit(0).cast("long"), lambda s, h: s.bitwiseXOR(F.xxhash64(h))).alias("key2"),
             F.transform(
                 F.slice(order, F.lit(1), (n - F.ceil(n * similarity - 1e-9) + 1).cast("int")),
                 lambda w: (F.shiftright(w, 31) - (1 << 31)).cast("int")).alias("rare"))
 
-    first = Window.partitionBy("line_key").orderBy("doc_id", "line_no")
-    made = lines.select("line_key", "doc_id", "line_no", let(_word_hashes("line"), rare).alias("w"))
+    first = Window.partitionBy("key", "key2").orderBy("doc_id", "line_no", "version")
+    made = lines.select("doc_id", "version", "line_no", let(_word_hashes("line"), describe).alias("w")).select("doc_id", "version", "line_no", "w.*")
     return made.withColumn("nth", F.row_number().over(first)).where("nth = 1").select(
-        F.monotonically_increasing_id().alias("id"), "line_key", "doc_id", "line_no", "w.*")
+        _place().alias("place"), "doc_id", "version", "line_no", "n", "parity", "rare")
 
 
-def _words_of_met_lines(lines: DataFrame, different: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``id, pivot, line_key, place, line`` of every line in a pair; ``pivot`` is its first close partner, or itself.
+def _texts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``place, line`` of every line in a pair.
 
     Most lines are in no pair. A bit table of fixed size, at most 2^18 rows of 64 bits, keeps
     nearly all of these out of the shuffle; the join after it is exact.
     """
-    partner = F.struct(F.col("b").alias("id"), F.when(F.col("close"), F.col("a")).otherwise(F.col("b")).alias("pivot"))
-    pivots = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.col("a").alias("pivot")), partner))).groupBy(
-        "id").agg(F.min("pivot").alias("pivot"))
-    wanted = TableStore(lines.sparkSession).write_and_read(pivots.join(different.select(
-        "id", F.col("line_key").alias("key"), F.struct("doc_id", "line_no").alias("place")), "id"), "llm/met_lines")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
 
     def slot(key: str) -> Column:
-        return F.col(key).bitwiseAND(_SLOTS - 1)
+        return F.xxhash64(key).bitwiseAND(_SLOTS - 1)
 
     def bit(key: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(key, 40).bitwiseAND(63).cast("int"))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(F.xxhash64(key), 40).bitwiseAND(63).cast("int"))
 
-    bits = wanted.groupBy(slot("key").alias("slot")).agg(F.bit_or(bit("key")).alias("bits"))
-    likely = lines.join(F.broadcast(bits), (slot("line_key") == F.col("slot")) & (F.col("bits").bitwiseAND(bit("line_key")) != 0))
-    return likely.select("doc_id", "line_no", "line_key", "line").join(
-        wanted, (F.col("line_key") == F.col("key")) & F.struct("doc_id", "line_no").eqNullSafe(F.col("place"))
-    ).select("id", "pivot", "line_key", "place", "line")
+    bits = wanted.groupBy(slot("wanted").alias("slot")).agg(F.bit_or(bit("wanted")).alias("bits"))
+    placed = lines.select(_place().alias("place"), "line")
+    likely = placed.join(F.broadcast(bits), (slot("place") == F.col("slot")) & (F.col("bits").bitwiseAND(bit("place")) != 0))
+    # Rows delivered twice have the same lines at the same places.
+    return likely.select("place", "line").join(wanted, F.col("place") == F.col("wanted"), "left_semi").dropDuplicates(["place"])
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Every pair with its keys, places and whether it is ``similar``, null if that takes the whole lines.
+def _similar(lines: DataFrame, pairs: DataFrame, similarity: float, store: TableStore) -> DataFrame:
+    """Of pairs of an earlier line ``a`` and a later ``b``, those that are similar, by their whole words."""
+    pairs = store.write_and_read(pairs, "llm/line_pairs")
+    texts = store.write_and_read(_texts(lines, pairs), "llm/line_texts")
+    one, two = (texts.select(F.col("place").alias(f"{k}_place"), F.col("line").alias(f"{k}_line")) for k in "ab")
+    both = pairs.join(one, F.col("a") == F.col("a_place")).join(two, F.col("b") == F.col("b_place"))
+    words = both.select("a", "b", _word_hashes("a_line").alias("x"), _word_hashes("b_line").alias("y"))
+    return store.write_and_read(words.where(
+        F.size(F.array_intersect("x", "y")) >= _least_overlap(F.size("x") + F.size("y"), similarity)).select("a", "b"), "llm/similar_lines")
 
-    Near copies differ from their common pivot in few words, and the words in which two lines
-    differ follow exactly from those. So pairs carry differences instead of whole lines. Lines with
-    different pivots are mostly unlike, which a 512-bit parity of their words shows.
-    """
 
-    def parity(part: Column) -> Column:
-        return F.aggregate(F.col("words"), F.lit(0).cast("long"), lambda p, h: F.when(
-            F.shiftright(h, 6).bitwiseAND(7) == part,
-            p.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))).otherwise(p))
-
-    pivot = texts.select(F.col("id").alias("pivot_id"), F.col("line").alias("pivot_line"))
-    apart = F.concat(F.array_except("words", "pivot_words"), F.array_except("pivot_words", "words"))
-    near = TableStore(pairs.sparkSession).write_and_read(texts.join(pivot, F.col("pivot") == F.col("pivot_id")).withColumns(
-        {"words": _word_hashes("line"), "pivot_words": _word_hashes("pivot_line")}).select(
-        "id", "pivot", "line_key", "place", F.size("words").alias("n"), apart.alias("apart"),
-        F.array(*(parity(F.lit(k)) for k in range(8))).alias("parity")), "llm/line_differences")
-    one, two = (near.select(*(F.col(c).alias(f"{k}_{c}") for c in near.columns)) for k in "ab")
-    n = F.col("a_n") + F.col("b_n")
-    differing = F.size("a_apart") + F.size("b_apart") - 2 * F.size(F.array_intersect("a_apart", "b_apart"))
-    odd = sum((F.bit_count(F.col("a_parity")[k].bitwiseXOR(F.col("b_parity")[k])) for k in range(8)), F.lit(0))
-    need = _least_overlap(n, similarity)
-    return pairs.join(one, F.col("a") == F.col("a_id")).join(two, F.col("b") == F.col("b_id")).select(
-        "a", "b", "a_line_key", "a_place", "b_line_key", "b_place",
-        F.when(F.col("a_pivot") == F.col("b_pivot"), (n - differing) / 2 >= need).when(odd > n - 2 * need, False).alias("similar"))
-
-
-def similar_lines(docs: DataFrame, similarity: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Different lines, and the pairs of them that are similar.
-
-    The first table has ``line_key, doc_id, line_no`` of each line's first place. The
-    second has ``earlier`` and ``later`` line keys, ordered by those places.
+def match_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """``doc_id, version, line_no, place, match`` of each different line at its first place.
+
+    ``match`` is the place of an earlier similar line, null if there is none.
     """
     store = TableStore(docs.sparkSession)
     lines = split_lines(docs)
-    different = store.write_and_read(line_prefixes(lines, rarity_ranks(docs), similarity), "llm/line_prefixes")
-    met = different.select("id", "n", "parity", F.posexplode("rare").alias("at", "word"))
-    a, b = met.alias("a"), met.alias("b")
+    different = store.write_and_read(different_lines(lines, rarity_ranks(docs), similarity), "llm/different_lines")
+    met = different.select("place", "n", "parity", F.posexplode("rare").alias("at", "word"))
+    firsts = met.groupBy("word").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1")
+    shared = store.write_and_read(met.join(firsts, "word"), "llm/shared_words")
+
+    # Each line with the earliest line at each of its words.
+    early = shared.where("place > first").select(F.col("first").alias("a"), F.col("place").alias("b"), "n", "parity").distinct()
+    of_first = different.select(F.col("place").alias("a"), F.col("n").alias("a_n"), F.col("parity").alias("a_parity"))
+    both, need = F.col("n") + F.col("a_n"), _least_overlap(F.col("n") + F.col("a_n"), similarity)
+    pairs = early.join(of_first, "a").where((F.least("n", "a_n") >= need) & (
+        F.bit_count(F.col("parity").bitwiseXOR(F.col("a_parity"))) <= both - 2 * need)).select("a", "b")
+    found = _similar(lines, pairs, similarity, store)
+
+    # Lines without a match so far, with all others before them.
+    rest = shared.where("lines > 2")
+    a, b = rest.alias("a"), rest.join(found.select(F.col("b").alias("place")).distinct(), "place", "left_anti").alias("b")
     both = F.col("a.n") + F.col("b.n")
     need = _least_overlap(both, similarity)
-    odd = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
-    possible = (
-        (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id"))
-        & (F.least("a.n", "b.n") >= need)
-        & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
-        & (odd <= both - 2 * need))
-    pairs = store.write_and_read(
-        a.join(b, possible).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), (odd <= _CLOSE).alias("close")).distinct(),
-        "llm/line_pairs")
-    texts = store.write_and_read(_words_of_met_lines(lines, different, pairs), "llm/line_words")
-    verdicts = store.write_and_read(_compare(pairs, texts, similarity), "llm/line_verdicts")
-    far = verdicts.where("similar is null").select("a", "b")
-    one, two = (texts.select(*(F.col(c).alias(f"{k}_{c}") for c in ("id", "line_key", "place", "line"))) for k in "ab")
-    places = ["a_line_key", "a_place", "b_line_key", "b_place"]
-    similar = verdicts.where("similar").select(*places).unionByName(
-        far.join(one, F.col("a") == F.col("a_id")).join(two, F.col("b") == F.col("b_id")).withColumns(
-            {"a_words": _word_hashes("a_line"), "b_words": _word_hashes("b_line")}).where(
-            F.size(F.array_intersect("a_words", "b_words")) >= _least_overlap(F.size("a_words") + F.size("b_words"), similarity)).select(*places))
-    swap = F.col("b_place") < F.col("a_place")
-    first, second = F.col("a_line_key"), F.col("b_line_key")
-    return different.select("line_key", "doc_id", "line_no"), similar.select(
-        F.when(swap, second).otherwise(first).alias("earlier"), F.when(swap, first).otherwise(second).alias("later"))
-
-
-def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """For every line with a word: ``doc_id, line_no, removed, n_links``.
-
-    A line is removed if the same or a similar line stands earlier (smaller doc_id, or
-    further up), judged on the input. ``n_links`` counts the different lines similar to it.
-    """
-    different, similar = similar_lines(docs, similarity)
-    similar = TableStore(docs.sparkSession).write_and_read(similar, "llm/similar_lines")
-    links = similar.select(F.explode(F.array(
-        F.struct(F.col("earlier").alias("line_key"), F.lit(False).alias("follows")),
-        F.struct(F.col("later").alias("line_key"), F.lit(True).alias("follows")))).alias("l")).groupBy("l.line_key").agg(
-        F.count("*").alias("n_links"), F.max("l.follows").alias("follows"))
-    first = different.join(links, "line_key", "left").select(
-        "line_key", F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"), "n_links", "follows")
-    again = ~(F.col("doc_id").eqNullSafe(F.col("first_doc")) & (F.col("line_no") == F.col("first_line")))
-    return split_lines(docs).drop("line").join(first, "line_key").select(
-        "doc_id", "line_no", (again | F.coalesce("follows", F.lit(False))).alias("removed"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    others = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place")) & (F.col("a.place") > F.col("a.first"))
+                    & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
+                    & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * need))
+    late = _similar(lines, others.select(F.col("a.place").alias("a"), F.col("b.place").alias("b")).distinct(), similarity, store)
+    matches = found.unionByName(late).groupBy(F.col("b").alias("later")).agg(F.min("a").alias("match"))
+    return different.select("doc_id", "version", "line_no", "place").join(matches, F.col("place") == F.col("later"), "left").drop("later")
 
 
 def count_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Per document: ``doc_id, n_lines, n_removed, removed_lines, n_links``.
+    """Per row of ``docs``: ``doc_id, version, n_lines, n_removed, removed_lines``.
 
-    ``n_lines`` counts lines with a word, and ``removed_lines`` has the removed ones' numbers.
-    Rows sharing a doc_id are read as one document.
+    A line is removed if an earlier line, by doc_id and line number, has the same words or a
+    similarity of at least ``similarity``, whether or not that line is itself removed. Case,
+    punctuation, order and repeats of words do not matter, and lines without a word always stay.
+    ``n_lines`` counts all lines and ``removed_lines`` has the numbers of the removed ones. A null
+    text has no lines. Documents without an id come first; equal rows get equal results.
     """
-    per_doc = repeated_lines(docs, similarity).groupBy("doc_id").agg(
-        F.count("*").alias("n_lines"), F.count_if("removed").alias("n_removed"),
-        F.array_sort(F.collect_list(F.when(F.col("removed"), F.col("line_no")))).alias("removed_lines"), F.sum("n_links").alias("n_links"))
-    ids = docs.select(F.col("doc_id").alias("id")).distinct()
-    zero = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
-    return ids.join(per_doc, ids["id"].eqNullSafe(per_doc["doc_id"]), "left").select(
-        F.col("id").alias("doc_id"), zero("n_lines"), zero("n_removed"),
-        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"), zero("n_links"))
+    first = match_lines(docs, similarity).where("match is null").groupBy(F.col("doc_id").alias("id"), F.col("version").alias("of")).agg(
+        F.collect_list("line_no").alias("first"))
+    text = F.coalesce("text", F.lit(""))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.when(line.rlike(f"[{_WORD}]"), i))
+    rows = docs.select("doc_id", _version("text").alias("version"), F.when(F.col("text").isNull(), 0).otherwise(
+        F.size(F.split("text", "\n"))).cast("long").alias("n_lines"), F.array_compact(numbered).alias("with_words"))
+    gone = F.coalesce(F.array_except("with_words", F.coalesce("first", F.array().cast("array<int>"))), F.array().cast("array<int>"))
+    return rows.join(first, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("of")), "left").select(
+        "doc_id", "version", "n_lines", F.size(gone).cast("long").alias("n_removed"), gone.alias("removed_lines"))
+
+
+def without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers; a null text stays null."""
+    kept = F.transform(F.split(text, "\n"), lambda line, i: F.when(~F.array_contains(numbers, i), line))
+    return F.array_join(F.array_compact(kept), "\n")
 
 
 def remove_lines(docs: DataFrame, per_doc: DataFrame) -> DataFrame:
-    """The documents with the lines in ``removed_lines`` taken out of their texts."""
-    gone = per_doc.select(F.col("doc_id").alias("_id"), "removed_lines")
-    kept = F.array_join(F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.when(~F.array_contains(F.col("removed_lines"), i), line)),
-        lambda line: line.isNotNull()), "\n")
-    packed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("_key"), "text")
-    joined = packed.join(gone, F.col("_key").eqNullSafe(F.col("_id")), "left")
-    text = F.when(F.col("removed_lines").isNull() | F.col("text").isNull(), F.col("text")).otherwise(kept)
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    """``doc_id, text, n_lines, n_removed`` of every document, from the result of :func:`count_repeated_lines`."""
+    found = per_doc.distinct().withColumnsRenamed({"doc_id": "id", "version": "of"})
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (_version("text") == F.col("of"))
+    return docs.select("doc_id", "text").join(found, same).select(
+        "doc_id", without_lines(F.col("text"), F.col("removed_lines")).alias("text"), "n_lines", "n_removed")

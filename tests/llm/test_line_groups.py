@@ -8,7 +8,7 @@ from itertools import combinations
 from flightrisk.llm import lines
 
 
-def test_links_in_groups_of_near_copies_match_all_pairs(spark):
+def test_matches_in_groups_of_near_copies_equal_all_pairs(spark):
     draw = random.Random(7)
     made = []
     for group in range(4):
@@ -19,15 +19,14 @@ def test_links_in_groups_of_near_copies_match_all_pairs(spark):
                 line[at] = f"x{draw.randint(0, 40)}"
             made.append(" ".join(line))
     made = list(dict.fromkeys(made))
-    expected_links, expected_removed = [0] * len(made), [0] * len(made)
+    earlier = [set() for _ in made]
     for a, b in combinations(range(len(made)), 2):
         one, two = set(made[a].split()), set(made[b].split())
         if 5 * len(one & two) >= 4 * len(one | two):
-            expected_links[a] += 1
-            expected_links[b] += 1
-            expected_removed[b] = 1
+            earlier[b].add(a)
     docs = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")
-    found = {r["doc_id"]: r for r in lines.count_repeated_lines(docs).collect()}
-    assert 0 < sum(expected_removed) < len(made)
-    assert [found[i]["n_links"] for i in range(len(made))] == expected_links
-    assert [found[i]["n_removed"] for i in range(len(made))] == expected_removed
+    found = lines.match_lines(docs).collect()
+    at = {r["place"]: r["doc_id"] for r in found}
+    matched = {r["doc_id"]: at.get(r["match"]) for r in found}
+    assert 0 < sum(map(bool, earlier)) < len(made)
+    assert all(matched[b] in a if a else matched[b] is None for b, a in enumerate(earlier))

@@ -12,6 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+import regex
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -81,33 +82,42 @@ def test_keep_good_returns_whole_rows(docs):
     assert good.count() == quality.measure(docs).where("not base_failed").count()
 
 
-def test_repeated_lines(spark):
+def line_words(line: str) -> frozenset[str]:
+    return frozenset(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", line.lower()))
+
+
+@pytest.mark.parametrize("odd_ids", [False, True])
+def test_repeated_lines(spark, odd_ids):
     rng = random.Random(11)
     pool = [[f"w{rng.randrange(60)}" for _ in range(rng.randrange(1, 25))] for _ in range(60)]
-    made = {}
+    made = []
     for i in range(80):
         text = []
         for _ in range(rng.randrange(0, 7)):
             line = list(rng.choice(pool))
             if rng.random() < 0.5:
                 line[rng.randrange(len(line))] = f"w{rng.randrange(60)}"
-            text.append(" ".join(line))
-        made[i] = "\n".join(text)
-    made |= {80: None, 81: " \n\n ", 82: made[5], 83: "\t" + made[6]}
-    docs = spark.createDataFrame(list(made.items()), "doc_id long, text string")
-    places = [(i, k, line, set(words(line))) for i, t in made.items() for k, line in enumerate((t or "").split("\n")) if words(line)]
-    alike = lambda a, b: 5 * len(a & b) >= 4 * len(a | b)
-    gone, links = defaultdict(list), Counter()
-    for at, (i, k, line, w) in enumerate(places):
-        if any(alike(w, v) for *_, v in places[:at]):
-            gone[i].append(k)
-        links[i] += len({other for *_, other, v in places if other != line and alike(w, v)})
-    result = lines.count_repeated_lines(docs)
-    got = {r["doc_id"]: (r["n_removed"], r["removed_lines"], r["n_links"]) for r in result.collect()}
-    assert got == {i: (len(gone[i]), gone[i], links[i]) for i in made}
-    for r in lines.remove_lines(docs, result).collect():
-        text = made[r["doc_id"]]
-        assert r["text"] == (text and "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone[r["doc_id"]]))
+            text.append(rng.choice([", ", " ", "\t"]).join(line).upper() if i % 3 else " ".join(line) + ".")
+        made.append((i, "\n".join(text)))
+    made += [(80, None), (81, " \n--\n "), (82, made[5][1]), (83, "\t" + made[6][1]), (84, ""), (85, "Éa, b c d e\nB ÉA c. d! E f")]
+    if odd_ids:
+        made += [(None, made[9][1]), (3, "one text more\n" + made[10][1]), made[12]]  # no id, a repeated id, a repeated row
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    rows = list(dict.fromkeys(made))
+    places = sorted((-1 if i is None else i, k, r, line_words(line)) for r, (i, t) in enumerate(rows)
+                    for k, line in enumerate((t or "").split("\n")) if line_words(line))
+    gone = [[] for _ in rows]
+    for at, (_, k, r, w) in enumerate(places):
+        if any(5 * len(w & v) >= 4 * len(w | v) for *_, v in places[:at]):
+            gone[r].append(k)
+    expected = {(i, t and "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone[r]), 0 if t is None else t.count("\n") + 1, len(gone[r]))
+                for r, (i, t) in enumerate(rows)}
+    result = lines.remove_lines(docs, lines.count_repeated_lines(docs)).collect()
+    assert len(result) == len(made) and set(map(tuple, result)) == expected
+
+
+def test_lines_of_an_empty_table(spark, no_docs):
+    assert lines.count_repeated_lines(no_docs).count() == 0
 
 
 def removed_by_hand(texts: dict[int, str | None], window: int) -> dict[int, tuple[int, str]]:
