@@ -47,9 +47,9 @@ def _place() -> Column:
     return (doc * F.lit(2**62) + number("line_no") * F.lit(2**32) + number("version")).cast("decimal(38,0)")
 
 
-def rarity_ranks(docs: DataFrame) -> Column:
+def rarity_ranks(lines: DataFrame) -> Column:
     """Rank of each of 65,536 word buckets by the number of words in it, as an array constant."""
-    word = _read(docs).select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("word"))
+    word = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = dict(map(tuple, word.groupBy(F.xxhash64("word").bitwiseAND(_BUCKETS - 1)).count().collect()))
     ranks = [0] * _BUCKETS
     for rank, bucket in enumerate(sorted(range(_BUCKETS), key=lambda b: (counts.get(b, 0), b))):
@@ -107,8 +107,8 @@ def _texts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     bits = wanted.groupBy(slot("wanted").alias("slot")).agg(F.bit_or(bit("wanted")).alias("bits"))
     placed = lines.select(_place().alias("place"), "line")
     likely = placed.join(F.broadcast(bits), (slot("place") == F.col("slot")) & (F.col("bits").bitwiseAND(bit("place")) != 0))
-    # Rows delivered twice have the same lines at the same places.
-    return likely.select("place", "line").join(wanted, F.col("place") == F.col("wanted"), "left_semi").dropDuplicates(["place"])
+    # An inner join: a semi join would be done before the bit table. Rows delivered twice have the same lines at the same places.
+    return likely.join(wanted, F.col("place") == F.col("wanted")).select("place", "line").dropDuplicates(["place"])
 
 
 def _similar(lines: DataFrame, pairs: DataFrame, similarity: float, store: TableStore) -> DataFrame:
@@ -128,28 +128,29 @@ def match_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     ``match`` is the place of an earlier similar line, null if there is none.
     """
     store = TableStore(docs.sparkSession)
-    lines = split_lines(docs)
-    different = store.write_and_read(different_lines(lines, rarity_ranks(docs), similarity), "llm/different_lines")
-    met = different.select("place", "n", "parity", F.posexplode("rare").alias("at", "word"))
-    firsts = met.groupBy("word").agg(F.min("place").alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    shared = store.write_and_read(met.join(firsts, "word"), "llm/shared_words")
+    lines = store.write_and_read(split_lines(docs), "llm/lines")
+    different = store.write_and_read(different_lines(lines, rarity_ranks(lines), similarity), "llm/different_lines")
+    # Sets of fewer than four words are similar to equal ones alone.
+    met = different.where("n > 3").select("place", "n", "parity", F.posexplode("rare").alias("at", "word"))
+    same_word = Window.partitionBy("word").orderBy("place")
+    shared = store.write_and_read(met.withColumns({
+        "first": F.first(F.struct("place", "n", "parity")).over(same_word), "nth": F.row_number().over(same_word)}).where("nth > 1"), "llm/shared_words")
+
+    def may_be_similar(n: Column, other_n: Column, parity: Column, other_parity: Column) -> Column:
+        need = _least_overlap(n + other_n, similarity)
+        return (F.least(n, other_n) >= need) & (F.bit_count(parity.bitwiseXOR(other_parity)) <= n + other_n - 2 * need)
 
     # Each line with the earliest line at each of its words.
-    early = shared.where("place > first").select(F.col("first").alias("a"), F.col("place").alias("b"), "n", "parity").distinct()
-    of_first = different.select(F.col("place").alias("a"), F.col("n").alias("a_n"), F.col("parity").alias("a_parity"))
-    both, need = F.col("n") + F.col("a_n"), _least_overlap(F.col("n") + F.col("a_n"), similarity)
-    pairs = early.join(of_first, "a").where((F.least("n", "a_n") >= need) & (
-        F.bit_count(F.col("parity").bitwiseXOR(F.col("a_parity"))) <= both - 2 * need)).select("a", "b")
-    found = _similar(lines, pairs, similarity, store)
+    early = shared.where(may_be_similar(F.col("n"), F.col("first.n"), F.col("parity"), F.col("first.parity")))
+    found = _similar(lines, early.select(F.col("first.place").alias("a"), F.col("place").alias("b")).distinct(), similarity, store)
 
     # Lines without a match so far, with all others before them.
-    rest = shared.where("lines > 2")
-    a, b = rest.alias("a"), rest.join(found.select(F.col("b").alias("place")).distinct(), "place", "left_anti").alias("b")
-    both = F.col("a.n") + F.col("b.n")
-    need = _least_overlap(both, similarity)
-    others = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place")) & (F.col("a.place") > F.col("a.first"))
+    a = shared.alias("a")
+    b = shared.where("nth > 2").join(found.select(F.col("b").alias("place")).distinct(), "place", "left_anti").alias("b")
+    need = _least_overlap(F.col("a.n") + F.col("b.n"), similarity)
+    others = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.nth") < F.col("b.nth"))
                     & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
-                    & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * need))
+                    & may_be_similar(F.col("a.n"), F.col("b.n"), F.col("a.parity"), F.col("b.parity")))
     late = _similar(lines, others.select(F.col("a.place").alias("a"), F.col("b.place").alias("b")).distinct(), similarity, store)
     matches = found.unionByName(late).groupBy(F.col("b").alias("later")).agg(F.min("a").alias("match"))
     return different.select("doc_id", "version", "line_no", "place").join(matches, F.col("place") == F.col("later"), "left").drop("later")
