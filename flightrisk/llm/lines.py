@@ -2,9 +2,9 @@
 
 An exact set-similarity join on the words of each line. Words are ordered from rare to
 frequent, and two lines with a Jaccard similarity of t or more must share one of the
-first n - ceil(t n) + 1 of their n words. A line is compared with the earliest line it
-meets at each of these words, and only if none of those is similar also with the others,
-so a large group of near copies costs one comparison for each copy. Lengths, the position
+first n - ceil(t n) + 1 of their n words. Where a line resembles the first line at such a
+word, or one just before it, only these are compared; all others only if that fails. So a
+large group of near copies costs a few comparisons for each copy. Lengths, the position
 of the shared word and a 64-bit parity of the words rule out most pairs before any text
 is read.
 """
@@ -113,7 +113,7 @@ def _texts(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _similar(lines: DataFrame, pairs: DataFrame, similarity: float, store: TableStore) -> DataFrame:
     """Of pairs of an earlier line ``a`` and a later ``b``, those that are similar, by their whole words."""
-    pairs = store.write_and_read(pairs, "llm/line_pairs")
+    pairs = store.write_and_read(pairs.select("a", "b"), "llm/compared_pairs")
     texts = store.write_and_read(_texts(lines, pairs), "llm/line_texts")
     one, two = (texts.select(F.col("place").alias(f"{k}_place"), F.col("line").alias(f"{k}_line")) for k in "ab")
     both = pairs.join(one, F.col("a") == F.col("a_place")).join(two, F.col("b") == F.col("b_place"))
@@ -132,26 +132,32 @@ def match_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     different = store.write_and_read(different_lines(lines, rarity_ranks(lines), similarity), "llm/different_lines")
     # Sets of fewer than four words are similar to equal ones alone.
     met = different.where("n > 3").select("place", "n", "parity", F.posexplode("rare").alias("at", "word"))
-    same_word = Window.partitionBy("word").orderBy("place")
-    shared = store.write_and_read(met.withColumns({
-        "first": F.first(F.struct("place", "n", "parity")).over(same_word), "nth": F.row_number().over(same_word)}).where("nth > 1"), "llm/shared_words")
-
     def may_be_similar(n: Column, other_n: Column, parity: Column, other_parity: Column) -> Column:
         need = _least_overlap(n + other_n, similarity)
         return (F.least(n, other_n) >= need) & (F.bit_count(parity.bitwiseXOR(other_parity)) <= n + other_n - 2 * need)
 
-    # Each line with the earliest line at each of its words.
-    early = shared.where(may_be_similar(F.col("n"), F.col("first.n"), F.col("parity"), F.col("first.parity")))
-    found = _similar(lines, early.select(F.col("first.place").alias("a"), F.col("place").alias("b")).distinct(), similarity, store)
-
-    # Lines without a match so far, with all others before them.
-    a = shared.alias("a")
-    b = shared.where("nth > 2").join(found.select(F.col("b").alias("place")).distinct(), "place", "left_anti").alias("b")
-    need = _least_overlap(F.col("a.n") + F.col("b.n"), similarity)
-    others = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.nth") < F.col("b.nth"))
-                    & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
-                    & may_be_similar(F.col("a.n"), F.col("b.n"), F.col("a.parity"), F.col("b.parity")))
-    late = _similar(lines, others.select(F.col("a.place").alias("a"), F.col("b.place").alias("b")).distinct(), similarity, store)
+    def all_before(later: DataFrame) -> DataFrame:
+        one, two = met.alias("a"), later.alias("b")
+        need = _least_overlap(F.col("a.n") + F.col("b.n"), similarity)
+        return one.join(two, (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place"))
+                        & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= need)
+                        & may_be_similar(F.col("a.n"), F.col("b.n"), F.col("a.parity"), F.col("b.parity"))).select(
+            F.col("a.place").alias("a"), F.col("b.place").alias("b"), F.lit(False).alias("is_hint"))
+
+    # A near copy mostly resembles the first line at a word or one just before it. Then these alone are tried.
+    same_word, line = Window.partitionBy("word").orderBy("place"), F.struct("place", "n", "parity")
+    around = F.array(F.first(line).over(same_word), *(F.lag(line, k).over(same_word) for k in (1, 2, 3)))
+    hints = F.filter("around", lambda x: (x["place"] < F.col("place")) & may_be_similar(F.col("n"), x["n"], F.col("parity"), x["parity"]))
+    hinted = met.withColumn("around", around).withColumn("hints", hints).drop("around")
+    tried = hinted.where(F.size("hints") > 0).select(F.explode("hints.place").alias("a"), F.col("place").alias("b"), F.lit(True).alias("is_hint"))
+    pairs = store.write_and_read(
+        tried.unionByName(all_before(hinted.where(F.size("hints") == 0))).groupBy("a", "b").agg(F.max("is_hint").alias("is_hint")), "llm/line_pairs")
+    found = _similar(lines, pairs, similarity, store)
+
+    # Lines whose hints were wrong are compared with all lines before them after all.
+    misled = pairs.where("is_hint").select(F.col("b").alias("place")).distinct().join(found.select(F.col("b").alias("place")), "place", "left_anti")
+    again = store.write_and_read(met.join(misled, "place"), "llm/misled_lines")
+    late = _similar(lines, all_before(again).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), similarity, store)
     matches = found.unionByName(late).groupBy(F.col("b").alias("later")).agg(F.min("a").alias("match"))
     return different.select("doc_id", "version", "line_no", "place").join(matches, F.col("place") == F.col("later"), "left").drop("later")
 
