@@ -12,7 +12,7 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for each linked node; the component is its smallest node.
 
     Alternates two steps until nothing changes: every node's larger neighbours are
@@ -24,11 +24,8 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
     store = TableStore(links.sparkSession)
     write = lambda df: store.write_and_read(df.where("a > b").distinct(), "llm/links")
     links = write(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null"))
-    before = None
-    for _ in range(most_rounds):
-        state = _state(links)
-        if state == before or not state[0]:
-            break
+    before, state = None, _state(links)
+    while state[0] and state != before:
         before = state
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -36,7 +33,6 @@ def connected_components(links: DataFrame, most_rounds: int = 60) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         links = write(small.union(least.select("a", F.col("m").alias("b"))))
-    else:
-        raise RuntimeError(f"components did not settle in {most_rounds} rounds")
+        state = _state(links)
     found = links.groupBy("a").agg(F.min("b").alias("component")).withColumnRenamed("a", "node")
     return found.union(links.select("b", "b").distinct())

@@ -10,6 +10,7 @@ verified by an alignment restricted to it.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,12 @@ def letters(text: str) -> np.ndarray:
     return raw[_USED[raw]]
 
 
+def whole_words(text: str) -> list[bytes]:
+    """Runs of letters and digits of the lower-case text."""
+    raw = np.frombuffer(text.lower().encode(), np.uint8)
+    return np.where(_USED[raw], raw, 32).astype(np.uint8).tobytes().split()
+
+
 def grams(body: np.ndarray) -> np.ndarray:
     """A 64-bit code for each run of Q bytes."""
     n = len(body) - Q + 1
@@ -49,10 +56,16 @@ class Benchmark:
     item: np.ndarray
     at: np.ndarray
     bitmap: np.ndarray
+    short: dict[int, dict[bytes, list[int]]]
 
     @classmethod
     def of(cls, items: list[tuple[int, str]], edit_share: float) -> Benchmark:
-        """Items shorter than Q letters are left out: they say too little to call a match."""
+        """Items shorter than Q letters have no q-gram; they are kept by their number of words, to be found word for word."""
+        short: dict[int, dict[bytes, list[int]]] = {}
+        for i, text in items:
+            if i is not None and text and 0 < len(letters(text)) < Q:
+                found = whole_words(text)
+                short.setdefault(len(found), {}).setdefault(b" ".join(found), []).append(i)
         known = [(i, b) for i, t in items if i is not None and t and len(b := letters(t)) >= Q]
         bodies = [b for _, b in known]
         codes = [grams(b) for b in bodies]
@@ -65,11 +78,21 @@ class Benchmark:
         bitmap[code >> np.uint64(64 - _BITMAP_BITS)] = True
         # More edits than this and the lemma no longer asks for a single shared q-gram.
         edits = np.array([min(int(len(b) * edit_share), (len(b) - Q) // Q) for b in bodies], np.int64)
-        return cls([i for i, _ in known], bodies, edits, code[order], item[order], at[order], bitmap)
+        return cls([i for i, _ in known], bodies, edits, code[order], item[order], at[order], bitmap, short)
 
     def matches(self, text: str | None) -> list[tuple[int, int]]:
         """(item id, edits) of each item that the text contains, by item."""
-        if not text or not self.ids:
+        if not text:
+            return []
+        return sorted({*self._short_matches(text), *self._long_matches(text)})
+
+    def _short_matches(self, text: str) -> list[tuple[int, int]]:
+        found = whole_words(text) if self.short else []
+        return [(i, 0) for size, items in self.short.items() for at in range(len(found) - size + 1)
+                for i in items.get(b" ".join(found[at:at + size]), ())]
+
+    def _long_matches(self, text: str) -> list[tuple[int, int]]:
+        if not self.ids:
             return []
         body = letters(text)
         code = grams(body)
@@ -91,7 +114,7 @@ class Benchmark:
                 cost = banded_edits(self.bodies[i], body, first, 2 * (int(self.edits[i]) + 1))
                 if cost <= self.edits[i]:
                     found[i] = min(cost, found.get(i, cost))
-        return sorted((self.ids[i], cost) for i, cost in found.items())
+        return [(self.ids[i], cost) for i, cost in found.items()]
 
 
 def banded_edits(item: np.ndarray, body: np.ndarray, first: int, width: int) -> int:
@@ -114,16 +137,21 @@ def banded_edits(item: np.ndarray, body: np.ndarray, first: int, width: int) ->
     return int(cost.min())
 
 
-def benchmark_matches(text: Column, items: DataFrame, edit_share: float = 0.05, most_items: int = 1_000_000) -> Column:
+def benchmark_matches(text: Column, items: DataFrame, edit_share: float = 0.05, items_at_once: int = 200_000) -> Column:
     """Array of ``item_id, edits`` for each benchmark item that a whole text contains.
 
-    ``edit_share`` is the allowed edits as a share of an item's letters. Items are sent to
-    all tasks, so more than ``most_items`` of them are refused. A null or empty text
-    contains none; repeated items are reported once each.
+    ``edit_share`` is the allowed edits as a share of an item's letters. Items of fewer than
+    12 letters must occur word for word. Items are sent to all tasks in parts of about
+    ``items_at_once``. A null or empty text contains none; repeated items are reported once each.
     """
-    rows = items.select("item_id", "text").distinct().limit(most_items + 1).collect()
-    if len(rows) > most_items:
-        raise ValueError(f"more than {most_items} benchmark items; search them in parts")
+    different = items.select("item_id", "text").distinct()
+    parts = math.ceil(different.count() / items_at_once)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(parts, 1)))
+    return F.concat(*(_matches_of(text, different.where(part == i), edit_share) for i in range(max(parts, 1))))
+
+
+def _matches_of(text: Column, items: DataFrame, edit_share: float) -> Column:
+    rows = items.collect()
     known = items.sparkSession.sparkContext.broadcast([(r["item_id"], r["text"]) for r in rows])
     made: list[Benchmark] = []
 

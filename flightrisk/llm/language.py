@@ -123,23 +123,27 @@ def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"feature": np.arange(-1, FEATURES), "docs": np.concatenate(([docs], seen))})
 
 
-def train(docs: DataFrame, per_language: int = 500, most_languages: int = 200) -> LanguageModel:
+def train(docs: DataFrame, per_language: int = 500) -> LanguageModel:
     """Fit on ``text`` and ``lang`` of ``docs``; rows with a null text or lang are left out.
 
     Document frequencies come from every row. The weights are fitted on ``per_language``
     documents of each language, chosen by a hash of their id, a fifth of which only
-    set the temperature. The ``most_languages`` most frequent languages are learned.
+    set the temperature. Every language that occurs is learned.
     """
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     table = {r["feature"]: r["docs"] for r in known.select("text").mapInPandas(
         _frequencies, "feature int, docs bigint").groupBy("feature").agg(F.sum("docs").alias("docs")).collect()}
     total = table.get(-1, 0)
     idf = np.log((1 + total) / (1 + np.array([table.get(i, 0) for i in range(FEATURES)]))) + 1
-    languages = sorted(r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect())
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    # Documents with a low hash, about four times as many as needed, so that no task ranks a whole language.
+    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (4 * per_language + 100) / n)))) if sizes else None
     spot = F.xxhash64("doc_id")
-    chosen = known.select("doc_id", "lang", spot.alias("spot")).where(F.col("lang").isin(languages)).withColumn(
+    low = spot / F.lit(2.0**64) + 0.5 <= share[F.col("lang")] if sizes else F.lit(False)
+    chosen = known.where(low).select("doc_id", "lang", spot.alias("spot")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("spot", "doc_id"))).where(F.col("rank") <= per_language)
-    chosen = F.broadcast(chosen.select("doc_id", F.col("lang").alias("label"), "rank"))  # per_language x most_languages rows at most
+    chosen = F.broadcast(chosen.select("doc_id", F.col("lang").alias("label"), "rank"))  # per_language rows for each language at most
 
     def sparse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -148,13 +152,14 @@ def train(docs: DataFrame, per_language: int = 500, most_languages: int = 200) -
                 counts = gram_counts(text)
                 if counts is not None:
                     at, w = _weights(counts, idf)
-                    rows.append((label, rank, at.astype(np.int32), w.astype(np.float32)))
+                    rows.append((label, rank, at.astype(np.int32).tobytes(), w.astype(np.float32).tobytes()))
             yield pd.DataFrame(rows, columns=["label", "rank", "at", "value"])
 
     picked = known.join(chosen, "doc_id").select("text", "label", "rank").mapInPandas(
-        sparse, "label string, rank int, at array<int>, value array<float>").collect()
+        sparse, "label string, rank int, at binary, value binary").collect()
+    number = {lang: i for i, lang in enumerate(languages)}
     picked.sort(key=lambda r: (r["label"], r["rank"]))
-    rows = [(np.array(r["at"], np.int64), np.array(r["value"]), languages.index(r["label"])) for r in picked]
+    rows = [(np.frombuffer(r["at"], np.int32), np.frombuffer(r["value"], np.float32), number[r["label"]]) for r in picked]
     held = [i for i, r in enumerate(picked) if r["rank"] % 5 == 0]
     weights = fit_ftrl([r for r, p in zip(rows, picked) if p["rank"] % 5], len(languages))
     logits = np.array([rows[i][1] @ weights[rows[i][0]] for i in held]).reshape(len(held), len(languages))

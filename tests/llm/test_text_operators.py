@@ -366,6 +366,22 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.find_benchmark(docs, table.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "So, what is IT?"), (2, "somewhat is it"), (3, "yes"), (4, "what  is\nit yes"), (5, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is it"), (2, "yes!"), (3, "?"), (4, "")], "item_id long, text string")
+    found = decontamination.find_benchmark(docs, items)
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 0), (4, 1, 0), (3, 2, 0), (4, 2, 0)}
+
+
+def test_items_searched_in_parts_are_all_found(spark):
+    rng = random.Random(3)
+    texts = {i: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(12)) for i in range(30)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = docs.withColumnRenamed("doc_id", "item_id")
+    found = docs.select("doc_id", decontamination.benchmark_matches(F.col("text"), items, items_at_once=7).alias("m")).collect()
+    assert all([x["item_id"] for x in r["m"]] == [r["doc_id"]] for r in found) and len(found) == 30
+
+
 def test_banded_edits_match_full_alignment():
     rng = np.random.default_rng(4)
     for _ in range(60):
@@ -398,6 +414,16 @@ def test_languages_are_told_apart(spark):
     assert docs.select(language.identify(F.col("text"), untrained, docs)["lang"]).distinct().count() == 1
 
 
+def test_every_language_is_learned(spark):
+    """230 made-up languages, each written with letters of its own."""
+    rng = random.Random(6)
+    rows = [(i, "".join(chr(0x4E00 + 40 * (i % 230) + rng.randrange(12)) for _ in range(60)), f"l{i % 230}") for i in range(230 * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    right = docs.where(language.identify(F.col("text"), model, docs)["lang"] == F.col("lang")).count()
+    assert len(model.languages) == 230 and right > 0.9 * len(rows)
+
+
 def test_empty_tables(no_docs, model):
     assert quality.measure(no_docs).count() == 0
     assert repeats.remove_repeats(no_docs).count() == 0
