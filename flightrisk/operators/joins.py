@@ -36,23 +36,3 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys)
-
-
-def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
-    """Rows of a table that is small by nature (one row per model or per
-    group of a report), failing instead of pulling an unbounded table to the
-    driver."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows, found more")
-    return rows
-
-
-def lookup(rows: list, key: str, value: str, key_col, default=None):
-    """A literal map from ``rows`` applied to ``key_col``; a null double if no row has a value."""
-    pairs = [x for r in rows if r[key] is not None and r[value] is not None for x in (F.lit(r[key]), F.lit(r[value]))]
-    if not pairs:
-        return F.lit(default) if default is not None else F.lit(None).cast("double")
-    m = F.create_map(*pairs)
-    out = F.try_element_at(m, key_col)
-    return out if default is None else F.coalesce(out, F.lit(default))

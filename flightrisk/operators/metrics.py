@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import exact_mean, nan_to_null, ratio_or_zero, round_decimal, round_half_even
-from .joins import bounded_broadcast, collect_small, lookup
+from .joins import bounded_broadcast, checked_broadcast
 
 EPS = 2.220446049250313e-16
 
@@ -166,45 +166,34 @@ def curve_summary(cum: DataFrame) -> DataFrame:
 def roc_curve(cum: DataFrame) -> DataFrame:
     """ROC points per distinct score plus a start row (NULL threshold,
     tp = fp = 0), with the model's area on every row."""
-    summary = collect_small(curve_summary(cum).select("model", "P", "N", "auc_roc"))
-    start = cum.sparkSession.createDataFrame(
-        [(r["model"], None, 0, 0, r["P"], r["N"]) for r in summary],
-        "model string, threshold double, tp bigint, fp bigint, P bigint, N bigint",
-    )
+    summary = curve_summary(cum)
+    zero = F.lit(0).cast("bigint")
+    start = summary.select("model", F.lit(None).cast("double").alias("threshold"), zero.alias("tp"), zero.alias("fp"), "P", "N")
     pts = cum.select("model", "threshold", "tp", "fp", "P", "N").unionByName(start)
-    return pts.select(
+    return pts.join(checked_broadcast(summary.select("model", "auc_roc")), "model").select(
         "model",
         "threshold",
         "tp",
         "fp",
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("tpr"),
         F.when(F.col("N") > 0, F.col("fp") / F.col("N")).alias("fpr"),
-        lookup(summary, "model", "auc_roc", F.col("model")).alias("auc_roc"),
+        "auc_roc",
     )
 
 
 def pr_curve(cum: DataFrame) -> DataFrame:
     """Precision-recall points per distinct score plus an end row (NULL
     threshold, recall 0, precision 1), with the trapezoid area and base rate."""
-    summary = collect_small(
-        curve_summary(cum).select(
-            "model", "trapezoid_area", (F.col("P") / (F.col("P") + F.col("N"))).alias("base_rate")
-        )
-    )
+    summary = curve_summary(cum).select("model", "trapezoid_area", (F.col("P") / (F.col("P") + F.col("N"))).alias("base_rate"))
     pts = cum.select(
         "model",
         "threshold",
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
         F.when(F.col("P") > 0, F.col("tp") / F.col("P")).alias("recall"),
     )
-    end = cum.sparkSession.createDataFrame(
-        [(r["model"], None, 1.0, 0.0) for r in summary], "model string, threshold double, precision double, recall double"
-    )
-    return pts.unionByName(end).select(
-        "*",
-        lookup(summary, "model", "trapezoid_area", F.col("model")).alias("trapezoid_area"),
-        lookup(summary, "model", "base_rate", F.col("model")).alias("base_rate"),
-    )
+    end = summary.select(
+        "model", F.lit(None).cast("double").alias("threshold"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
+    return pts.unionByName(end).join(checked_broadcast(summary), "model")
 
 
 def average_precision(cum: DataFrame) -> DataFrame:
@@ -232,10 +221,8 @@ def threshold_sweep(cum: DataFrame) -> DataFrame:
     """Precision, recall and F1 at every distinct score; ``is_best`` marks the
     highest F1, ties to the lowest threshold."""
     m = _metric_columns(cum)
-    best = collect_small(
-        m.groupBy("model").agg(F.max_by("threshold", F.struct(F.col("f1"), -F.col("threshold"))).alias("_best"))
-    )
-    return m.withColumn("is_best", F.col("threshold") == lookup(best, "model", "_best", F.col("model")))
+    best = m.groupBy("model").agg(F.max_by("threshold", F.struct(F.col("f1"), -F.col("threshold"))).alias("_best"))
+    return m.join(checked_broadcast(best), "model").withColumn("is_best", F.col("threshold") == F.col("_best")).drop("_best")
 
 
 METRICS = ("f1", "precision", "recall")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..config import DEFAULT_CLEANING
 from ..functions.columns import col, nan_to_null, pct
 from ..functions.draws import clip
-from .joins import collect_small, lookup
+from .joins import checked_broadcast
 
 
 def carrier_counts(
@@ -281,10 +281,7 @@ def histogram(
         F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.count(F.lit(1)).alias("_n")
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
     if len(gcols) == 1:
-        rows = collect_small(stats)
-        g = F.col(gcols[0])
-        with_stats = vals.withColumns({c: lookup(rows, gcols[0], c, g) for c in ("_lo", "_hi", "_n", "_w")})
-        stats = df.sparkSession.createDataFrame([tuple(r) for r in rows], stats.schema)
+        with_stats = vals.join(checked_broadcast(stats), gcols[0])
     elif gcols:
         raise ValueError("histogram supports at most one group column")
     else:

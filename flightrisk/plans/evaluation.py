@@ -27,8 +27,13 @@ def _cum(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return s, M.cumulative_counts(s)
 
 
+def _stored_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cumulative table, written once for jobs that read it several times."""
+    return TableStore(spark).write_and_read(_cum(spark, base_dir)[1], "score_curves")
+
+
 def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.roc_curve(_cum(spark, base_dir)[1])
+    return M.roc_curve(_stored_curves(spark, base_dir))
 
 
 def average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -36,7 +41,7 @@ def average_precision(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pr_curve(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.pr_curve(_cum(spark, base_dir)[1])
+    return M.pr_curve(_stored_curves(spark, base_dir))
 
 
 def threshold_metrics(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -52,7 +57,7 @@ def confusion_matrix(spark: SparkSession, base_dir: str, threshold: float = 0.5)
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.threshold_sweep(_cum(spark, base_dir)[1])
+    return M.threshold_sweep(_stored_curves(spark, base_dir))
 
 
 def optimal_threshold(spark: SparkSession, base_dir: str, metric: str = "f1") -> DataFrame:

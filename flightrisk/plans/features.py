@@ -96,9 +96,8 @@ def standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """(row_id, feature, category) for every flight whose value of a
     categorical feature is one of that feature's train categories (NULL
-    included). The train categories are a small list per feature, applied as
-    literal membership tests, so nothing is joined."""
-    from ..operators.joins import collect_small
+    included)."""
+    from ..operators.joins import checked_broadcast
 
     df = _with_year_split(spark, base_dir)
     long = df.select(
@@ -113,16 +112,9 @@ def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
             )
         ),
     )
-    cats = collect_small(long.filter(F.col("split") == "train").select("feature", "category").distinct())
-    cond = F.lit(False)
-    for feature in DEFAULT_MODELS.categorical_features:
-        values = [r["category"] for r in cats if r["feature"] == feature]
-        known = [v for v in values if v is not None]
-        seen = F.col("category").isin(*known) if known else F.lit(False)
-        if any(v is None for v in values):
-            seen = seen | F.col("category").isNull()
-        cond = cond | ((F.col("feature") == feature) & seen)
-    return long.filter(cond).select("row_id", "feature", "category")
+    known = long.filter(F.col("split") == "train").select(F.col("feature").alias("of"), F.col("category").alias("known")).distinct()
+    seen = (F.col("feature") == F.col("of")) & F.col("category").eqNullSafe(F.col("known"))
+    return long.join(checked_broadcast(known), seen, "left_semi").select("row_id", "feature", "category")
 
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from flightrisk.operators import profile
+from flightrisk.operators import metrics, profile
 from flightrisk.operators.cleaning import clean_flights
-from flightrisk.operators.joins import lookup
 from flightrisk.plans import cleaning, models
 from flightrisk.sources.flights import scan_flights
 from flightrisk.sources.store import STORE_CONF, TableStore
@@ -44,9 +43,14 @@ def test_folder_of_part_files_is_read_whole(spark, sf_small, tmp_path):
     assert scan_flights(spark, str(tmp_path / "delivery")).count() == flights.count()
 
 
-def test_lookup_without_values_is_a_double(spark):
-    rows = [{"model": "m", "auc": None}]
-    assert spark.range(1).select(lookup(rows, "model", "auc", F.lit("m")).alias("x")).dtypes == [("x", "double")]
+def test_curves_of_many_models_with_one_class(spark):
+    """12,000 models with a single negative row each: areas are null doubles, and no model is lost."""
+    scored = spark.range(12_000).select(F.concat(F.lit("m"), "id").alias("model"), F.lit(0.5).alias("score"), F.lit(0).alias("label"))
+    roc = metrics.roc_curve(metrics.cumulative_counts(scored))
+    assert dict(roc.dtypes)["auc_roc"] == "double"
+    assert roc.agg(F.count("*"), F.count_distinct("model"), F.count("auc_roc")).first()[:] == (24_000, 12_000, 0)
+    bars = profile.histogram(scored, "score", 4, group_cols=("model",))
+    assert bars.count() == 12_000
 
 
 def test_density_of_equal_values_is_null(spark):
