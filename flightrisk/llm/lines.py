@@ -131,7 +131,7 @@ def match_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     lines = store.write_and_read(split_lines(docs), "llm/lines")
     different = store.write_and_read(different_lines(lines, rarity_ranks(lines), similarity), "llm/different_lines")
     # Sets of fewer than four words are similar to equal ones alone.
-    met = different.where("n > 3").select("place", "n", "parity", F.posexplode("rare").alias("at", "word"))
+    met = different.where("n > 3").select("place", "n", "parity", F.posexplode("rare").alias("at", "word")).where("word is not null")
     def may_be_similar(n: Column, other_n: Column, parity: Column, other_parity: Column) -> Column:
         need = _least_overlap(n + other_n, similarity)
         return (F.least(n, other_n) >= need) & (F.bit_count(parity.bitwiseXOR(other_parity)) <= n + other_n - 2 * need)
@@ -145,9 +145,11 @@ def match_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
             F.col("a.place").alias("a"), F.col("b.place").alias("b"), F.lit(False).alias("is_hint"))
 
     # A near copy mostly resembles the first line at a word or one just before it. Then these alone are tried.
-    same_word, line = Window.partitionBy("word").orderBy("place"), F.struct("place", "n", "parity")
+    # All uses of ``met`` by word read the same columns, so that Spark shuffles it once.
+    same_word, line = Window.partitionBy("word").orderBy("place"), F.struct("place", "n", "parity", "at")
     around = F.array(F.first(line).over(same_word), *(F.lag(line, k).over(same_word) for k in (1, 2, 3)))
-    hints = F.filter("around", lambda x: (x["place"] < F.col("place")) & may_be_similar(F.col("n"), x["n"], F.col("parity"), x["parity"]))
+    hints = F.filter("around", lambda x: (x["place"] < F.col("place")) & may_be_similar(F.col("n"), x["n"], F.col("parity"), x["parity"])
+                     & (F.least(F.col("n") - F.col("at"), x["n"] - x["at"]) >= _least_overlap(F.col("n") + x["n"], similarity)))
     hinted = met.withColumn("around", around).withColumn("hints", hints).drop("around")
     tried = hinted.where(F.size("hints") > 0).select(F.explode("hints.place").alias("a"), F.col("place").alias("b"), F.lit(True).alias("is_hint"))
     pairs = store.write_and_read(
@@ -155,7 +157,8 @@ def match_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     found = _similar(lines, pairs, similarity, store)
 
     # Lines whose hints were wrong are compared with all lines before them after all.
-    misled = pairs.where("is_hint").select(F.col("b").alias("place")).distinct().join(found.select(F.col("b").alias("place")), "place", "left_anti")
+    misled = store.write_and_read(pairs.where("is_hint").select(F.col("b").alias("place")).distinct().join(
+        found.select(F.col("b").alias("place")), "place", "left_anti"), "llm/misled_places")
     again = store.write_and_read(met.join(misled, "place"), "llm/misled_lines")
     late = _similar(lines, all_before(again).select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), similarity, store)
     matches = found.unionByName(late).groupBy(F.col("b").alias("later")).agg(F.min("a").alias("match"))
