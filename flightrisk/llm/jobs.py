@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes and when, in reading order."""
     docs = _table(spark, folder, "documents")
     sizes = TableStore(spark).write_and_read(
-        docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.lit(0).alias("tie")), "llm/sizes")
+        docs.select("doc_id", "source", count_words(F.col("text")).alias("size"), F.xxhash64("text").alias("tie")), "llm/sizes")
     return mixing.mix(sizes, mixing.source_targets(sizes)).select(
         "doc_id", "size", "source_size", "target", "taken", "position", "repeat_position"
     ).orderBy(F.col("position").asc_nulls_last(), "doc_id")

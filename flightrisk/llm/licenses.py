@@ -159,6 +159,10 @@ _add_notices()
 _BREAK = re.compile(r"[\n\r]|[.!?;][\"'”’)\]]*(?:\s|$)")
 
 
+#: The no-endorsement sentence names whoever holds the copyright; the known one says "the copyright holder".
+_HOLDER = re.compile(r"(neither\W+the\W+name\W+of\W+)[^.;]{1,200}?(\W+nor\W+the\W+names\W+of\W+its\W+contributors)")
+
+
 class SentenceFinder:
     """Finds known sentences in texts by walking a tree of their words."""
 
@@ -181,6 +185,8 @@ class SentenceFinder:
         place the longest counts, and the search goes on behind it.
         """
         text = (text or "").lower()
+        if "neither" in text:
+            text = _HOLDER.sub(r"\1the copyright holder\2", text)
         if not any(word in text for word in self.rare):
             return []
         words = list(_WORD.finditer(text))

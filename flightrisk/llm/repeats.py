@@ -13,7 +13,6 @@ as deliveries of one document, none earlier than the other.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 

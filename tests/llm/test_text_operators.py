@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flightrisk.llm import (
-    components, decontamination, language, licenses, lines, mixing, quality, repeats, sharding, simhash, tokens,
+    components, decontamination, jobs, language, licenses, lines, mixing, quality, repeats, sharding, simhash, tokens,
 )
 
 
@@ -218,6 +218,25 @@ def test_licences(spark):
     assert got == {1: ["MIT"], 2: ["MIT"], 3: [], 4: ["Apache-2.0"], 8: ["CC-BY-NC-4.0"], 9: ["Proprietary"]}
 
 
+def test_any_holder_may_be_named_in_the_endorsement_clause():
+    """The usual third clause under made-up and well-known holders."""
+    find = licenses.SentenceFinder(licenses.SENTENCES).find
+    clause = licenses.SENTENCES["bsd_endorse"]
+    for holder in ("the copyright holder", "the University", "Some Company, Inc", "the <organization>"):
+        assert find(f"3. {clause.replace('the copyright holder', holder)}.".replace("3. ", "")) == ["bsd_endorse"]
+    assert find("neither the name of the game nor its rules matter. nothing else") == []
+
+
+def test_mix_does_not_depend_on_row_order(spark, tmp_path):
+    """Repeated ids with texts of different sizes."""
+    rows = [(i % 5, "w " * (i + 1), f"s{i % 2}") for i in range(40)]
+    results = []
+    for name, order in (("a", rows), ("b", rows[::-1]), ("c", rows[7:] + rows[:7])):
+        spark.createDataFrame(order, "doc_id long, text string, source string").write.parquet(str(tmp_path / name / "documents.parquet"))
+        results.append(sorted(map(tuple, jobs.mix_sources(spark, str(tmp_path / name)).select("doc_id", "size", "target", "taken").collect())))
+    assert results[0] == results[1] == results[2]
+
+
 def test_notices_between_open_lines_are_found():
     """Made-up files whose notices follow lines without a full stop."""
     find = licenses.SentenceFinder(licenses.SENTENCES).find
