@@ -86,6 +86,14 @@ SELECT model, row_id, load_ts, arg_max(score, scored_at) FILTER (WHERE scored_at
   max(scored_at) FILTER (WHERE scored_at <= load_ts) AS scored_at, count(*) FILTER (WHERE scored_at > load_ts) AS n_later
 FROM s JOIN (SELECT DISTINCT row_id, load_ts FROM flights) f USING (row_id) GROUP BY ALL"""
 
+FORECAST_QUALITY = f"""
+WITH s AS (SELECT DISTINCT model, row_id, score, scored_at FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+f AS (SELECT DISTINCT row_id, load_ts, CASE WHEN {nan_null('ARR_DELAY')} >= 180 THEN 1 ELSE 0 END AS y FROM flights WHERE {nan_null('ARR_DELAY')} IS NOT NULL),
+l AS (SELECT model, load_ts, y, score FROM s JOIN f USING (row_id) WHERE scored_at <= load_ts AND scored_at >= load_ts - INTERVAL 8760 HOURS
+  QUALIFY row_number() OVER (PARTITION BY model, row_id ORDER BY scored_at DESC) = 1)
+SELECT model, CAST(date_trunc('month', load_ts) AS DATE) AS month, count(*) AS n_flights, count(*) FILTER (WHERE y = 1) AS n_delayed,
+  avg(score) AS mean_score, avg(y) AS observed_rate, avg((score - y) ** 2) AS brier_score FROM l GROUP BY ALL"""
+
 STATEMENTS = {
     "carrier_route_paradox": CARRIER_ROUTE_PARADOX,
     "rate_revisions": RATE_REVISIONS,
@@ -95,4 +103,5 @@ STATEMENTS = {
     "validated_thresholds": VALIDATED_THRESHOLDS,
     "claim_backtest": CLAIM_BACKTEST,
     "forecast_scores": FORECAST_SCORES,
+    "stream_forecast_quality": FORECAST_QUALITY,
 }

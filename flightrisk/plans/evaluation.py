@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import confidence
 from ..operators import metrics as M
 from ..sources.flights import read_table
 from ..sources.store import TableStore
@@ -89,6 +90,15 @@ def observed_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def metric_confidence(spark: SparkSession, base_dir: str, resamples: int = 512, seed: int = 42) -> DataFrame:
+    """How sure the ranking of the models is: intervals of average precision and of the gap to the best model."""
+    store, log = TableStore(spark), read_table(spark, base_dir, "model_scores")
+    cells = store.write_and_read(
+        confidence.into_cells(M.labelled_scores(log, flights(spark, base_dir)), log.count()), "score_cells")
+    return confidence.metric_confidence(
+        store.write_and_read(confidence.resampled_precision(cells, resamples, seed), "resampled_precision"))
+
+
 def evaluate_scores(spark: SparkSession, scores: DataFrame, flights_df: DataFrame, store: TableStore | None = None) -> DataFrame:
     """Score table + flights -> evaluation summary; writes the comparison,
     threshold and per-carrier reports. The labelled scores are written once

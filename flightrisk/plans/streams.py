@@ -68,3 +68,11 @@ def incremental_clean_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_carrier_monthly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compensable-delay rate per carrier and month over all deliveries, earlier months corrected."""
     return flows.monthly_rates(_merged(spark, base_dir))
+
+
+def stream_forecast_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast quality of every model by month, over all scores and flight outcomes that have landed."""
+    scores, outcomes = _landing(base_dir, "model_scores"), _landing(base_dir, "flights")
+    target = TableStore(spark).table_dir(_name("forecasts", f"{scores} {outcomes}"))
+    flows.match_stream(_stream(spark, scores), _stream(spark, outcomes), target).awaitTermination()
+    return flows.forecast_quality(flows.read_sink(spark, target))

@@ -122,6 +122,39 @@ def score_stream(stream: DataFrame, target: str, available_now: bool = True) ->
     return _sink(stream.select("model", "row_id", "score", "scored_at"), target, available_now)
 
 
+def match_stream(
+    scores: DataFrame, flights: DataFrame, target: str, max_age_days: int = 365, lateness: str | None = None
+) -> StreamingQuery:
+    """Match both streams on ``row_id`` and append each flight record with every score that it could follow.
+
+    A score can be a forecast of the record if it was made before the record landed, at most
+    ``max_age_days`` earlier. Copies of a row are dropped before the join. By default the state keeps
+    all rows, so any order of arrival gives the same result. With ``lateness``, such as "10 days", rows that come later than
+    that after newer ones are ignored, and the state forgets what can no longer find a partner.
+    """
+    delay = nan_to_null("ARR_DELAY")
+    made = scores.where(F.col("score").isNotNull() & ~F.isnan("score")).select("model", "row_id", "score", "scored_at")
+    landed = flights.where(delay.isNotNull()).select(
+        F.col("row_id").alias("flight_id"), "load_ts", eligible(delay, DEFAULT_CLEANING.eligible_minutes).alias("label"))
+    made_key, landed_key = ["model", "row_id", "scored_at"], ["flight_id", "load_ts"]
+    if lateness:
+        made, landed = made.withWatermark("scored_at", lateness), landed.withWatermark("load_ts", lateness)
+    age = F.expr(f"INTERVAL {int(max_age_days) * 24} HOURS")
+    pairs = made.dropDuplicates(made_key).join(
+        landed.dropDuplicates(landed_key),
+        (F.col("row_id") == F.col("flight_id")) & (F.col("scored_at") <= F.col("load_ts"))
+        & (F.col("scored_at") >= F.col("load_ts") - age))
+    return _sink(pairs.select("model", "row_id", "score", "scored_at", "load_ts", "label"), target)
+
+
+def forecast_quality(pairs: DataFrame) -> DataFrame:
+    """Per model and month of landing: how far the last forecast of each flight was from what happened."""
+    last = pairs.groupBy("model", "row_id", "load_ts", "label").agg(F.max_by("score", "scored_at").alias("score"))
+    return last.groupBy("model", F.trunc("load_ts", "month").alias("month")).agg(
+        F.count("*").alias("n_flights"), F.count_if(F.col("label") == 1).alias("n_delayed"), F.avg("score").alias("mean_score"),
+        F.avg("label").alias("observed_rate"), F.avg((F.col("score") - F.col("label")) ** 2).alias("brier_score"))
+
+
 def latest_scores_view(log: DataFrame) -> DataFrame:
     """Per (model, row_id) the score of the latest scored_at; copies of a row
     change nothing, so the result is independent of order and replays."""

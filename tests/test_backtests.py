@@ -10,6 +10,7 @@ import pytest
 from flightrisk.operators import backtest, monitoring
 from flightrisk.plans import backtests
 from flightrisk.plans import monitoring as jobs
+from flightrisk.plans import streams
 from flightrisk.plans.backtest_sql import STATEMENTS
 from frames import assert_frames_match, duck_for
 
@@ -22,6 +23,7 @@ JOBS = {
     "validated_thresholds": backtests.validated_thresholds,
     "claim_backtest": backtests.claim_backtest,
     "forecast_scores": backtests.forecast_scores,
+    "stream_forecast_quality": streams.stream_forecast_quality,
 }
 
 

@@ -59,3 +59,24 @@ def test_empty_delivery_gives_an_empty_table(spark):
     _deliver(spark, folder, "flights", [], FLIGHTS)
     assert os.path.isdir(f"{folder}/flights.parquet")
     assert streams.incremental_clean_merge(spark, folder).count() == 0
+
+
+def test_forecasts_are_matched_in_any_order_of_arrival(spark):
+    from datetime import datetime
+
+    folder, day = tempfile.mkdtemp(prefix="landing-"), lambda d, year=2024: datetime(year, 1, d)
+    scores = "model string, row_id bigint, score double, scored_at timestamp"
+    flights = "row_id bigint, ARR_DELAY double, load_ts timestamp"
+    _deliver(spark, folder, "flights", [(1, 200.0, day(9)), (2, 5.0, day(9)), (4, None, day(9))], flights)
+    _deliver(spark, folder, "model_scores", [("m", 1, 0.5, day(5)), ("m", 1, 0.9, day(10)), ("m", 3, 0.25, day(1)),
+                                             ("m", 2, 0.9, day(1, 2022)), ("m", 2, float("nan"), day(8)), ("m", 4, 0.1, day(1))], scores)
+
+    def found() -> list[tuple]:
+        return [tuple(r)[2:] for r in streams.stream_forecast_quality(spark, folder).collect()]
+
+    assert found() == [(1, 1, 0.5, 1.0, 0.25)]
+    assert found() == [(1, 1, 0.5, 1.0, 0.25)]  # nothing new
+    # A flight lands after its score, a better forecast and copies of old rows arrive late.
+    _deliver(spark, folder, "flights", [(3, 0.0, day(9)), (1, 200.0, day(9))], flights)
+    _deliver(spark, folder, "model_scores", [("m", 1, 0.75, day(9)), ("m", 1, 0.5, day(5))], scores)
+    assert found() == [(2, 1, 0.5, 0.5, 0.0625)]
