@@ -7,8 +7,8 @@ window just the one with the smallest hash is checked: equal passages choose the
 same one, so nothing is missed while most windows never leave their task.
 
 Windows are compared by 64-bit hashes of their words. Rows without a doc_id are
-never earlier than others and are kept whole; rows sharing a doc_id are treated
-as deliveries of one document, none earlier than the other.
+never earlier than others and are kept whole. Rows sharing a doc_id are deliveries of
+one document: windows are ordered by their place alone, and each text loses its own repeats.
 """
 
 from __future__ import annotations
@@ -56,7 +56,15 @@ def anchors(half: np.ndarray, window: int) -> np.ndarray:
 
 
 #: What neighbouring rows share comes first and what differs last, so that shuffled rows compress well.
-_WINDOWS = "doc_id bigint, sure boolean, hash bigint, start int"
+_WINDOWS = "doc_id bigint, sure boolean, hash bigint, start bigint"
+#: The lower half of a full window's ``start`` is its place, the upper half tells texts with one doc_id apart.
+_PLACE = (1 << 32) - 1
+
+
+def _text_tag(text: str | None) -> int:
+    import xxhash
+
+    return (xxhash.xxh32_intdigest((text or "").encode()) >> 1) << 32
 
 
 def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.ndarray], earlier_only: bool) -> pd.DataFrame:
@@ -101,17 +109,19 @@ def _anchor_rows(window: int):
 def _window_rows(window: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, starts, hashes = [], [], []
+            ids, starts, hashes, tags = [], [], [], []
             for doc_id, text, repeated in zip(batch["doc_id"], batch["text"], batch["starts"]):
                 if repeated is None:
                     continue
-                half = window_hashes(text.encode().split(), window // 2)
+                half = window_hashes((text or "").encode().split(), window // 2)
                 at = np.flatnonzero(np.isin(anchors(half, window), repeated)) if len(half) > window // 2 else np.empty(0, np.int64)
                 ids.append(np.full(len(at), doc_id, np.int64))
                 starts.append(at)
                 hashes.append(_join(half[at], half[at + window // 2]))
+                tags.append(np.full(len(at), _text_tag(text), np.int64))
             if ids:
-                yield _spread(hashes, ids, starts, earlier_only=True)
+                found = _spread(hashes, ids, starts, earlier_only=True)
+                yield found.assign(start=found["start"] + np.concatenate(tags))
 
     return rows
 
@@ -120,7 +130,7 @@ def _repeated(windows: DataFrame, earlier_only: bool) -> DataFrame:
     """Starts, by document, of windows that also occur elsewhere, or only of those that also occur earlier."""
     equal, place = Window.partitionBy("hash"), F.struct("doc_id", "start")
     if earlier_only:
-        repeats = F.rank().over(equal.orderBy("doc_id", "start")) > 1
+        repeats = F.rank().over(equal.orderBy("doc_id", F.col("start").bitwiseAND(_PLACE))) > 1
     else:
         repeats = F.min(place).over(equal) != F.max(place).over(equal)
     return windows.select("doc_id", "start", (F.col("sure") | repeats).alias("repeats")).where("repeats").groupBy("doc_id").agg(
@@ -128,8 +138,9 @@ def _repeated(windows: DataFrame, earlier_only: bool) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id, starts``: the word positions at which a window starts that also starts earlier.
+    """``doc_id, starts``: where windows start that also start earlier.
 
+    The lower 32 bits of a start are a word position, the upper ones the text's tag.
     ``window`` must be even. Documents without such a window have no row.
     """
     texts = docs.select("doc_id", "text")
@@ -153,9 +164,11 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 words = (text or "").encode().split()
                 keep = np.ones(len(words), bool)
                 if starts is not None:
+                    starts = np.asarray(starts)
+                    starts = starts[starts & ~_PLACE == _text_tag(text)] & _PLACE
                     edge = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edge, starts, 1)
-                    np.add.at(edge, np.asarray(starts) + window, -1)
+                    np.add.at(edge, starts + window, -1)
                     keep = edge.cumsum()[:-1] == 0
                 rows.append((len(words), int((~keep).sum()), b" ".join(compress(words, keep)).decode()))
             out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])

@@ -134,6 +134,15 @@ def test_repeated_passages_are_removed(docs, texts, window):
     assert got == removed_by_hand(texts, window)
 
 
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, texts):
+    """Made-up deliveries: one id with a short and a long text, both with passages seen earlier."""
+    passage, other = (" ".join(f"{c}{i}" for i in range(25)) for c in "pq")
+    rows = [(1, passage), (2, other), (7, f"x y z {passage} end"), (7, other), (7, "short"), (7, None), (9, f"a {passage}")]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert sorted((r["doc_id"], r["n_removed"], r["kept"]) for r in got) == sorted([
+        (1, 0, passage), (2, 0, other), (7, 25, "x y z end"), (7, 25, ""), (7, 0, "short"), (7, 0, ""), (9, 25, "a")])
+
+
 def test_window_hashes_tell_sequences_apart():
     w = [str(i % 7).encode() for i in range(50)]
     for length in (1, 2, 5, 10, 20):
@@ -357,6 +366,20 @@ def test_every_prefix_count_is_exact(text):
         assert total == len(counter.pieces.encode(text[:at]))
     if text:
         assert counter.ends(text)[0][-1] == len(text)
+    for limit in (0, 1, 5, 12):
+        # The empty text has no tokens, and every other one is counted by the model itself.
+        fits = max(k for k in range(len(text) + 1) if len(counter.pieces.encode(text[:k])) <= limit)
+        assert counter.fitting(text, limit) == (len(counter.pieces.encode(text)), fits)
+
+
+def test_long_runs_without_a_space_are_cut_inside(model):
+    counter, rng = tokens.prefix_counts(model), random.Random(4)
+    for alphabet in ("漢字かな交じり文です。", "abcdefghijklmnopqrstuvwxyz0123456789+/", "aaaab", "thequickbrownfoxing"):
+        run = "".join(rng.choice(alphabet) for _ in range(3000))
+        n, fits = counter.fitting(f"start {run}", 500)
+        assert n == len(counter.pieces.encode(f"start {run}")) and fits > 100
+        near = range(fits - 20, fits + 60)
+        assert fits == max(k for k in near if len(counter.pieces.encode(f"start {run}"[:k])) <= 500)
 
 
 def test_benchmark_items_are_found(spark):
