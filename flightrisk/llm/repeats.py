@@ -57,14 +57,15 @@ def anchors(half: np.ndarray, window: int) -> np.ndarray:
 
 #: What neighbouring rows share comes first and what differs last, so that shuffled rows compress well.
 _WINDOWS = "doc_id bigint, sure boolean, hash bigint, start bigint"
-#: The lower half of a full window's ``start`` is its place, the upper half tells texts with one doc_id apart.
+#: The lower half of a full window's ``start`` is its place. The upper half tells texts that share a doc_id apart;
+#: it is zero for all others, because tags would make the shuffled windows a fifth larger.
 _PLACE = (1 << 32) - 1
 
 
 def _text_tag(text: str | None) -> int:
     import xxhash
 
-    return (xxhash.xxh32_intdigest((text or "").encode()) >> 1) << 32
+    return (xxhash.xxh32_intdigest((text or "").encode()) >> 1 | 1) << 32
 
 
 def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.ndarray], earlier_only: bool) -> pd.DataFrame:
@@ -110,7 +111,7 @@ def _window_rows(window: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, starts, hashes, tags = [], [], [], []
-            for doc_id, text, repeated in zip(batch["doc_id"], batch["text"], batch["starts"]):
+            for doc_id, text, repeated, shared in zip(batch["doc_id"], batch["text"], batch["starts"], batch["shared"].eq(True)):
                 if repeated is None:
                     continue
                 half = window_hashes((text or "").encode().split(), window // 2)
@@ -118,7 +119,7 @@ def _window_rows(window: int):
                 ids.append(np.full(len(at), doc_id, np.int64))
                 starts.append(at)
                 hashes.append(_join(half[at], half[at + window // 2]))
-                tags.append(np.full(len(at), _text_tag(text), np.int64))
+                tags.append(np.full(len(at), _text_tag(text) if shared else 0, np.int64))
             if ids:
                 found = _spread(hashes, ids, starts, earlier_only=True)
                 yield found.assign(start=found["start"] + np.concatenate(tags))
@@ -146,7 +147,8 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     texts = docs.select("doc_id", "text")
     half = _repeated(texts.where("doc_id is not null").mapInPandas(_anchor_rows(window), _WINDOWS), earlier_only=False)
     # A left join reads texts just as remove_repeats does, so both share one shuffle of them.
-    full = texts.join(half, "doc_id", "left").mapInPandas(_window_rows(window), _WINDOWS)
+    shared = texts.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared"))
+    full = texts.join(half.join(shared, "doc_id", "full"), "doc_id", "left").mapInPandas(_window_rows(window), _WINDOWS)
     return _repeated(full, earlier_only=True)
 
 
@@ -165,7 +167,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 keep = np.ones(len(words), bool)
                 if starts is not None:
                     starts = np.asarray(starts)
-                    starts = starts[starts & ~_PLACE == _text_tag(text)] & _PLACE
+                    if (starts > _PLACE).any():
+                        starts = starts[starts & ~_PLACE == _text_tag(text)] & _PLACE
                     edge = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edge, starts, 1)
                     np.add.at(edge, starts + window, -1)
