@@ -56,9 +56,10 @@ def anchors(half: np.ndarray, window: int) -> np.ndarray:
 
 
 #: What neighbouring rows share comes first and what differs last, so that shuffled rows compress well.
-_WINDOWS = "doc_id bigint, sure boolean, hash bigint, start bigint"
-#: The lower half of a full window's ``start`` is its place. The upper half tells texts that share a doc_id apart;
-#: it is zero for all others, because tags would make the shuffled windows a fifth larger.
+#: The lowest bit of ``flags`` marks windows already known to repeat. The upper half tells texts that share a
+#: doc_id apart; it is zero for all others, because tags would make the shuffled windows a fifth larger.
+_WINDOWS = "doc_id bigint, flags bigint, hash bigint, start int"
+#: Windows found to repeat have the place in the lower half of ``starts`` and the tag in the upper one.
 _PLACE = (1 << 32) - 1
 
 
@@ -69,7 +70,7 @@ def _text_tag(text: str | None) -> int:
 
 
 def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.ndarray], earlier_only: bool) -> pd.DataFrame:
-    """Windows of one batch, those already known to repeat marked ``sure``.
+    """Windows of one batch, those already known to repeat marked in ``flags``.
 
     Only the first of equal windows keeps the hash by which windows of all batches meet.
     The others, whose verdict is known, get one by their place, so a passage in very many documents
@@ -86,7 +87,7 @@ def _spread(hashes: list[np.ndarray], ids: list[np.ndarray], starts: list[np.nda
         sure[first[later[order]]] = True
     own = _join(doc.astype(np.uint64), start.astype(np.uint64) >> np.uint64(10)).view(np.int64)
     # Rows stay in document order, which compresses well.
-    return pd.DataFrame({"doc_id": doc, "sure": sure, "hash": np.where(later, own, h), "start": start})
+    return pd.DataFrame({"doc_id": doc, "flags": sure.astype(np.int64), "hash": np.where(later, own, h), "start": start})
 
 
 def _anchor_rows(window: int):
@@ -122,7 +123,7 @@ def _window_rows(window: int):
                 tags.append(np.full(len(at), _text_tag(text) if shared else 0, np.int64))
             if ids:
                 found = _spread(hashes, ids, starts, earlier_only=True)
-                yield found.assign(start=found["start"] + np.concatenate(tags))
+                yield found.assign(flags=found["flags"] + np.concatenate(tags))
 
     return rows
 
@@ -131,11 +132,12 @@ def _repeated(windows: DataFrame, earlier_only: bool) -> DataFrame:
     """Starts, by document, of windows that also occur elsewhere, or only of those that also occur earlier."""
     equal, place = Window.partitionBy("hash"), F.struct("doc_id", "start")
     if earlier_only:
-        repeats = F.rank().over(equal.orderBy("doc_id", F.col("start").bitwiseAND(_PLACE))) > 1
+        repeats = F.rank().over(equal.orderBy("doc_id", "start")) > 1
     else:
         repeats = F.min(place).over(equal) != F.max(place).over(equal)
-    return windows.select("doc_id", "start", (F.col("sure") | repeats).alias("repeats")).where("repeats").groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"))
+    start = F.col("start") + F.col("flags").bitwiseAND(~_PLACE)
+    return windows.select("doc_id", "flags", "start", repeats.alias("repeats")).where("repeats or flags & 1 = 1").groupBy("doc_id").agg(
+        F.collect_list(start).alias("starts"))
 
 
 def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
