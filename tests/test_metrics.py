@@ -93,3 +93,11 @@ def test_tuned_threshold_ignores_the_judged_labels(spark):
     got, other = (M.tuned_metrics(tuning, spark.createDataFrame(rows, schema)).first() for rows in (judged, flipped))
     assert got.threshold == other.threshold == 0.6
     assert (got.precision, got.recall) == (0.5, 0.5)
+
+
+def test_scored_flights_keep_every_shuffle_partition(spark):
+    scores = spark.range(500).selectExpr("'a' as model", "id as row_id", "0.5D as score", "timestamp_seconds(id) as scored_at")
+    flights = spark.range(500).selectExpr("id as row_id", "1.0D as DISTANCE")
+    rows = M.scored_flights(scores, flights, ["DISTANCE"])
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert rows.count() == 500
