@@ -97,6 +97,28 @@ def test_tree_attributions_match_brute_force():
         assert phi[r].sum() == pytest.approx(cond_exp(x[r], {0, 1, 2, 3}), abs=1e-12)
 
 
+def test_attributions_of_many_rows_are_exact_and_shared_out(spark, monkeypatch, tmp_path):
+    import numpy as np
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    from flightrisk.operators import explain
+    from flightrisk.operators.models import score
+
+    monkeypatch.setattr(explain, "ROWS_PER_TASK", 500, raising=False)
+    rows = spark.range(2000).coalesce(1).selectExpr("id as row_id", "rand(1) as x", "rand(2) as y").withColumn("label", F.expr("int(x * y > 0.2)"))
+    forest = RandomForestClassifier(labelCol="label", numTrees=3, maxDepth=8, seed=1)
+    path = str(tmp_path / "forest")
+    Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features"), forest]).fit(rows).write().save(path)
+    model = PipelineModel.load(path)
+    found = explain.tree_attributions(model, path, rows, "forest")
+    assert found.rdd.getNumPartitions() == 4
+    total = {r.row_id: sum(r.phi) + r.expected_value for r in found.collect()}
+    want = {r.row_id: r.p_delay for r in score(model, rows).select("row_id", "p_delay").collect()}
+    assert total == pytest.approx(want, abs=1e-9) and np.ptp(list(want.values())) > 0.5
+
+
 def test_saved_models_are_judged_at_thresholds_from_validation(spark, sf_small):
     from flightrisk.operators import models as fitted
     from flightrisk.plans import common, features, models
