@@ -30,8 +30,8 @@ SINGLE = BUCKETS // 2
 UNITS = 24
 #: Words with at least this share of all occurrences are sent to every task; there cannot be more than 2^18.
 FREQUENT = 2.0**-18
-#: Each round trains on this share of the training documents.
-SHARE, ROUNDS = 24, 2
+#: Each round trains on its own part of the training documents, and all rounds together on every one.
+ROUNDS = 4
 
 SHAPES = {
     "inputs": (BUCKETS, 3 * UNITS), "state": (UNITS, 3 * UNITS), "gates": (3 * UNITS,), "classes": (UNITS, CLASSES),
@@ -293,10 +293,10 @@ def _groups(batches: Iterator[pd.DataFrame], most: int = 1 << 23) -> Iterator[pd
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Fit the network to ``text`` of ``docs``, on a 24th of the documents in each of two rounds.
+    """Fit the network to ``text`` of all ``docs``, each document in one of the rounds.
 
     In a round every task trains on its own documents, and the results are averaged by their
-    number of words, so the work and what is learned from grow with the corpus.
+    number of words.
     """
     context = docs.sparkSession.sparkContext
     flat, known = first_weights(vocabulary.bucket_tokens), context.broadcast(vocabulary)
@@ -311,7 +311,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
             if size:
                 yield pd.DataFrame({"weights": [weights.tobytes()], "size": [size]})
 
-        part = F.pmod(F.xxhash64("text"), F.lit(SHARE)) == turn
+        part = F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn
         fitted = docs.where(part).select("text").mapInPandas(learn, "weights binary, size bigint").rdd
         total, size = fitted.map(lambda r: (np.frombuffer(r["weights"], np.float32) * np.float64(r["size"]), r["size"])).treeAggregate(
             (0.0, 0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]))

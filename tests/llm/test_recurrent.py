@@ -71,6 +71,13 @@ def test_word_order_is_learned(spark):
     assert unseen[0] > 0.8 * unseen[1]
 
 
+def test_every_training_document_teaches_the_network(spark):
+    for text in ("one two three", "four five six", "seven eight nine"):
+        table = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+        vocabulary = R.learn_vocabulary(R.count_words(table, F.lit(True)), 1)
+        assert (R.train(table, vocabulary) != R.first_weights(vocabulary.bucket_tokens)).any(), text
+
+
 def test_empty_table_and_no_training_documents(spark, no_docs, docs):
     assert R.score_documents(no_docs, F.lit(True)).count() == 0
     r = R.score_documents(docs.where("doc_id in (87, 89)"), F.lit(False)).orderBy("doc_id").collect()
