@@ -61,6 +61,15 @@ def test_early_stopping_follows_average_precision(spark, noisy):
     assert average_precision(p, labels) > 0.6
 
 
+def test_trees_are_fitted_on_all_cores(spark):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id as row_id", "rand(1) as x", "int(id % 9 = 0) as is_eu261_eligible")
+    prep = PipelineModel(stages=[VectorAssembler(inputCols=["x"], outputCol="features")])
+    cores = spark.sparkContext.defaultParallelism
+    encoded = ML.encode(prep, rows, ML.class_weights(rows).first().asDict(), "spread", TableStore(spark))
+    assert encoded.rdd.getNumPartitions() == min(cores, 4) and encoded.count() == 20_000
+    assert [ML.fitting_tasks(n, 12) for n in (0, 4_000, 40_000, 4e6, 4e7)] == [1, 1, 8, 12, 80]
+
+
 def test_one_failure_does_not_stop_the_suite(spark, noisy):
     train, val = noisy
     prep = PipelineModel(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features")])
