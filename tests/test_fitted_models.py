@@ -70,6 +70,10 @@ def test_trees_are_fitted_on_all_cores(spark):
     assert [ML.fitting_tasks(n, 12) for n in (0, 4_000, 40_000, 4e6, 4e7)] == [1, 1, 8, 12, 80]
 
 
+def test_forest_remembers_the_node_of_each_row():
+    assert ML.estimators(SMALL, 1.0)["random_forest"].getCacheNodeIds()
+
+
 def test_one_failure_does_not_stop_the_suite(spark, noisy):
     train, val = noisy
     prep = PipelineModel(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="features")])
