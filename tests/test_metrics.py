@@ -101,3 +101,12 @@ def test_scored_flights_keep_every_shuffle_partition(spark):
     rows = M.scored_flights(scores, flights, ["DISTANCE"])
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
     assert rows.count() == 500
+
+
+def test_scored_flights_get_more_partitions_for_more_rows(spark, monkeypatch):
+    from flightrisk.operators import joins
+
+    monkeypatch.setattr(joins, "ROWS_PER_PARTITION", 50)
+    scores = spark.range(500).selectExpr("'a' as model", "id as row_id", "0.5D as score", "timestamp_seconds(id) as scored_at")
+    rows = M.scored_flights(scores, spark.range(500).selectExpr("id as row_id", "1.0D as DISTANCE"), ["DISTANCE"])
+    assert rows.rdd.getNumPartitions() == 20 and rows.count() == 500
