@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_COSTS
 from ..functions.dates import parse_flight_date
 from .features import route_key
-from .joins import bounded_broadcast, checked_broadcast
+from .joins import bounded_broadcast, checked_broadcast, partitions_for
 from .metrics import confusion_matrix, cumulative_counts, labelled_scores, optimal_threshold, ratio_or_zero
 from .value import flight_values
 
@@ -52,13 +52,22 @@ def claim_backtest(scored: DataFrame) -> DataFrame:
     return months.withColumn("cumulative_profit", F.sum("realised_profit").over(so_far))
 
 
+def score_counts(validation: DataFrame) -> DataFrame:
+    """Label rate and number of rows of each model's distinct scores.
+
+    The isotonic fit sorts every partition in memory, so their number follows the rows.
+    """
+    counts = validation.groupBy("model", "score").agg(F.avg("label").alias("rate"), F.count("*").cast("double").alias("weight"))
+    return counts.repartition(partitions_for(validation), "score")
+
+
 def calibrate(validation: DataFrame, scored: DataFrame) -> DataFrame:
     """Add ``p_calibrated``: the non-decreasing function of score closest to the labels of ``validation``.
 
     It is fitted per model by pooling adjacent violators on distinct scores, runs straight
     between neighbouring scores and stays level outside them. A model without validation rows gives null.
     """
-    counts = validation.groupBy("model", "score").agg(F.avg("label").alias("rate"), F.count("*").cast("double").alias("weight"))
+    counts = score_counts(validation)
     fit = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="weight", predictionCol="p_calibrated")
     parts = []
     for model, has_rows in scored.select("model").distinct().join(

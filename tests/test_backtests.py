@@ -75,3 +75,11 @@ def test_a_reversal_is_found(spark):
     clean = spark.createDataFrame(flights, "airline_code string, origin string, destination string, is_eu261_eligible int")
     row = monitoring.carrier_route_gaps(clean).first()
     assert row.crude_gap > 0 > row.adjusted_gap and row.is_reversed and row.n_routes == 2
+
+
+def test_calibration_sorts_a_bounded_number_of_scores_at_once(spark, monkeypatch):
+    from flightrisk.operators import backtest, joins
+
+    monkeypatch.setattr(joins, "ROWS_PER_PARTITION", 50)
+    counts = backtest.score_counts(spark.range(500).selectExpr("'a' as model", "id / 1000 as score", "int(id % 2) as label"))
+    assert counts.rdd.getNumPartitions() == 10 and counts.count() == 500
