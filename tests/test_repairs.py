@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from flightrisk.operators import metrics, profile
+from flightrisk.operators import joins, metrics, profile
 from flightrisk.operators.cleaning import clean_flights
 from flightrisk.plans import cleaning, models
 from flightrisk.sources.flights import scan_flights
@@ -63,3 +63,11 @@ def test_carrier_filter_reaches_the_files_when_audited(spark, sf_small):
     cleaned = clean_flights(spark.read.parquet(f"{sf_small}/flights.parquet"), audit=audit)
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert "AIRLINE_CODE" in plan.split("PushedFilters:")[1].split("ReadSchema")[0]
+
+
+def test_clean_table_is_written_by_more_tasks_for_more_flights(spark, sf_small, new_store, monkeypatch):
+    raw = spark.read.parquet(f"{sf_small}/flights.parquet")
+    monkeypatch.setattr(joins, "ROWS_PER_PARTITION", 100)
+    stored = cleaning.build_clean_table(spark, raw)
+    assert len(stored.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(stored.collect(), key=lambda r: r["row_id"]) == sorted(clean_flights(raw).collect(), key=lambda r: r["row_id"])
