@@ -60,53 +60,63 @@ def first_weights(bucket_counts: np.ndarray, seed: int = 3) -> np.ndarray:
     return flat
 
 
-def step(w: Weights, seen: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Next state of each lane after the bucket ``seen``, then what the gradient needs."""
-    own, past = w["inputs"][seen], h @ w["state"]
-    own += w["gates"]
+def step(w: Weights, own: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Next state of each lane after its inputs ``own``, then both gates, the new part and what the past adds to it."""
+    past = h @ w["state"]
     gate = own[:, :2 * UNITS] + past[:, :2 * UNITS]
     gate *= 0.5
     np.tanh(gate, out=gate)
     gate += 1
     gate *= 0.5
-    reset, keep = gate[:, :UNITS], gate[:, UNITS:]
-    new = reset * past[:, 2 * UNITS:]
+    new = gate[:, :UNITS] * past[:, 2 * UNITS:]
     new += own[:, 2 * UNITS:]
     np.tanh(new, out=new)
     after = h - new
-    after *= keep
+    after *= gate[:, UNITS:]
     after += new
-    return after, reset, keep, new, past[:, 2 * UNITS:]
+    return after, gate, new, past[:, 2 * UNITS:]
+
+
+def _less_row_max(z: np.ndarray) -> None:
+    """Subtract each row's largest value; halving the width, a power of two, is faster than one pass by row."""
+    top = z
+    while top.shape[1] > 4:
+        half = top.shape[1] // 2
+        top = np.maximum(top[:, :half], top[:, half:])
+    z -= top.max(axis=1, keepdims=True)
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
-    z -= z.max(axis=1, keepdims=True)
+    _less_row_max(z)
     np.exp(z, out=z)
-    z /= z.sum(axis=1, keepdims=True)
+    z /= (z @ np.ones(z.shape[1], z.dtype))[:, None]
     return z
 
 
 def _log_chance(z: np.ndarray, column: np.ndarray) -> np.ndarray:
     """Log softmax of each row at its ``column``."""
-    z -= z.max(axis=1, keepdims=True)
+    _less_row_max(z)
     at = z[np.arange(len(z)), column]
     np.exp(z, out=z)
     return at - np.log(z @ np.ones(z.shape[1], z.dtype))
 
 
-def _by_class(kind: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(kind, kind="stable")
-    ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for c in np.flatnonzero(np.diff(ends)):
-        yield int(c), order[ends[c]:ends[c + 1]]
+def _by_class(kind: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """Order of the rows by class, and where each class lies in it."""
+    order = np.argsort(kind.astype(np.uint8), kind="stable")
+    ends = np.append(0, np.cumsum(np.bincount(kind, minlength=CLASSES))).tolist()
+    return order, [(c, slice(ends[c], ends[c + 1])) for c in range(CLASSES) if ends[c] < ends[c + 1]]
 
 
 def log_chances(w: Weights, h: np.ndarray, bucket: np.ndarray) -> np.ndarray:
     """Natural log of the chance of each ``bucket`` in state ``h``."""
     kind, member = np.divmod(bucket, MEMBERS)
-    out = _log_chance(h @ w["classes"] + w["class_bias"], kind)
-    for c, rows in _by_class(kind):
-        out[rows] += _log_chance(h[rows] @ w["members"][c] + w["member_bias"][c], member[rows])
+    order, classes = _by_class(kind)
+    h, kind, member = h[order], kind[order], member[order]
+    found, out = _log_chance(h @ w["classes"] + w["class_bias"], kind), np.empty(len(h), h.dtype)
+    for c, rows in classes:
+        found[rows] += _log_chance(h[rows] @ w["members"][c] + w["member_bias"][c], member[rows])
+    out[order] = found
     return out
 
 
@@ -120,9 +130,10 @@ def lay_in_lanes(sizes: list[int], lanes: int) -> list[list[int]]:
     return [docs for _, _, docs in sorted(heap, key=lambda lane: (-lane[0], lane[1]))]
 
 
-def windows(docs: list[np.ndarray], lanes: int, steps: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``(target, seen, goes_on, doc)`` arrays of at most ``steps`` by the lanes still in use.
+def windows(docs: list[np.ndarray], lanes: int, steps: int, stretch: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
+    """``(target, seen, goes_on, doc)`` arrays of ``steps`` by the lanes still in use.
 
+    With ``stretch``, windows get longer when only the lanes of long documents are left, so that each holds as many words.
     A document begins after an end of document and with an empty state; a window goes on where
     the one before it stopped. ``doc`` is -1 beyond a lane's last word.
     """
@@ -131,24 +142,28 @@ def windows(docs: list[np.ndarray], lanes: int, steps: int) -> Iterator[tuple[np
         target, doc = np.concatenate([docs[d] for d in lane]), np.repeat(lane, [len(docs[d]) for d in lane])
         goes_on = np.append(0, doc[1:] == doc[:-1])
         laid.append((target, np.append(0, target[:-1]) * goes_on, goes_on, doc))
-    for at in range(0, len(laid[0][0]) if laid else 0, steps):
+    at, longest = 0, len(laid[0][0]) if laid else 0
+    while at < longest:
         used = [lane for lane in laid if len(lane[0]) > at]
-        shape = min(steps, len(laid[0][0]) - at), len(used)
+        shape = min(steps * len(laid) // len(used) if stretch else steps, longest - at), len(used)
         out = np.zeros(shape, np.int32), np.zeros(shape, np.int32), np.ones(shape, np.float32), np.full(shape, -1, np.int32)
         for i, lane in enumerate(used):
             for to, values in zip(out, lane):
-                part = values[at:at + steps]
+                part = values[at:at + shape[0]]
                 to[:len(part), i] = part
         yield out
+        at += shape[0]
 
 
 def score(flat: np.ndarray, docs: list[np.ndarray], lanes: int = 512, steps: int = 64) -> np.ndarray:
     """Natural log of the chance of each document's buckets."""
     w, total, h = unpack(flat), np.zeros(len(docs)), np.zeros((lanes, UNITS), np.float32)
-    for target, seen, goes_on, doc in windows(docs, lanes, steps):
+    for target, seen, goes_on, doc in windows(docs, lanes, steps, stretch=True):
         h, states = h[:target.shape[1]], []
-        for s, g in zip(seen, goes_on):
-            h = step(w, s, h * g[:, None])[0]
+        own = w["inputs"][seen]
+        own += w["gates"]
+        for x, g in zip(own, goes_on):
+            h = step(w, x, h * g[:, None])[0]
             states.append(h)
         real = doc >= 0
         total += np.bincount(doc[real], log_chances(w, np.stack(states)[real], target[real]), len(docs))
@@ -160,26 +175,42 @@ class _Adagrad:
         self.w, self.sums, self.rate = unpack(flat), unpack(np.full_like(flat, 1e-2)), rate
 
     def __call__(self, name: str, gradient: np.ndarray, at=slice(None)) -> None:
-        np.clip(gradient, -1, 1, out=gradient)
-        self.sums[name][at] += gradient * gradient
-        self.w[name][at] -= self.rate * gradient / np.sqrt(self.sums[name][at])
+        np.maximum(gradient, -1, out=gradient)
+        np.minimum(gradient, 1, out=gradient)
+        sums = self.sums[name][at] + gradient * gradient
+        self.sums[name][at] = sums
+        gradient *= self.rate
+        gradient /= np.sqrt(sums, out=sums)
+        self.w[name][at] -= gradient
 
 
 def _output_gradient(w: Weights, learn: _Adagrad, h: np.ndarray, bucket: np.ndarray) -> np.ndarray:
     """Update both softmax layers and return the gradient of the states."""
     kind, member = np.divmod(bucket, MEMBERS)
+    order, classes = _by_class(kind)
+    h, kind, member, each = h[order], kind[order], member[order], np.arange(len(h))
     error = _softmax(h @ w["classes"] + w["class_bias"])
-    error[np.arange(len(h)), kind] -= 1
+    error[each, kind] -= 1
     back = error @ w["classes"].T
-    for c, rows in _by_class(kind):
-        wrong = _softmax(h[rows] @ w["members"][c] + w["member_bias"][c])
-        wrong[np.arange(len(rows)), member[rows]] -= 1
-        back[rows] += wrong @ w["members"][c].T
-        learn("members", h[rows].T @ wrong, c)
-        learn("member_bias", wrong.sum(0), c)
+
+    wrong = np.empty((len(h), MEMBERS), h.dtype)
+    for c, rows in classes:
+        np.matmul(h[rows], w["members"][c], out=wrong[rows])
+        wrong[rows] += w["member_bias"][c]
+    _softmax(wrong)[each, member] -= 1
+    used = [c for c, _ in classes]
+    members, bias = np.empty((len(used), UNITS, MEMBERS), h.dtype), np.empty((len(used), MEMBERS), h.dtype)
+    for i, (c, rows) in enumerate(classes):
+        back[rows] += wrong[rows] @ w["members"][c].T
+        np.matmul(h[rows].T, wrong[rows], out=members[i])
+        wrong[rows].sum(0, out=bias[i])
+    learn("members", members, used)
+    learn("member_bias", bias, used)
     learn("classes", h.T @ error)
     learn("class_bias", error.sum(0))
-    return back
+    out = np.empty_like(back)
+    out[order] = back
+    return out
 
 
 def fit(flat: np.ndarray, docs: list[np.ndarray], lanes: int = 64, steps: int = 16, rate: float = 0.1) -> np.ndarray:
@@ -187,37 +218,42 @@ def fit(flat: np.ndarray, docs: list[np.ndarray], lanes: int = 64, steps: int =
     flat = flat.copy()
     w, learn, h = unpack(flat), _Adagrad(flat, rate), np.zeros((lanes, UNITS), np.float32)
     for target, seen, goes_on, doc in windows(docs, lanes, steps):
-        h, trace = h[:target.shape[1]], []
-        for s, g in zip(seen, goes_on):
-            h = h * g[:, None]
-            made = step(w, s, h)
-            trace.append((h, *made[1:]))
-            h = made[0]
-        states = np.stack([t[0] for t in trace[1:]] + [h])
-        for i, g in enumerate(goes_on[1:]):  # states before a new document's reset
-            if not g.all():
-                _, reset, keep, new, _ = trace[i]
-                states[i] = new + keep * (trace[i][0] - new)
+        h, shape = h[:target.shape[1]], target.shape
+        own = w["inputs"][seen]
+        own += w["gates"]
+        before, states, new, past = (np.empty((*shape, UNITS), flat.dtype) for _ in range(4))
+        gate = np.empty((*shape, 2 * UNITS), flat.dtype)
+        for i, g in enumerate(goes_on):
+            before[i] = h * g[:, None]
+            h, gate[i], new[i], past[i] = step(w, own[i], before[i])
+            states[i] = h
         real = doc >= 0
-        back = np.zeros(states.shape, np.float32)
+        back = np.zeros(states.shape, flat.dtype)
         back[real] = _output_gradient(w, learn, states[real], target[real])
 
-        later, own, of_state = np.zeros_like(h), np.empty((*target.shape, 3 * UNITS), np.float32), np.zeros_like(w["state"])
-        for i in range(len(trace) - 1, -1, -1):
-            before, reset, keep, new, past = trace[i]
-            d = back[i] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_reset = d_new * past * reset * (1 - reset)
-            d_keep = d * (before - new) * keep * (1 - keep)
-            own[i] = np.concatenate((d_reset, d_keep, d_new), axis=1)
-            of_past = np.concatenate((d_reset, d_keep, d_new * reset), axis=1)
-            of_state += before.T @ of_past
-            later = (d * keep + of_past @ w["state"].T) * goes_on[i][:, None]
-        used, where = np.unique(seen, return_inverse=True)
-        inputs = np.zeros((len(used), 3 * UNITS), np.float32)
-        np.add.at(inputs, where.ravel(), own.reshape(-1, 3 * UNITS))
-        learn("inputs", inputs, used)
-        learn("gates", own.sum((0, 1)))
+        # How much each input of a step moves its state; only the sum over later steps has to go step by step.
+        reset, keep = gate[..., :UNITS], gate[..., UNITS:]
+        moves = np.empty((*shape, 3, UNITS), flat.dtype)
+        of_new = (1 - keep) * (1 - new * new)
+        moves[..., 0, :] = of_new * past * reset * (1 - reset)
+        moves[..., 1, :] = (before - new) * keep * (1 - keep)
+        moves[..., 2, :] = of_new * reset
+        later, to_past = np.zeros_like(h), np.ascontiguousarray(w["state"].T)
+        for i in range(len(target) - 1, -1, -1):
+            d = back[i]
+            d += later
+            moves[i] *= d[:, None]
+            later = moves[i].reshape(-1, 3 * UNITS) @ to_past
+            later += d * keep[i]
+            later *= goes_on[i][:, None]
+        of_past = moves.reshape(-1, 3 * UNITS)
+        of_state = before.reshape(-1, UNITS).T @ of_past
+        moves[..., 2, :] = back * of_new
+
+        order = np.argsort(seen.ravel(), kind="stable")
+        used, starts = np.unique(seen.ravel()[order], return_index=True)
+        learn("inputs", np.add.reduceat(of_past[order], starts), used)
+        learn("gates", of_past.sum(0))
         learn("state", of_state)
     return flat
 

@@ -45,6 +45,13 @@ def test_scores_do_not_depend_on_lanes_or_windows(sequences):
     assert R.score(flat, sequences, lanes=3, steps=7) == pytest.approx(alone, rel=1e-4)
 
 
+def test_a_long_document_left_alone_is_read_in_longer_windows():
+    docs = [np.arange(n, dtype=np.int32) for n in (640, 16, 16, 16)]
+    made = list(R.windows(docs, lanes=4, steps=16, stretch=True))
+    assert [target.shape for target, *_ in made] == [(16, 4)] + [(64, 1)] * 9 + [(48, 1)]
+    assert np.concatenate([target[:, 0] for target, *_ in made]).tolist() == docs[0].tolist()
+
+
 def test_chances_of_all_buckets_add_up_to_one():
     w = R.unpack(R.first_weights(np.arange(R.BUCKETS)))
     h = np.full((R.BUCKETS, R.UNITS), 0.3, np.float32)
